@@ -1,0 +1,105 @@
+"""Scores many forest settings from one fit.
+
+Trees grow greedily from the root and independently of each other. The first trees of a large
+forest, cut off at a smaller depth, are therefore a forest with those smaller settings. One fit with
+the most trees and the greatest depth answers for every candidate that shares its bins.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from grovecast.models.design import WEIGHT, weight_of
+from grovecast.models.forest import Forest, ForestSettings
+from grovecast.operators.reshape import stack_columns, union_all
+from grovecast.operators.skew import lookup
+from grovecast.storage import materialize, scratch_path
+
+
+def _nodes(spark: SparkSession, forest: Forest) -> DataFrame:
+    """Return every node with its children and score, from the node table that MLlib saves."""
+    node = F.col("nodeData")
+    score = node["prediction"]
+    if forest.design.classify:
+        negatives, positives = node["impurityStats"][0], node["impurityStats"][1]
+        score = F.try_divide(positives, negatives + positives)
+
+    tables, first_tree = [], 0
+    for grove in forest.groves:
+        path = scratch_path(spark, "grove")
+        grove.save(path)
+        tables.append(
+            spark.read.parquet(f"{path}/data").select(
+                (F.col("treeID") + first_tree).alias("tree"),
+                node["id"].alias("id"),
+                node["leftChild"].alias("left"),
+                node["rightChild"].alias("right"),
+                score.alias("score"),
+            )
+        )
+        first_tree += grove.getNumTrees
+    return union_all(tables)
+
+
+def _leaf_scores(nodes: DataFrame, depths: Sequence[int]) -> DataFrame:
+    """Give every leaf, numbered left to right, the score of its ancestor at each depth."""
+
+    def cut(tree: pd.DataFrame) -> pd.DataFrame:
+        tree = tree.sort_values("id", ignore_index=True)
+        left, right = tree["left"].to_numpy(), tree["right"].to_numpy()
+        depth, level = np.zeros(len(tree), dtype=int), np.array([0])
+        while (parents := level[left[level] >= 0]).size:
+            level = np.concatenate([left[parents], right[parents]])
+            depth[level] = depth[parents[0]] + 1
+        # Ids are in preorder, so the last node within the limit is the ancestor of those below it.
+        scores = {f"depth_{d}": tree["score"].where(depth <= d).ffill() for d in depths}
+        leaves = pd.DataFrame({"tree": tree["tree"], **scores})[left < 0]
+        return leaves.assign(leaf=np.arange(len(leaves)))
+
+    columns = ", ".join(f"depth_{depth} double" for depth in depths)
+    return nodes.groupBy("tree").applyInPandas(cut, f"tree int, {columns}, leaf int")
+
+
+def nested_scores(
+    forest: Forest, examples: DataFrame, candidates: Sequence[ForestSettings]
+) -> DataFrame:
+    """Score labelled examples under every candidate, none of them larger than the forest.
+
+    Returns label, weight and score for each example and ``candidate``, its place in the list.
+    """
+    design = forest.design
+    depths = sorted({candidate.max_depth for candidate in candidates})
+    leaf_scores = materialize(_leaf_scores(_nodes(examples.sparkSession, forest), depths))
+
+    routed, leaves = forest.encoder.encode(examples), []
+    kept = routed.columns
+    for number, grove in enumerate(forest.groves):
+        leaves.append(f"_leaves_{number}")
+        routed = grove.transform(routed, {grove.leafCol: leaves[-1]}).select(*kept, *leaves)
+    routed = routed.select(
+        F.monotonically_increasing_id().alias("_example"),
+        design.label,
+        weight_of(examples).alias(WEIGHT),
+        F.concat(*[vector_to_array(F.col(name)) for name in leaves]).alias("_leaves"),
+    )
+    visits = materialize(routed).select(
+        "_example",
+        design.label,
+        WEIGHT,
+        F.posexplode(F.col("_leaves").cast("array<int>")).alias("tree", "leaf"),
+    )
+
+    def score(candidate: ForestSettings):
+        vote = F.when(F.col("tree") < candidate.num_trees, F.col(f"depth_{candidate.max_depth}"))
+        return [F.avg(vote).alias(design.score)]
+
+    return (
+        lookup(visits, leaf_scores, ["tree", "leaf"], "inner")
+        .groupBy("_example", design.label, WEIGHT)
+        .agg(stack_columns("candidate", dict(enumerate(map(score, candidates)))))
+        .drop("_example")
+    )
