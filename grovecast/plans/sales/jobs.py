@@ -94,9 +94,9 @@ def score_with_saved(requests: DataFrame, model_path: str, output_path: str) ->
     return predictions
 
 
-def train(spark: SparkSession, train_path: str, model_path: str) -> Forest:
+def train(spark: SparkSession, train_path: str, model_path: str) -> None:
     """Fit the sales forest on CSV files, and save it into a new folder."""
-    return fit_and_save(read_csv(spark, train_path, schemas.RETAIL_TRAIN), model_path)
+    fit_and_save(read_csv(spark, train_path, schemas.RETAIL_TRAIN), model_path)
 
 
 def score(spark: SparkSession, model_path: str, score_path: str, output_path: str) -> DataFrame:

@@ -176,3 +176,5 @@ SELECT row_id,
             THEN coalesce(mean, (SELECT avg(num_sold) FROM usable)) END AS num_sold
 FROM retail_score LEFT JOIN pairs USING (store, product)
 """
+
+EXPORTED_MEAN_FORECAST = MEAN_FORECAST

@@ -1,13 +1,15 @@
 """Helpers that the tests share."""
 
+import csv
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from grovecast.sources.schemas import TABLES
@@ -15,6 +17,39 @@ from grovecast.sources.schemas import TABLES
 _SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings to the session for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def table_rows(data_dir: str, name: str) -> list[tuple]:
+    """Read an input table as tuples."""
+    records = pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
+    return [tuple(record.values()) for record in records]
+
+
+def write_csv_file(path: Path, header: Sequence[str], rows: Sequence[Sequence]) -> str:
+    """Write a CSV file with Python's own writer, as a program outside Spark would."""
+    with path.open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([header, *rows])
+    return str(path)
+
+
+def read_only_csv_file(folder: Path | str) -> list[list[str]]:
+    """Read the lines, header included, of the one CSV file that a folder must hold."""
+    (path,) = Path(folder).glob("*.csv")
+    with path.open(newline="", encoding="utf-8") as file:
+        return list(csv.reader(file))
+
+
 def deliver(data_dir: Path | str, name: str, rows: Sequence[Sequence]) -> None:
     """Add one more Parquet file to an input table."""
     folder = Path(data_dir) / f"{name}.parquet"
