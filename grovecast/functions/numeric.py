@@ -1,6 +1,7 @@
 """Numeric expressions that stay well defined on dirty measurements."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,9 +13,14 @@ def is_finite(value: Column) -> Column:
 
 
 def finite(name: str) -> Column:
-    """Return the column with NaN and the infinities made null, so that aggregates skip them."""
-    quoted = "`" + name.replace("`", "``") + "`"
-    return F.expr(f"CASE WHEN abs(double({quoted})) < double('inf') THEN double({quoted}) END")
+    """Return the column as doubles, with null for NaN and the infinities so aggregates skip them."""
+    return F.expr(f"CASE WHEN abs(double(`{name}`)) < double('inf') THEN double(`{name}`) END")
+
+
+def all_finite(names: Sequence[str]) -> Column:
+    """Tell whether all these double columns hold real numbers. Never null."""
+    tests = " AND ".join(f"abs(`{name}`) < double('inf')" for name in names)
+    return F.expr(f"coalesce({tests}, false)")
 
 
 def clamp(value: Column, low: float, high: float) -> Column:

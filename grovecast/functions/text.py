@@ -25,15 +25,11 @@ def non_empty(text: Column) -> Column:
 
 def narrowest_type(text: Column) -> Column:
     """Return the position in ``FIELD_TYPES`` of the first type to hold the text, null if empty."""
-    as_integer = F.when(text.try_cast("int").isNotNull(), 0).when(
-        text.try_cast("bigint").isNotNull(), 1
-    )
-    as_decimal = F.when(is_finite(text.try_cast("double")), 2)
-    return F.when(
-        text != "",
-        F.coalesce(
-            F.when(text.rlike(rf"\A{INTEGER}\z"), as_integer),
-            F.when(text.rlike(rf"\A{DECIMAL}\z"), as_decimal),
-            F.lit(3),
-        ),
+    # A cast that fails is slow, so each is tried only on text that is all but sure to fit.
+    fits_int = text.try_cast("bigint").between(-(2**31), 2**31 - 1)
+    is_integer = ~text.contains(".") & text.rlike(rf"\A{INTEGER}\z")
+    is_decimal = text.rlike(rf"\A{DECIMAL}\z") & is_finite(text.try_cast("double"))
+    position = F.coalesce(
+        F.when(is_integer, (~fits_int).cast("int")), F.when(is_decimal, 2), F.lit(3)
     )
+    return F.when(text != "", position)

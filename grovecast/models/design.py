@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grovecast.functions.numeric import total
+from grovecast.functions.numeric import total, weighted_mean
 from grovecast.operators.metrics import rmse, roc_auc
 
 WEIGHT = "_weight"
@@ -46,12 +46,26 @@ class Design:
     def collapse(self, rows: DataFrame, *keep: str) -> DataFrame:
         """Merge rows that agree in inputs, label and ``keep`` into one weighted example.
 
-        Calendar and category inputs have few combinations, so the examples stop growing long before
-        the table does. Jobs collapse once and run all their fits and measurements on the result.
+        Nothing is lost, so jobs read their table once, collapse it, and run all their fits and
+        measurements on the result.
         """
         columns = dict.fromkeys([*self.inputs, self.label, *keep])
         return rows.groupBy(*columns).agg(F.sum(weight_of(rows)).alias(WEIGHT))
 
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        """Reduce rows to the fewest weighted examples from which a tree finds the same splits.
+
+        The squared error that a split removes depends only on the weight and mean label of each
+        side. A regression therefore needs one example per combination of inputs, however many rows
+        share it.
+        """
+        if self.classify:
+            return self.collapse(rows)
+        weight = weight_of(rows)
+        return rows.groupBy(*self.inputs).agg(
+            weighted_mean(F.col(self.label), weight).alias(self.label), F.sum(weight).alias(WEIGHT)
+        )
+
     def measure(self, scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """Return each group's ``metric``: the area under the ROC curve, or else the RMSE."""
         weight = weight_of(scored)

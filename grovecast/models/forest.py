@@ -25,7 +25,6 @@ from grovecast.storage import exists, materialize, read_json, write_json
 
 Grove = RandomForestRegressionModel | RandomForestClassificationModel
 
-_MIN_GROVE_TREES = 5
 _MAX_EXAMPLES_PER_TASK = 500_000
 _LEVELS_PER_CHECKPOINT = 4
 _MANIFEST = "forest.json"
@@ -145,18 +144,18 @@ class TrainingSet:
 
     @classmethod
     def prepare(cls, rows: DataFrame, design: Design) -> "TrainingSet":
-        """Collapse and encode rows that have all inputs and a label, fitting the codes on them.
+        """Summarize and encode rows that have all inputs and a label, fitting the codes on them.
 
-        Bagging draws its random numbers partition by partition and row by row. The examples are
-        therefore laid out by their content, so a seed gives the same forest from any input layout.
+        Bagging draws whole examples, partition by partition and in order. They are therefore laid
+        out by their content, so that a seed draws the same ones from any input layout.
         """
-        collapsed = materialize(design.collapse(rows))
+        summary = materialize(design.summarize(rows))
         label = F.col(design.label).cast("double")
-        n_examples, low, high = collapsed.agg(F.count("*"), F.min(label), F.max(label)).first()
-        encoder = Encoder.fit(collapsed, design.inputs)
+        n_examples, low, high = summary.agg(F.count("*"), F.min(label), F.max(label)).first()
+        encoder = Encoder.fit(summary, design.inputs)
 
         content = [*design.inputs, design.label]
-        laid_out = collapsed.repartition(_n_tasks(n_examples), *content)
+        laid_out = summary.repartition(_n_tasks(n_examples), *content)
         examples = encoder.encode(laid_out.sortWithinPartitions(*content)).select(
             FEATURES,
             label.alias("label", metadata=_TWO_CLASSES if design.classify else None),
@@ -165,8 +164,11 @@ class TrainingSet:
         return cls(design, encoder, (low or 0.0, high or 0.0), n_examples, materialize(examples))
 
     def fit(self, settings: ForestSettings, seed: int = DEFAULT_SEED, alongside: int = 1) -> Forest:
-        """Fit a forest, in fewer groves the more forests the caller fits ``alongside`` each other."""
-        n_groves = max(min(CONCURRENT_FITS // alongside, settings.num_trees // _MIN_GROVE_TREES), 1)
+        """Fit a forest, as one of ``alongside`` that the caller fits at the same time.
+
+        Every grove repeats the fixed cost of a fit, so there are only as many as keep Spark busy.
+        """
+        n_groves = min(max(CONCURRENT_FITS // alongside, 1), math.ceil(settings.num_trees**0.5))
         sizes = [len(part) for part in np.array_split(range(settings.num_trees), n_groves)]
         seeds = np.random.SeedSequence(seed).generate_state(n_groves).tolist()
         groves = in_parallel(

@@ -12,21 +12,11 @@ from grovecast.operators.moments import (
     pairwise_moments,
     pearson,
     pool,
-    pool_into,
 )
-from grovecast.operators.reshape import long_form, stack_columns
-from grovecast.sources.tables import small_table
+from grovecast.operators.reshape import long_form, long_numbers, pick, with_seed_rows
 from grovecast.storage import materialize
 
 
-def label_moments(
-    rows: DataFrame, labels: DataFrame, key: str, columns: Sequence[str], label: str
-) -> DataFrame:
-    """Return one row of moments per column, over all pairs of a row and a label of its key."""
-    every_column = small_table(rows.sparkSession, zip(columns), "column_name string")
-    return pool_into(every_column, joined_moments(rows, labels, key, columns, label))
-
-
 def label_correlation(
     rows: DataFrame, labels: DataFrame, key: str, columns: Sequence[str], label: str
 ) -> DataFrame:
@@ -35,9 +25,8 @@ def label_correlation(
     Every row is paired with every label row of its key. ``joined_rows`` is the size of that left
     join, and ``n_pairs`` counts the pairs with a finite value and a label.
     """
-    moments = joined_moments(rows, labels, key, columns, label)
-    every_column = small_table(rows.sparkSession, zip(columns), "column_name string")
-    pooled = pool_into(every_column, moments, total("joined_rows").alias("joined_rows"))
+    moments = with_seed_rows(joined_moments(rows, labels, key, columns, label), column_name=columns)
+    pooled = pool(moments, ["column_name"], total("joined_rows").alias("joined_rows"))
     return pooled.select(
         "column_name", "joined_rows", F.col("n").alias("n_pairs"), pearson().alias("r")
     )
@@ -58,9 +47,12 @@ def feature_correlation(
     No indicator column is built: its moments follow from the value's row count and mean target.
     Needs at least one feature of each kind, and no nulls in them or in the target.
     """
-    y = F.col(target).cast("double")
-    moments = {name: pair_moments(F.col(name).cast("double"), y) for name in numbers}
-    parts = materialize(rows.groupBy(*categories).agg(stack_columns("feature", moments)))
+    parts = materialize(
+        long_numbers(rows, numbers, keep=[*categories, target])
+        .groupBy(*categories, "column_no")
+        .agg(*pair_moments(F.col("value"), F.col(target).cast("double")))
+        .withColumn("feature", pick(numbers, "column_no"))
+    )
     of_numbers = pool(parts, ["feature"])
 
     one_per_group = parts.where(F.col("feature") == numbers[0])

@@ -5,9 +5,13 @@ Nothing here collects a vocabulary, so a column may have any number of values.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import starmap
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from grovecast.operators.ordering import with_position
 from grovecast.operators.reshape import long_form, stack_columns
@@ -27,18 +31,25 @@ def _with_code(counts: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
     return coded.withColumn("code", F.col("code").cast("int"))
 
 
+def _dictionaries(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    counts = _categories(rows, columns).groupBy(*_KEYS).agg(F.count("*").alias("n_rows"))
+    return materialize(_with_code(counts, ["column_name"], "n_rows"))
+
+
+def _n_slots(dictionaries: DataFrame) -> DataFrame:
+    return dictionaries.groupBy("column_name").agg(F.max("code").alias("n_slots"))
+
+
 def category_codes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Number each column's k values from 0, most frequent first, ties by code point.
 
     The one-hot form has ``n_slots`` = k - 1 slots. A value's ``hot_slot`` is its code, except for
     the last value, which is all zeros and has none.
     """
-    counts = _categories(rows, columns).groupBy(*_KEYS).agg(F.count("*").alias("n_rows"))
-    coded = materialize(_with_code(counts, ["column_name"], "n_rows"))
-    widths = coded.groupBy("column_name").agg(F.max("code").alias("n_slots"))
+    coded = _dictionaries(rows, columns)
     hot_slot = F.when(F.col("code") < F.col("n_slots"), F.col("code"))
     # The broadcast side has one row per column.
-    return coded.join(F.broadcast(widths), "column_name").withColumn("hot_slot", hot_slot)
+    return coded.join(F.broadcast(_n_slots(coded)), "column_name").withColumn("hot_slot", hot_slot)
 
 
 def fold_category_codes(rows: DataFrame, columns: Sequence[str], n_folds: int) -> DataFrame:
@@ -80,62 +91,67 @@ def unseen_values(
 class FeatureVectors:
     """Rows joined to their category codes, and expressions for the vector that they make.
 
-    Each input contributes at most one non-zero entry: ``values[i]`` at ``positions[i]``.
+    ``widths`` lists the inputs in vector order. ``codes`` holds each category's code column, which
+    is null for an unseen value.
     """
 
     rows: DataFrame
-    widths: Sequence[int]
-    positions: Sequence[Column]
-    values: Sequence[Column]
-    has_unseen: Column
+    widths: dict[str, int]
+    codes: dict[str, Column]
 
     @property
     def n_features(self) -> int:
         """The length of every vector."""
-        return sum(self.widths)
+        return sum(self.widths.values())
+
+    def has_unseen(self) -> Column:
+        """Tell whether any of the row's category values is missing from the training rows."""
+        return reduce(or_, [code.isNull() for code in self.codes.values()], F.lit(False))
 
     def dense(self) -> Column:
         """Return the whole vector as an array."""
-        blocks = []
-        for width, position, value in zip(self.widths, self.positions, self.values):
-            before, after = (F.array_repeat(F.lit(0.0), n) for n in (position, width - position - 1))
-            block = F.concat(before, F.array(value), after)
-            blocks.append(F.coalesce(block, F.array_repeat(F.lit(0.0), width)))
-        return F.concat(*blocks)
+
+        def block(name: str, width: int) -> Column:
+            if name not in self.codes:
+                return F.array(F.col(name).cast("double"))
+            # Every one-hot block is a window on one constant array with a 1 in its middle.
+            zeros = F.array_repeat(F.lit(0.0), width)
+            start = width + 1 - F.coalesce(self.codes[name], F.lit(width))
+            return F.slice(F.concat(zeros, F.lit([1.0]), zeros), start, width)
+
+        return F.concat(*starmap(block, self.widths.items()))
 
     def sparse(self) -> tuple[Column, Column]:
         """Return the ascending positions of the non-zero entries, and those entries."""
         slots, entries, start = [], [], 0
-        for width, position, value in zip(self.widths, self.positions, self.values):
-            n_entries = (position.isNotNull() & (value != 0)).cast("int")
-            slots.append(F.array_repeat(position + start, n_entries))
-            entries.append(F.array_repeat(value, n_entries))
+        for name, width in self.widths.items():
+            if name in self.codes:
+                slot, entry, is_set = self.codes[name] + start, F.lit(1.0), self.codes[name] < width
+            else:
+                slot, entry = F.lit(start), F.col(name).cast("double")
+                is_set = entry != 0
+            slots.append(F.when(is_set, F.array(slot)).otherwise(F.array()))
+            entries.append(F.when(is_set, F.array(entry)).otherwise(F.array()))
             start += width
         return F.concat(*slots), F.concat(*entries)
 
 
-def feature_vectors(
-    rows: DataFrame, codes: DataFrame, inputs: Sequence[str], categories: Sequence[str]
-) -> FeatureVectors:
-    """Lay non-null ``inputs`` end to end, with those in ``categories`` one-hot under ``codes``.
+def feature_vectors(rows: DataFrame, training: DataFrame, inputs: Sequence[str]) -> FeatureVectors:
+    """Lay non-null ``inputs`` end to end, with text inputs one-hot as coded from ``training``.
 
-    A value that the codes lack is all zeros, like the last known one.
+    A value that the training rows lack is all zeros, like the last one that they hold.
     """
-    n_slots = dict(codes.groupBy("column_name").agg(F.max("n_slots")).collect())
-    n_bytes = size_in_bytes(codes)
-    widths, positions, values, has_unseen = [], [], [], F.lit(False)
-    for name in inputs:
-        if name in categories:
-            code, width = F.col(f"_{name}_code"), n_slots.get(name, 0)
-            dictionary = codes.where(F.col("column_name") == name).select(
-                F.col("value").alias(name), F.col("code").alias(f"_{name}_code")
-            )
-            rows = lookup(rows, dictionary, [name], table_bytes=n_bytes)
-            has_unseen |= code.isNull()
-            position, value = F.when(code < width, code), F.lit(1.0)
-        else:
-            width, position, value = 1, F.lit(0), F.col(name).cast("double")
-        widths.append(width)
-        positions.append(position)
-        values.append(value)
-    return FeatureVectors(rows, widths, positions, values, has_unseen)
+    categories = [name for name in inputs if isinstance(rows.schema[name].dataType, StringType)]
+    dictionaries = _dictionaries(training, categories)
+    n_slots = dict(_n_slots(dictionaries).collect())
+    n_bytes = size_in_bytes(dictionaries)
+    for name in categories:
+        dictionary = dictionaries.where(F.col("column_name") == name).select(
+            F.col("value").alias(name), F.col("code").alias(f"_{name}_code")
+        )
+        rows = lookup(rows, dictionary, [name], table_bytes=n_bytes)
+    return FeatureVectors(
+        rows,
+        widths={name: n_slots.get(name, 0) if name in categories else 1 for name in inputs},
+        codes={name: F.col(f"_{name}_code") for name in categories},
+    )

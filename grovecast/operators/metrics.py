@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grovecast.functions.numeric import finite, total, weighted_mean
+from grovecast.functions.numeric import total, weighted_mean
 from grovecast.operators.ordering import RANGE, in_ranges, total_before
-from grovecast.operators.reshape import stack_columns
+from grovecast.operators.reshape import with_seed_rows
+from grovecast.operators.sketches import quantiles
 
 
 def rmse(label: str, prediction: str = "prediction", weight: Column | None = None) -> Column:
@@ -84,26 +85,15 @@ def binned_roc_auc(
     """Estimate each column's area under the ROC curve in one pass, shuffling only sketches.
 
     Each class's finite values are cut into equally filled bins, and each bin stands in by its
-    middle value. That moves a class's distribution by at most half a bin, plus a quarter for the
-    sketch, so the area is off by at most ``1.5 / n_bins`` whatever the spikes and ties.
+    middle value. That moves a class's distribution by half a bin at most, so whatever the spikes and
+    ties the area is off by no more than ``1 / n_bins`` plus the sketches' small rank errors.
     """
-    middles = F.expr(f"array({', '.join(f'{(i + 0.5) / n_bins}D' for i in range(n_bins))})")
-
-    def sketch(name: str) -> list[Column]:
-        value = finite(name)
-        return [
-            F.count(value).alias("n_values"),
-            F.percentile_approx(value, middles, 4 * n_bins).alias("middles"),
-        ]
-
-    sketches = rows.groupBy(label).agg(
-        stack_columns("column_name", {name: sketch(name) for name in columns})
+    middles = [(number + 0.5) / n_bins for number in range(n_bins)]
+    bins = (
+        quantiles(rows, columns, middles, keys=[label])
+        .repartition("column_name")
+        .select(label, "column_name", "n_values", F.explode_outer("quantiles").alias("middle"))
     )
-    every_column = rows.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(columns))).alias("column_name")
-    )
-    bins = sketches.select(label, "column_name", "n_values", F.explode("middles").alias("middle"))
-    bins = bins.unionByName(every_column, allowMissingColumns=True).repartition("column_name")
     # Every bin weighs as much as its whole class, which the division below undoes.
     ties = _tied_scores(bins, label, "middle", ["column_name"], F.col("n_values"))
     return _count_wins(ties, ["column_name"], "middle").select(
@@ -118,11 +108,8 @@ def threshold_curve(scored: DataFrame, label: str, probability: str) -> DataFram
     nearest = F.round(F.col(probability) * 100).cast("int")
     highest_reached = nearest - (F.col(probability) < nearest / 100).cast("int")
     rows = scored.select(label, F.coalesce(highest_reached, F.lit(0)).alias("threshold_pct"))
-    every_threshold = scored.sparkSession.range(101, numPartitions=1).select(
-        F.col("id").cast("int").alias("threshold_pct")
-    )
     counts = (
-        rows.unionByName(every_threshold, allowMissingColumns=True)
+        with_seed_rows(rows, threshold_pct=range(101))
         .groupBy("threshold_pct")
         .agg(*_class_totals(label, F.lit(1)))
     )

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grovecast.functions.numeric import clamp, finite, total, weighted_comoment, weighted_mean
-from grovecast.operators.reshape import stack_columns
 from grovecast.sources.tables import small_table
 
 MOMENTS = (
@@ -69,12 +68,6 @@ def pool(moments: DataFrame, keys: Sequence[str], *other_aggregates: Column) ->
     )
 
 
-def pool_into(groups: DataFrame, moments: DataFrame, *other_aggregates: Column) -> DataFrame:
-    """Pool by the columns of ``groups``, keeping its groups without any pair at ``n`` = 0."""
-    parts = moments.unionByName(groups, allowMissingColumns=True)
-    return pool(parts, groups.columns, *other_aggregates)
-
-
 def pearson() -> Column:
     """The correlation of a row of moments; null if either side is constant or missing."""
     both_vary = (F.col("min_x") < F.col("max_x")) & (F.col("min_y") < F.col("max_y"))
@@ -152,4 +145,5 @@ def pairwise_moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     doubles = rows.select(*[F.col(name).cast("double") for name in columns])
     parts = doubles.mapInArrow(reduce_batches, f"{keys}, {MOMENTS}")
-    return pool_into(small_table(rows.sparkSession, pairs, keys), parts)
+    every_pair = small_table(rows.sparkSession, pairs, keys)
+    return pool(parts.unionByName(every_pair, allowMissingColumns=True), every_pair.columns)

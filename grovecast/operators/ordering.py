@@ -35,6 +35,8 @@ def with_total_before(
 ) -> DataFrame:
     """Add ``total_before`` as column ``name``, for groups of any size with non-null keys."""
     ranged = materialize(in_ranges(rows, *keys, *order))
+    if ranged.rdd.getNumPartitions() <= 1:
+        return ranged.select(*rows.columns, total_before(value, keys, order).alias(name))
     offsets = (
         ranged.groupBy(*keys, RANGE)
         .agg(F.sum(value).alias("_total"))

@@ -6,11 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grovecast.functions.numeric import finite, total
-from grovecast.operators.reshape import long_form, stack_columns
-from grovecast.sources.tables import small_table
-
-# 2**14 sketch entries count exactly up to 16,384 values, and to a standard error of 0.8% beyond.
-_SKETCH_BITS = 14
+from grovecast.operators.reshape import long_form, long_numbers, pick, with_seed_rows
 
 
 def row_counts(table: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -37,53 +33,25 @@ def range_and_spread(value: Column) -> list[Column]:
     ]
 
 
-def numeric_profile(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count each column's null, non-finite and finite values, and describe the finite ones."""
-
-    def profile(name: str) -> list[Column]:
-        value = finite(name)
-        n_present, n_finite = F.count(name), F.count(value)
-        return [
-            (F.count("*") - n_present).alias("n_null"),
-            (n_present - n_finite).alias("n_nonfinite"),
-            n_finite.alias("n_finite"),
-            *range_and_spread(value),
-        ]
-
-    return table.agg(stack_columns("column_name", {name: profile(name) for name in columns}))
-
-
-def distinct_estimates(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Estimate each column's number of distinct non-null values, shuffling only sketches.
-
-    A theta sketch depends on the set of values alone, not on their order or repeats. Values are
-    hashed first because the sketch would skip empty text.
-    """
-
-    def estimate(name: str) -> list[Column]:
-        hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-        distinct = F.theta_sketch_estimate(F.theta_sketch_agg(hashed, _SKETCH_BITS))
-        return [F.count(name).alias("n_values"), distinct.alias("distinct_estimate")]
+def _per_column(table: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate the ``value`` of each numeric column, to one row per ``column_no``."""
+    values = long_numbers(table, columns).withColumn("is_null", F.col("value").isNull())
+    seeded = with_seed_rows(values, column_no=range(len(columns)))
+    return seeded.groupBy("column_no").agg(*aggregates)
 
-    return table.agg(stack_columns("column_name", {name: estimate(name) for name in columns}))
 
-
-def bin_edges(
-    table: DataFrame, columns: Sequence[str], n_bins: int, rank_error: float = 0.0005
-) -> DataFrame:
-    """Find the values that cut each column's finite values into equally filled bins."""
-    shares = F.lit([edge / n_bins for edge in range(1, n_bins)])
-
-    def quantiles(name: str) -> list[Column]:
-        value = finite(name)
-        edges = F.percentile_approx(value, shares, round(1 / rank_error))
-        return [F.count(value).alias("n_values"), edges.alias("edges")]
-
-    return (
-        table.agg(stack_columns("column_name", {name: quantiles(name) for name in columns}))
-        .select("column_name", "n_values", F.posexplode("edges").alias("place", "edge"))
-        .select("column_name", (F.col("place") + 1).alias("edge_no"), "n_values", "edge")
-    )
+def numeric_profile(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Count each column's null, non-finite and finite values, and describe the finite ones."""
+    value = finite("value")
+    return _per_column(
+        table,
+        columns,
+        pick(columns, "column_no").alias("column_name"),
+        F.count_if("is_null").alias("n_null"),
+        (F.count("value") - F.count(value)).alias("n_nonfinite"),
+        F.count(value).alias("n_finite"),
+        *range_and_spread(value),
+    ).drop("column_no")
 
 
 def value_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -104,9 +72,8 @@ def value_lists(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     For columns whose vocabulary is itself huge, ``distinct_values`` stays distributed.
     """
     values = distinct_values(table, columns).withColumn("_is_null", F.col("value").isNull())
-    every_column = small_table(table.sparkSession, zip(columns), "column_name string")
     return (
-        values.unionByName(every_column, allowMissingColumns=True)
+        with_seed_rows(values, column_name=columns)
         .groupBy("column_name")
         .agg(
             F.sort_array(F.collect_list("value")).alias("distinct_values"),
@@ -118,23 +85,22 @@ def value_lists(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def drift(training: DataFrame, scoring: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Compare each column's finite values in scoring data with those seen in training."""
-    known = {row.column_name: row for row in numeric_profile(training, columns).collect()}
-
-    def compare(name: str) -> list[Column]:
-        value = finite(name)
-        low, high, mean, deviation = (
-            F.lit(known[name][f"{statistic}_value"]).cast("double")
-            for statistic in ("min", "max", "mean", "std")
-        )
-        *_, score_mean, score_deviation = range_and_spread(value)
-        return [
-            F.lit(known[name].n_finite).cast("bigint").alias("n_train"),
-            F.count(value).alias("n_score"),
-            mean.alias("train_mean"),
-            score_mean.alias("score_mean"),
-            deviation.alias("train_std"),
-            score_deviation.alias("score_std"),
-            F.count_if(~value.between(low, high)).alias("n_outside"),
-        ]
-
-    return scoring.agg(stack_columns("column_name", {name: compare(name) for name in columns}))
+    profile = {row.column_name: row for row in numeric_profile(training, columns).collect()}
+
+    def known(statistic: str, data_type: str = "double") -> Column:
+        return pick([profile[name][statistic] for name in columns], "column_no").cast(data_type)
+
+    value = finite("value")
+    *_, mean, deviation = range_and_spread(value)
+    return _per_column(
+        scoring,
+        columns,
+        pick(columns, "column_no").alias("column_name"),
+        known("n_finite", "bigint").alias("n_train"),
+        F.count(value).alias("n_score"),
+        known("mean_value").alias("train_mean"),
+        mean.alias("score_mean"),
+        known("std_value").alias("train_std"),
+        deviation.alias("score_std"),
+        F.count_if(~value.between(known("min_value"), known("max_value"))).alias("n_outside"),
+    ).drop("column_no")

@@ -2,10 +2,13 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grovecast.sources.tables import small_table
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Put tables with the same columns one below the other."""
@@ -19,14 +22,14 @@ def stack_tables(tag: str, tables: Mapping[str | int, DataFrame]) -> DataFrame:
 
 def stack_datasets(training: DataFrame, scoring: DataFrame, target: str) -> DataFrame:
     """Stack training and scoring rows under ``dataset``, ignoring any target in scoring rows."""
-    unknown = F.lit(None).cast(training.schema[target].dataType)
-    return stack_tables("dataset", {"train": training, "score": scoring.withColumn(target, unknown)})
+    blinded = scoring.withColumn(target, F.lit(None).cast(training.schema[target].dataType))
+    return stack_tables("dataset", {"train": training, "score": blinded})
 
 
 def stack_columns(tag: str, groups: Mapping[str | int, Sequence[Column]]) -> Column:
     """Generator: one row per named group of columns, with the name in column ``tag``.
 
-    The columns may be aggregates, which profiles many columns in one pass over the rows.
+    The columns may be aggregates.
     """
     return F.inline(
         F.array(*[F.struct(F.lit(name).alias(tag), *columns) for name, columns in groups.items()])
@@ -37,3 +40,27 @@ def long_form(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ())
     """Turn each row into one (``column_name``, ``value``) row per column, with values as text."""
     values = [F.col(name).cast("string").alias(name) for name in columns]
     return rows.select(*keep, *values).unpivot(list(keep), list(columns), "column_name", "value")
+
+
+def long_numbers(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Turn each row into one (``column_no``, ``value``) row per column, with values as doubles.
+
+    One small aggregation over this form stays inside generated code, where a set of aggregates for
+    each of many columns would not. Numbers are cheaper to group by than names; see ``pick``.
+    """
+    values = F.array(*[F.col(name).cast("double") for name in columns])
+    return rows.select(*keep, F.posexplode(values).alias("column_no", "value"))
+
+
+def pick(values: Sequence, position: str) -> Column:
+    """Return the one of a few constant values at the position, from 0, that a column holds."""
+    return F.get(F.lit(list(values)), F.col(position).cast("int"))
+
+
+def with_seed_rows(rows: DataFrame, **keys: Iterable) -> DataFrame:
+    """Add an otherwise null row for every combination of key values.
+
+    Grouping by the keys then returns every group, even one without data.
+    """
+    seeds = small_table(rows.sparkSession, product(*keys.values()), rows.select(*keys).schema)
+    return rows.unionByName(seeds, allowMissingColumns=True)

@@ -11,10 +11,10 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grovecast.functions.numeric import finite
+from grovecast.functions.numeric import all_finite, finite
 from grovecast.operators.ordering import lower_medians, total_before, with_position
 from grovecast.operators.profiling import range_and_spread
-from grovecast.operators.reshape import stack_columns
+from grovecast.operators.reshape import long_numbers, pick
 from grovecast.operators.skew import lookup, per_group
 from grovecast.storage import materialize
 
@@ -23,11 +23,6 @@ _ORDER = ("step", "subject")
 _ZERO_MEAN = 1e-9
 
 
-def _all_finite(channels: Sequence[str]) -> Column:
-    tests = " AND ".join(f"abs(`{name}`) < double('inf')" for name in channels)
-    return F.expr(f"coalesce({tests}, false)")
-
-
 def _in_order(channels: Sequence[str]) -> Column:
     """Aggregate: the group's readings by step, subject and channels, null first and NaN last.
 
@@ -105,7 +100,7 @@ def fixed_width(readings: DataFrame, channels: Sequence[str], n_steps: int) -> D
     def small(rows: DataFrame) -> DataFrame:
         gathered = rows.groupBy(SEQUENCE).agg(
             F.min("subject").alias("subject"),
-            F.bool_and(_all_finite(channels)).alias("_finite"),
+            F.bool_and(all_finite(channels)).alias("_finite"),
             _in_order(every_channel),
         )
         # Sorting has put copies side by side.
@@ -141,7 +136,7 @@ def audit(readings: DataFrame, channels: Sequence[str], n_steps: int) -> DataFra
         "n_missing_steps": F.expr(" + ".join(f"int({n} = 0)" for n in steps)),
         "n_conflicting_steps": F.expr(" + ".join(f"int({n} > 1)" for n in steps)),
         "n_stray": F.count("*") - F.count_if(F.col("step").between(0, n_steps - 1)),
-        "n_nonfinite": F.count_if(~_all_finite(channels)),
+        "n_nonfinite": F.count_if(~all_finite(channels)),
     }
 
     def count_faults(rows: DataFrame) -> DataFrame:
@@ -159,36 +154,37 @@ def audit(readings: DataFrame, channels: Sequence[str], n_steps: int) -> DataFra
 
 def summarize(readings: DataFrame, channels: Sequence[str]) -> DataFrame:
     """Describe the finite values of each channel of each sequence, with the exact lower median."""
-    keys = [SEQUENCE, "channel"]
-    values = {name: finite(name) for name in channels}
-
-    def statistics(value: Column) -> list[Column]:
-        return [
-            F.count(value).alias("n_values"),
-            *range_and_spread(value),
-            F.sqrt(F.avg(value * value)).alias("rms_value"),
-        ]
+    keys, value = [SEQUENCE, "column_no"], F.col("value")
+    statistics = [
+        F.count(value).alias("n_values"),
+        *range_and_spread(value),
+        F.sqrt(F.avg(value * value)).alias("rms_value"),
+    ]
 
     def small(rows: DataFrame) -> DataFrame:
-        per_channel = {
-            name: [*statistics(value), F.sort_array(F.collect_list(value)).alias("_sorted")]
-            for name, value in values.items()
-        }
-        median = F.get("_sorted", ((F.col("n_values") - 1) / 2).cast("int"))
-        described = rows.groupBy(SEQUENCE).agg(stack_columns("channel", per_channel))
-        return described.withColumn("median_value", median).drop("_sorted")
+        lists = F.array(*[F.collect_list(finite(name)) for name in channels])
+        middle = ((F.size("_sorted") - 1) / 2).cast("int")
+        return (
+            rows.groupBy(SEQUENCE)
+            .agg(F.posexplode(lists).alias("column_no", "_values"))
+            .withColumn("_sorted", F.sort_array("_values"))
+            .withColumn("median_value", F.get("_sorted", middle))
+            .select(*keys, "median_value", F.explode_outer("_sorted").alias("value"))
+            .groupBy(*keys)
+            .agg(*statistics, F.max("median_value").alias("median_value"))
+        )
 
     def large(rows: DataFrame) -> DataFrame:
-        one_each = {name: [value.alias("value")] for name, value in values.items()}
-        long = rows.select(SEQUENCE, stack_columns("channel", one_each))
-        described = long.groupBy(*keys).agg(*statistics(F.col("value")))
-        return described.join(lower_medians(long, keys, "value"), keys, "left")
+        values = long_numbers(rows, channels, keep=[SEQUENCE]).withColumn("value", finite("value"))
+        medians = lower_medians(values, keys, "value")
+        return values.groupBy(*keys).agg(*statistics).join(medians, keys, "left")
 
     # Adding in a different order leaves a different trace of rounding around zero.
     mean = F.when(F.abs("mean_value") <= _ZERO_MEAN, 0.0).otherwise(F.col("mean_value"))
     described = per_group(readings.select(SEQUENCE, *channels), SEQUENCE, small=small, large=large)
     return described.select(
-        *keys,
+        SEQUENCE,
+        pick(channels, "column_no").alias("channel"),
         "n_values",
         "min_value",
         "max_value",

@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grovecast.operators import encoding, profiling
+from grovecast.operators import encoding, profiling, sketches
 from grovecast.operators.reshape import stack_tables
 from grovecast.plans.sales.data import NAMES
 from grovecast.sources.schemas import CHANNELS, TABLES
@@ -46,7 +46,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many distinct values each key and category has, to size encoders and packing."""
-    return _per_table(spark, data_dir, profiling.distinct_estimates, KEY_AND_CATEGORY_COLUMNS)
+    return _per_table(spark, data_dir, sketches.distinct_estimates, KEY_AND_CATEGORY_COLUMNS)
 
 
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:

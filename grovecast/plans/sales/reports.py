@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from grovecast.models.selection import contiguous_runs
 from grovecast.operators import baselines, encoding, ordering, profiling
 from grovecast.operators.metrics import mae, rmse
-from grovecast.operators.reshape import stack_columns, stack_datasets
+from grovecast.operators.reshape import pick, stack_columns, stack_datasets
 from grovecast.operators.splitting import DEFAULT_SEED, N_FOLDS, fold_of
 from grovecast.operators.temporal import CALENDAR_FEATURES
 from grovecast.plans.sales import data
@@ -49,9 +49,8 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode valid training and scoring rows as sparse vectors, with codes from training only."""
     history, requests = data.history(spark, data_dir), data.requests(spark, data_dir)
-    codes = encoding.category_codes(data.valid(history), data.CATEGORIES)
     both = data.valid(stack_datasets(history, requests, "num_sold"))
-    vectors = encoding.feature_vectors(both, codes, data.DESIGN.inputs, data.CATEGORIES)
+    vectors = encoding.feature_vectors(both, data.valid(history), data.DESIGN.inputs)
     slots, entries = vectors.sparse()
     return vectors.rows.select(
         "dataset",
@@ -59,7 +58,7 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(vectors.n_features).alias("n_features"),
         slots.alias("slots"),
         entries.alias("entries"),
-        vectors.has_unseen.alias("has_unseen"),
+        vectors.has_unseen().alias("has_unseen"),
     )
 
 
@@ -115,10 +114,9 @@ def feature_subset_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     runs = contiguous_runs(data.DESIGN.inputs)
     screen = baselines.screen_subsets(data.usable(data.history(spark, data_dir)), "num_sold", runs)
-    run_no = F.col("subset_no").cast("int")
     return screen.select(
-        F.get(F.lit([run[0] for run in runs]), run_no).alias("first_feature"),
-        F.get(F.lit([run[-1] for run in runs]), run_no).alias("last_feature"),
+        pick([run[0] for run in runs], "subset_no").alias("first_feature"),
+        pick([run[-1] for run in runs], "subset_no").alias("last_feature"),
         "n_groups",
         "n_unmatched",
         "rmse",

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grovecast.functions.numeric import finite
-from grovecast.operators import correlation, metrics, moments, profiling
+from grovecast.operators import correlation, metrics, moments, sketches
+from grovecast.operators.reshape import long_numbers, pick, with_seed_rows
 from grovecast.operators.sequences import SEQUENCE
 from grovecast.operators.skew import lookup
 from grovecast.plans.sensor import data
 from grovecast.sources.schemas import CHANNELS
-from grovecast.sources.tables import small_table
 
 
 def _readings_with_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +36,8 @@ def stats_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("n") > 0)
         .withColumns({"channel": F.col("column_name"), "state": F.col("min_y").cast("int")})
     )
-    groups = [(channel, state) for channel in CHANNELS for state in (0, 1)]
-    pooled = moments.pool_into(small_table(spark, groups, "channel string, state int"), per_sequence)
-    return pooled.select(
+    seeded = with_seed_rows(per_sequence, channel=CHANNELS, state=(0, 1))
+    return moments.pool(seeded, ["channel", "state"]).select(
         "channel",
         "state",
         F.col("n").alias("n_values"),
@@ -48,14 +47,10 @@ def stats_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _auc_per_channel(rows: DataFrame) -> DataFrame:
-    # Channels travel as numbers, which are cheaper to group and sort by than their names.
-    scores = rows.select(
-        "state", F.posexplode(F.array(*map(finite, CHANNELS))).alias("number", "score")
-    )
-    every_channel = small_table(rows.sparkSession, zip(range(len(CHANNELS))), "number int")
-    scores = scores.unionByName(every_channel, allowMissingColumns=True)
-    return metrics.roc_auc(scores, "state", "score", ["number"]).select(
-        F.get(F.lit(list(CHANNELS)), "number").alias("channel"), "n_positive", "n_negative", "auc"
+    values = long_numbers(rows, CHANNELS, keep=["state"]).withColumn("score", finite("value"))
+    seeded = with_seed_rows(values, column_no=range(len(CHANNELS)))
+    return metrics.roc_auc(seeded, "state", "score", ["column_no"]).select(
+        pick(CHANNELS, "column_no").alias("channel"), "n_positive", "n_negative", "auc"
     )
 
 
@@ -75,12 +70,12 @@ def peak_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def auc_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each channel's area under the ROC curve to within 0.002, without ranking readings."""
+    """Estimate each channel's area under the ROC curve to within 0.002, without any ranking."""
     areas = metrics.binned_roc_auc(_readings_with_state(spark, data_dir), "state", CHANNELS)
     return areas.withColumnRenamed("column_name", "channel")
 
 
 def bin_edges(spark: SparkSession, data_dir: str, n_bins: int = data.FOREST.max_bins) -> DataFrame:
     """Cut each channel into equally filled bins, at the resolution at which the model sees it."""
-    edges = profiling.bin_edges(data.readings(spark, data_dir), CHANNELS, n_bins)
+    edges = sketches.bin_edges(data.readings(spark, data_dir), CHANNELS, n_bins)
     return edges.withColumnRenamed("column_name", "channel")

@@ -13,7 +13,7 @@ from grovecast.operators.sequences import SEQUENCE, fixed_width
 from grovecast.sources.lines import parse_lines
 from grovecast.sources.quarantine import OK
 from grovecast.sources.schemas import CHANNELS, SENSOR_READINGS
-from grovecast.sources.tables import read_table
+from grovecast.sources.tables import read_table, spread
 
 N_STEPS = 30
 MODEL_CHANNELS = ("sensor_02", "sensor_04", "sensor_07", "sensor_08", "sensor_10", "sensor_12")
@@ -76,4 +76,4 @@ def labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the uploaded text lines that hold the readings to be classified."""
-    return read_table(spark, data_dir, "sensor_score_lines")
+    return spread(read_table(spark, data_dir, "sensor_score_lines"))

@@ -33,11 +33,13 @@ def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode valid training and scoring rows as the model sees them, with codes from training."""
     history, requests = data.history(spark, data_dir), data.requests(spark, data_dir)
-    codes = encoding.category_codes(data.valid(history), data.CATEGORIES)
     both = data.valid(stack_datasets(history, requests, "congestion"))
-    vectors = encoding.feature_vectors(both, codes, data.DESIGN.inputs, data.CATEGORIES)
+    vectors = encoding.feature_vectors(both, data.valid(history), data.DESIGN.inputs)
     return vectors.rows.select(
-        "dataset", "row_id", vectors.dense().alias("features"), vectors.has_unseen.alias("has_unseen")
+        "dataset",
+        "row_id",
+        vectors.dense().alias("features"),
+        vectors.has_unseen().alias("has_unseen"),
     )
 
 

@@ -67,8 +67,7 @@ def roadway_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_directions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the direction of each report that has one beside its one-hot code."""
     reports = data.history(spark, data_dir).where(F.col("direction") != "")
-    codes = encoding.category_codes(reports, ["direction"])
-    vectors = encoding.feature_vectors(reports, codes, ["direction"], ["direction"])
+    vectors = encoding.feature_vectors(reports, reports, ["direction"])
     return vectors.rows.select("row_id", "direction", vectors.dense().alias("one_hot"))
 
 

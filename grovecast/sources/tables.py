@@ -26,8 +26,18 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     )
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
-    """Turn a few result rows, such as one metric per model, into a table with DDL ``columns``."""
-    schema = StructType.fromDDL(columns)
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal an input with far fewer splits than cores over all cores, ahead of costly work per row.
+
+    Any input that fills the cluster by itself is returned as it is, without a shuffle.
+    """
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(n_cores) if 2 * rows.rdd.getNumPartitions() <= n_cores else rows
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """Turn a few rows, such as one metric per model, into a table that needs no Python worker."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

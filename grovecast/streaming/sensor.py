@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from grovecast.models.forecast import as_submission
 from grovecast.models.forest import Forest
 from grovecast.operators import moments
-from grovecast.operators.correlation import label_moments
+from grovecast.operators.reshape import with_seed_rows
 from grovecast.operators.sequences import SEQUENCE, fixed_width, has_every_step, pack
 from grovecast.operators.skew import lookup
 from grovecast.plans.sensor import data, models
 from grovecast.sources.schemas import CHANNELS, SENSOR_READINGS
-from grovecast.sources.tables import stream_table
+from grovecast.sources.tables import spread, stream_table
 from grovecast.storage import materialize, scratch_path
 from grovecast.streaming.runner import run
 from grovecast.streaming.store import StoredTable, fit_once, within_span
@@ -49,7 +49,7 @@ def _readings_table(spark: SparkSession, job_dir: str) -> StoredTable:
 
 def _store_new_readings(readings: StoredTable, lines: DataFrame, batch_id: int) -> DataFrame:
     """Store and return the readings in a batch of lines that have not been seen before."""
-    arrived = data.good_readings(lines)
+    arrived = data.good_readings(spread(lines))
     known = readings.read_around(arrived, before=batch_id)
     readings.write(arrived.distinct().join(known, arrived.columns, "left_anti"), batch_id)
     return readings.batch(batch_id)
@@ -109,10 +109,10 @@ def maintain_correlations(
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         nearby_labels = labels.where(within_span(batch, SEQUENCE))
-        parts = label_moments(batch, nearby_labels, SEQUENCE, CHANNELS, "state")
-        parts = parts.withColumnRenamed("column_name", "channel")
+        new = moments.joined_moments(batch, nearby_labels, SEQUENCE, CHANNELS, "state")
+        parts = with_seed_rows(new.withColumnRenamed("column_name", "channel"), channel=CHANNELS)
         if batch_id > 0:
-            parts = parts.unionByName(table.batch(batch_id - 1).drop("r"))
+            parts = parts.unionByName(table.batch(batch_id - 1), allowMissingColumns=True)
         table.write(moments.pool(parts, ["channel"]).withColumn("r", moments.pearson()), batch_id)
 
     run(readings.writeStream.foreachBatch(refresh), job_dir, interval)

@@ -41,7 +41,7 @@ class StoredTable:
 
     def _load(self, folders: Sequence[str], condition: Column | None = None) -> DataFrame:
         if not folders:
-            return small_table(self._spark, [], self._schema.toDDL())
+            return small_table(self._spark, [], self._schema)
         stored = StructType([*self._schema, StructField(_BATCH, LongType())])
         rows = self._spark.read.schema(stored).parquet(*folders)
         if condition is not None:

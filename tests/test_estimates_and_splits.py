@@ -5,9 +5,8 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from grovecast.operators import metrics, profiling, splitting
+from grovecast.operators import metrics, sketches, splitting
 from grovecast.plans.inputs import reports as input_reports
 from grovecast.plans.sales import reports as sales_reports
 from grovecast.plans.sales import steps as sales_steps
@@ -49,7 +48,7 @@ def test_distinct_estimates_are_exact_for_few_values(spark, data_dir):
 def test_distinct_estimate_of_many_values_ignores_repeats_and_layout(spark):
     ids = spark.range(300_000)
     layouts = [ids.coalesce(1), ids.union(ids.where("id % 3 = 0")).repartition(5)]
-    (estimate,) = {profiling.distinct_estimates(rows, ["id"]).first()[-1] for rows in layouts}
+    (estimate,) = {sketches.distinct_estimates(rows, ["id"]).first()[-1] for rows in layouts}
     assert estimate == pytest.approx(300_000, rel=0.03)
 
 

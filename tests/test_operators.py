@@ -115,10 +115,10 @@ def test_correlation_skips_incomplete_pairs_and_constants(spark):
 
 
 def test_one_hot_drops_the_last_value_and_zeroes_unseen_ones(spark):
-    codes = encoding.category_codes(small_table(spark, zip("bbca"), "name string"), ["name"])
-    rows = small_table(spark, zip("abcz"), "name string")
-    vectors = encoding.feature_vectors(rows, codes, ["name"], ["name"])
-    encoded = vectors.rows.select("name", vectors.dense(), vectors.sparse()[0], vectors.has_unseen)
+    training, rows = (small_table(spark, zip(names), "name string") for names in ("bbca", "abcz"))
+    vectors = encoding.feature_vectors(rows, training, ["name"])
+    slots, _ = vectors.sparse()
+    encoded = vectors.rows.select("name", vectors.dense(), slots, vectors.has_unseen())
     assert sorted(encoded.collect()) == [
         ("a", [0.0, 1.0], [1], False),
         ("b", [1.0, 0.0], [0], False),
