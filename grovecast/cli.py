@@ -61,7 +61,9 @@ def _commands(module: ModuleType) -> Iterator[Callable]:
 def _add_command(commands, function: Callable) -> None:
     description = inspect.getdoc(function).replace("``", "")
     parser = commands.add_parser(
-        function.__name__.replace("_", "-"), help=description.splitlines()[0], description=description
+        function.__name__.replace("_", "-"),
+        help=description.splitlines()[0],
+        description=description,
     )
     parser.set_defaults(function=function, save_to=None)
     signature = inspect.signature(function)

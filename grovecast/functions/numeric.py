@@ -13,7 +13,7 @@ def is_finite(value: Column) -> Column:
 
 
 def finite(name: str) -> Column:
-    """Return the column as doubles, with null for NaN and the infinities so aggregates skip them."""
+    """Return the column as doubles, with null, which aggregates skip, for NaN and infinities."""
     return F.expr(f"CASE WHEN abs(double(`{name}`)) < double('inf') THEN double(`{name}`) END")
 
 

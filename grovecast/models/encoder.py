@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler, VectorSizeHint
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,7 +56,7 @@ class Encoder:
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the ``features`` vector. It is arbitrary for rows that lack an input."""
         slots = {name: f"_{name}_slots" for name, width in self.widths.items() if width}
-        prepared, stages = {}, []
+        prepared, stages = [], []
         for name, output in slots.items():
             width = self.widths[name]
             if name in self.categories:
@@ -66,22 +66,30 @@ class Encoder:
                 )
                 stages += [indexer, OneHotEncoder(inputCol=f"_{name}_code", outputCol=output)]
             elif isinstance(rows.schema[name].dataType, ArrayType):
-                filled = F.coalesce(name, F.array_repeat(F.lit(0.0), width))
-                prepared[output] = array_to_vector(filled)
-                stages.append(VectorSizeHint(inputCol=output, size=width))
+                prepared.append(_as_vector(name, width, output))
             else:
-                prepared[output] = F.coalesce(F.col(name).cast("double"), F.lit(0.0))
+                prepared.append(F.expr(f"coalesce(double(`{name}`), 0D) AS `{output}`"))
 
         columns = list(slots.values())
         if not columns:
             # The learner needs a feature even if no input varies.
-            columns, prepared = ["_constant"], {"_constant": F.lit(0.0)}
+            columns, prepared = ["_constant"], [F.lit(0.0).alias("_constant")]
         stages.append(VectorAssembler(inputCols=columns, outputCol=FEATURES))
-        ready = rows.withColumns(prepared)
+        ready = rows.select("*", *prepared)
         # All sizes are known from column metadata, so fitting the stages reads no rows.
         return Pipeline(stages=stages).fit(ready).transform(ready).select(*rows.columns, FEATURES)
 
 
+def _as_vector(name: str, width: int, output: str) -> Column:
+    """Convert an array to a vector of declared size. Another length is an error, never padded."""
+    checked = F.expr(f"""
+        CASE WHEN `{name}` IS NULL THEN array_repeat(0D, {width})
+             WHEN array_size(`{name}`) = {width} THEN `{name}`
+             ELSE raise_error('Every {name} must hold {width} values') END
+    """)
+    return array_to_vector(checked).alias(output, metadata={"ml_attr": {"num_attrs": width}})
+
+
 def _values_by_frequency(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     counts = (
         long_form(rows.withColumn(WEIGHT, weight_of(rows)), columns, keep=[WEIGHT])

@@ -26,6 +26,7 @@ from grovecast.storage import exists, materialize, read_json, write_json
 Grove = RandomForestRegressionModel | RandomForestClassificationModel
 
 _MAX_EXAMPLES_PER_TASK = 500_000
+_MAX_EXAMPLES_FOR_GROVES = 20_000_000
 _LEVELS_PER_CHECKPOINT = 4
 _MANIFEST = "forest.json"
 
@@ -35,11 +36,17 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of a forest, and the number of bins in which its trees see a numeric feature."""
+    """The size of a forest, and the number of bins in which its trees see a numeric feature.
+
+    Deep trees would otherwise grow with the data, yet a forest is held in one process and broadcast
+    for scoring. ``min_leaf_share``, the least share of the rows that a leaf must hold, bounds a
+    tree to about a million leaves. It has no effect up to a million rows; 0 lifts it.
+    """
 
     num_trees: int
     max_depth: int
     max_bins: int
+    min_leaf_share: float = 1e-6
 
 
 @dataclass(frozen=True)
@@ -76,6 +83,9 @@ class Forest:
         score = F.lit(None).cast("double")
         if votes:
             mean_vote = sum(votes[1:], votes[0]) / self.num_trees
+            if self.design.classify:
+                # Equal numbers of votes must tie exactly, however they fall among the groves.
+                mean_vote = F.round(mean_vote, 12)
             score = F.when(self.encoder.has_every_input(), mean_vote)
         scored = scored.withColumn("_score", score).select(
             *rows.columns, clamp(F.col("_score"), *self.label_range).alias(self.design.score)
@@ -166,9 +176,12 @@ class TrainingSet:
     def fit(self, settings: ForestSettings, seed: int = DEFAULT_SEED, alongside: int = 1) -> Forest:
         """Fit a forest, as one of ``alongside`` that the caller fits at the same time.
 
-        Every grove repeats the fixed cost of a fit, so there are only as many as keep Spark busy.
+        Every grove repeats the fixed cost of a fit and caches its own copy of the examples, so
+        there are only as many as keep Spark busy: one, if the examples do that by themselves.
         """
         n_groves = min(max(CONCURRENT_FITS // alongside, 1), math.ceil(settings.num_trees**0.5))
+        if self.n_examples > _MAX_EXAMPLES_FOR_GROVES:
+            n_groves = 1
         sizes = [len(part) for part in np.array_split(range(settings.num_trees), n_groves)]
         seeds = np.random.SeedSequence(seed).generate_state(n_groves).tolist()
         groves = in_parallel(
@@ -184,6 +197,7 @@ class TrainingSet:
             numTrees=num_trees,
             maxDepth=settings.max_depth,
             maxBins=settings.max_bins,
+            minWeightFractionPerNode=settings.min_leaf_share,
             featureSubsetStrategy="sqrt" if self.design.classify else "onethird",
             weightCol=WEIGHT,
             seed=seed,

@@ -58,7 +58,8 @@ def predict_from_earlier_years(rows: DataFrame, target: str, keys: Sequence[str]
     """Predict the rows of each ``year`` but the first by the mean of their keys in earlier years.
 
     Keys without history fall back to the mean of all earlier years (``is_fallback``). Equal rows
-    come merged, with their number in ``n_rows``. Every window spans at most one row per year.
+    come merged, with their number in ``n_rows``. Every window, and the one broadcast, holds at
+    most one row per year.
     """
     cells = _cells(rows, [*keys, "year", target], target)
 

@@ -85,8 +85,8 @@ def binned_roc_auc(
     """Estimate each column's area under the ROC curve in one pass, shuffling only sketches.
 
     Each class's finite values are cut into equally filled bins, and each bin stands in by its
-    middle value. That moves a class's distribution by half a bin at most, so whatever the spikes and
-    ties the area is off by no more than ``1 / n_bins`` plus the sketches' small rank errors.
+    middle value. That moves a class's distribution by half a bin at most, so whatever the spikes
+    and ties the area is off by no more than ``1 / n_bins`` plus the sketches' small rank errors.
     """
     middles = [(number + 0.5) / n_bins for number in range(n_bins)]
     bins = (

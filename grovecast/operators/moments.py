@@ -94,8 +94,8 @@ def joined_moments(
         value = finite(name)
         return [F.count(value).alias(f"n_{side}"), *side_moments(value, side)]
 
-    per_column = [F.struct(F.lit(name).alias("column_name"), *reduced(name, "x")) for name in columns]
-    left = rows.groupBy(key).agg(F.count("*").alias("_n_rows"), F.array(*per_column).alias("_x"))
+    sides = [F.struct(F.lit(name).alias("column_name"), *reduced(name, "x")) for name in columns]
+    left = rows.groupBy(key).agg(F.count("*").alias("_n_rows"), F.array(*sides).alias("_x"))
     right = labels.groupBy(key).agg(F.count("*").alias("_n_labels"), *reduced(label, "y"))
     joined = left.join(right, key, "left").select("*", F.inline("_x"))
     # Every value meets every label of its key, so within a key the two do not covary.
@@ -126,7 +126,7 @@ def pairwise_moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         for batch in batches:
             values = np.vstack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
             present = np.isfinite(values)
-            centre = np.array([[np.median(v[p]) if p.any() else 0] for v, p in zip(values, present)])
+            centre = np.vstack([np.median(v[p]) if p.any() else 0 for v, p in zip(values, present)])
             centred, mask = np.where(present, values - centre, 0.0), present.astype(float)
 
             # Entry [i, j] describes column i over the rows that also hold column j.

@@ -1,10 +1,10 @@
-"""Running totals, ranks and medians over groups that are too large for one task.
+"""Running totals, ranks and percentiles over groups that are too large for one task.
 
 A plain window sorts each group in a single task. Here the rows are cut into ranges of similar size
 instead, each range is sorted on its own, and only the ranges' totals meet in one place.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,50 +30,60 @@ def total_before(
     return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
 
-def with_total_before(
-    rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: Sequence[Column | str]
+def _with_totals(
+    rows: DataFrame, value: Column, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
-    """Add ``total_before`` as column ``name``, for groups of any size with non-null keys."""
+    """Add the sum over the group's earlier rows, ``_before``, and over all of them, ``_total``.
+
+    Groups may have any size. Their keys must not be null.
+    """
+
+    def totals(summand: Column, by: Sequence[Column | str]) -> list[Column]:
+        return [
+            total_before(summand, keys, by).alias("_before"),
+            F.sum(summand).over(Window.partitionBy(*keys)).alias("_total"),
+        ]
+
     ranged = materialize(in_ranges(rows, *keys, *order))
     if ranged.rdd.getNumPartitions() <= 1:
-        return ranged.select(*rows.columns, total_before(value, keys, order).alias(name))
-    offsets = (
-        ranged.groupBy(*keys, RANGE)
-        .agg(F.sum(value).alias("_total"))
-        .select(*keys, RANGE, total_before("_total", keys, [RANGE]).alias("_offset"))
-    )
-    within_range = total_before(value, [*keys, RANGE], order)
+        return ranged.select(*rows.columns, *totals(value, order))
+
+    ranges = ranged.groupBy(*keys, RANGE).agg(F.sum(value).alias("_sum"))
+    offsets = ranges.select(*keys, RANGE, *totals(F.col("_sum"), [RANGE]))
+    before = F.col("_before") + total_before(value, [*keys, RANGE], order)
     return ranged.join(offsets, [*keys, RANGE]).select(
-        *rows.columns, (F.col("_offset") + within_range).alias(name)
+        *rows.columns, before.alias("_before"), "_total"
     )
 
 
 def with_position(
     rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
-    """Number each group's rows from 0 in the given order."""
-    return with_total_before(rows, name, F.lit(1), keys, order)
+    """Number the rows of each group, of any size, from 0 in the given order."""
+    numbered = _with_totals(rows, F.lit(1), keys, order)
+    return numbered.select(*rows.columns, F.col("_before").alias(name))
 
 
-def lower_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Return each group's exact ``median_value``: the non-null value at place ceil(n / 2)."""
+def lower_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
+) -> DataFrame:
+    """Return each group's ``n_values`` and exact percentiles, from the counts of its values.
+
+    Percentile p is the non-null value at place ceil(n * p / 100), from 1, in ascending order.
+    """
     counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
-    ranged = materialize(in_ranges(counts, *keys, value))
-    holds_median = F.col("_place").between(1, F.col("count"))
-
-    middle = F.ceil(F.sum("count").over(Window.partitionBy(*keys)) / 2)
-    middle_ranges = (
-        ranged.groupBy(*keys, RANGE)
-        .agg(F.sum("count").alias("count"))
-        .withColumn("_place", middle - total_before("count", keys, [RANGE]))
-        .where(holds_median)
-        .drop("count")
-    )
+
+    def percentile(percent: int) -> Column:
+        is_reached = (F.col("_before") + F.col("count")) * 100 >= F.col("_total") * percent
+        return F.min(F.when(is_reached, F.col(value)))
+
     return (
-        ranged.join(middle_ranges, [*keys, RANGE])
-        .withColumn("_place", F.col("_place") - total_before("count", [*keys, RANGE], [value]))
-        .where(holds_median)
-        .select(*keys, F.col(value).alias("median_value"))
+        _with_totals(counts, F.col("count"), keys, [value])
+        .groupBy(*keys)
+        .agg(
+            F.sum("count").alias("n_values"),
+            *[percentile(percent).alias(name) for name, percent in percents.items()],
+        )
     )
 
 

@@ -1,4 +1,4 @@
-"""Recordings in long form: one reading per row, as ``sequence``, ``subject``, ``step`` and channels.
+"""Recordings in long form: one row per reading, with sequence, subject, step and channels.
 
 Most sequences are short, but one may run on without limit. Every operator whose result has a fixed
 width therefore handles long sequences without gathering them in one task.
@@ -12,7 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grovecast.functions.numeric import all_finite, finite
-from grovecast.operators.ordering import lower_medians, total_before, with_position
+from grovecast.operators.ordering import (
+    RANGE,
+    in_ranges,
+    lower_percentiles,
+    total_before,
+    with_position,
+)
 from grovecast.operators.profiling import range_and_spread
 from grovecast.operators.reshape import long_numbers, pick
 from grovecast.operators.skew import lookup, per_group
@@ -50,15 +56,27 @@ def has_every_step(steps: Column, n_steps: int) -> Column:
 def pack(readings: DataFrame, channels: Sequence[str]) -> DataFrame:
     """Return one row per sequence, with its first subject and step and an array per channel.
 
-    Nothing is padded, cut or merged, so a row is as large as its sequence and must stay within
-    Spark's 2 GB. ``pack_segments`` holds the same values in rows of bounded size.
+    Nothing is padded, cut or merged. A long sequence is sorted range by range across the cluster,
+    but still ends as one row, which Spark limits to 2 GB. ``pack_segments`` has no such limit.
     """
-    gathered = readings.repartition(SEQUENCE).groupBy(SEQUENCE).agg(_in_order(channels))
+    order = [*_ORDER, *channels]
+
+    def large(rows: DataFrame) -> DataFrame:
+        pieces = in_ranges(rows, SEQUENCE, *order).groupBy(SEQUENCE, RANGE).agg(_in_order(channels))
+        end_to_end = F.sort_array(F.collect_list(F.struct(RANGE, "_readings")))["_readings"]
+        return pieces.groupBy(SEQUENCE).agg(F.flatten(end_to_end).alias("_readings"))
+
+    gathered = per_group(
+        readings.select(SEQUENCE, *order),
+        SEQUENCE,
+        small=lambda rows: rows.groupBy(SEQUENCE).agg(_in_order(channels)),
+        large=large,
+    )
     return gathered.select(SEQUENCE, *_packed_columns(channels))
 
 
 def pack_segments(readings: DataFrame, channels: Sequence[str], length: int) -> DataFrame:
-    """Pack sequences of any size, as rows of at most ``length`` readings numbered by ``segment``."""
+    """Pack sequences of any size into rows of up to ``length`` readings, each a ``segment``."""
     order = [*_ORDER, *channels]
 
     def segments(numbered: DataFrame) -> DataFrame:
@@ -176,7 +194,7 @@ def summarize(readings: DataFrame, channels: Sequence[str]) -> DataFrame:
 
     def large(rows: DataFrame) -> DataFrame:
         values = long_numbers(rows, channels, keep=[SEQUENCE]).withColumn("value", finite("value"))
-        medians = lower_medians(values, keys, "value")
+        medians = lower_percentiles(values, keys, "value", {"median_value": 50}).drop("n_values")
         return values.groupBy(*keys).agg(*statistics).join(medians, keys, "left")
 
     # Adding in a different order leaves a different trace of rounding around zero.

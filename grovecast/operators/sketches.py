@@ -54,13 +54,14 @@ def distinct_estimates(table: DataFrame, columns: Sequence[str]) -> DataFrame:
         lambda value: F.theta_sketch_agg(value, _THETA_BITS),
         lambda sketch: F.theta_union_agg(sketch, _THETA_BITS),
     )
-    return sketches.withColumn("distinct_estimate", F.theta_sketch_estimate("sketch")).drop("sketch")
+    estimate = F.theta_sketch_estimate("sketch").alias("distinct_estimate")
+    return sketches.select("column_name", "n_values", estimate)
 
 
 def quantiles(
     table: DataFrame, columns: Sequence[str], shares: Sequence[float], keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Pick each column's finite values near the given shares, as ``quantiles``; null without any."""
+    """Pick each column's finite values near the shares as ``quantiles``, null without any."""
     sketches = _sketch(
         table,
         {name: finite(name) for name in columns},

@@ -73,14 +73,18 @@ def forecast(
     log.info("Holdout RMSE: %s", result.holdout_metric)
 
     export_path = export_predictions(
-        result.predictions, output_dir, result.holdout_metric, stamped=False, single_file=single_file
+        result.predictions,
+        output_dir,
+        result.holdout_metric,
+        stamped=False,
+        single_file=single_file,
     )
     return JobResult(result, row_counts, export_path, inputs_path)
 
 
-def fit_and_save(sales: DataFrame, model_path: str, settings: ForestSettings = data.FOREST) -> Forest:
+def fit_and_save(sales: DataFrame, model_path: str) -> Forest:
     """Fit the forest on all usable rows, and save it with its codes and feature order."""
-    forest = fit_forest(data.usable(sales), data.DESIGN, settings)
+    forest = fit_forest(data.usable(sales), data.DESIGN, data.FOREST)
     forest.save(sales.sparkSession, model_path)
     return forest
 

@@ -51,7 +51,8 @@ GROUP BY ALL
 DISTINCT_VALUES = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS column_name,
-           coalesce(list({name} ORDER BY {name}) FILTER ({name} IS NOT NULL), []) AS distinct_values,
+           coalesce(list({name} ORDER BY {name}) FILTER ({name} IS NOT NULL), [])
+               AS distinct_values,
            count({name}) AS n_values, count(*) > count({name}) AS has_null
     FROM (SELECT DISTINCT {name} FROM retail_train)
     """
@@ -137,7 +138,8 @@ SELECT '{first}' AS first_feature, '{last}' AS last_feature,
        (SELECT count(*) FROM (SELECT DISTINCT {run} FROM training)) AS n_groups,
        count(*) - count(mean) AS n_unmatched,
        sqrt(avg(pow(num_sold - coalesce(mean, (SELECT avg(num_sold) FROM training)), 2))) AS rmse
-FROM holdout LEFT JOIN (SELECT {run}, avg(num_sold) AS mean FROM training GROUP BY ALL) USING ({run})
+FROM holdout
+LEFT JOIN (SELECT {run}, avg(num_sold) AS mean FROM training GROUP BY ALL) USING ({run})
 HAVING EXISTS (FROM training)
 """
 FEATURE_SUBSET_SCREEN = f"""

@@ -33,7 +33,9 @@ def store_lines(lines: DataFrame, output_path: str, *, strict: bool = False) ->
     )
 
 
-def ingest(spark: SparkSession, text_path: str, output_path: str, *, strict: bool = False) -> Ingested:
+def ingest(
+    spark: SparkSession, text_path: str, output_path: str, *, strict: bool = False
+) -> Ingested:
     """Load sensor text files into a typed table, and quarantine the lines that cannot be read."""
     return store_lines(read_lines(spark, text_path), output_path, strict=strict)
 
@@ -57,6 +59,7 @@ def classify(
     grid: Sequence[ForestSettings] = (data.FOREST,),
     seed: int = DEFAULT_SEED,
     single_file: bool = True,
+    line_end: str | None = None,
 ) -> JobResult:
     """Cross-validate and measure a state forest on CSV files, and classify uploaded text files.
 
@@ -73,7 +76,7 @@ def classify(
     training = write_with_quarantine(
         sequences, f"{inputs_path}/sequences", [SEQUENCE, *channels, "state"], [SEQUENCE, "subject"]
     )
-    lines = ingest(spark, score_path, f"{inputs_path}/lines")
+    lines = store_lines(read_lines(spark, score_path, line_end), f"{inputs_path}/lines")
     uploads = fixed_width(lines.accepted, channels, data.N_STEPS)
     result = tune_and_score(
         training.accepted, uploads, SEQUENCE, data.DESIGN.using(channels), grid, seed=seed

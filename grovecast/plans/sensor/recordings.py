@@ -96,7 +96,9 @@ def _model_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.fixed_width(data.readings(spark, data_dir), data.MODEL_CHANNELS, data.N_STEPS)
 
 
-def feature_vectors(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+def feature_vectors(
+    spark: SparkSession, data_dir: str, output_path: str | None = None
+) -> DataFrame:
     """Build the model's input: a vector and a label, if trusted, for each complete sequence.
 
     The vectors are stored under ``output_path``, with a quarantine that lists the sequences left
@@ -113,8 +115,8 @@ def feature_vectors(spark: SparkSession, data_dir: str, output_path: str | None
         )
     )
     output_path = output_path or scratch_path(spark, "sensor-vectors")
-    stored = write_with_quarantine(vectors, output_path, [SEQUENCE, "features", "label"], [SEQUENCE])
-    return stored.accepted
+    columns = [SEQUENCE, "features", "label"]
+    return write_with_quarantine(vectors, output_path, columns, [SEQUENCE]).accepted
 
 
 def channel_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def _values(readings: str) -> str:
 
 def packed(readings: str, channels: Sequence[str] = CHANNELS) -> str:
     """The query that packs the given readings."""
-    order = "ORDER BY " + ", ".join(f"{name} NULLS FIRST" for name in ("step", "subject", *channels))
+    order = "ORDER BY " + ", ".join(f"{c} NULLS FIRST" for c in ("step", "subject", *channels))
     return f"""
     SELECT sequence, first(subject {order}) AS subject, first(step {order}) AS step,
            count(*) AS n_readings, list(step {order}) AS steps,
@@ -153,10 +153,10 @@ subjects AS (
     SELECT sequence, list(subject ORDER BY step NULLS FIRST, subject NULLS FIRST) AS subjects
     FROM sensor_train GROUP BY sequence
 )
-SELECT sequence, segment, subjects[segment * 30 + 1] AS subject, steps[segment * 30 + 1] AS step,
+SELECT sequence, segment, subjects[start] AS subject, steps[start] AS step,
        least(30, n_readings - segment * 30) AS n_readings,
-       {", ".join(f"{c}[segment * 30 + 1 : segment * 30 + 30] AS {c}" for c in ("steps", *CHANNELS))}
-FROM cut JOIN subjects USING (sequence)
+       {", ".join(f"{c}[start : start + 29] AS {c}" for c in ("steps", *CHANNELS))}
+FROM (SELECT *, segment * 30 + 1 AS start FROM cut) JOIN subjects USING (sequence)
 """
 
 FIRST_READINGS = f"SELECT sequence, subject, step FROM ({PACKED})"

@@ -56,5 +56,5 @@ def field_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether each channel in the uploads still looks as it did in training."""
-    drift = profiling.drift(data.readings(spark, data_dir), parsed_readings(spark, data_dir), CHANNELS)
-    return drift.withColumnRenamed("column_name", "channel")
+    training, uploaded = data.readings(spark, data_dir), parsed_readings(spark, data_dir)
+    return profiling.drift(training, uploaded, CHANNELS).withColumnRenamed("column_name", "channel")

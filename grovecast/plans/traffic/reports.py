@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from grovecast.models.forecast import as_submission
 from grovecast.operators import correlation, encoding
 from grovecast.operators.baselines import predict_by_means
+from grovecast.operators.ordering import lower_percentiles
 from grovecast.operators.reshape import stack_datasets
 from grovecast.operators.splitting import DEFAULT_SEED, with_role_and_fold
 from grovecast.operators.temporal import TIME_FEATURES
@@ -13,14 +14,11 @@ from grovecast.plans.traffic import data
 from grovecast.sources.csv_files import write_csv
 from grovecast.storage import materialize, scratch_path
 
-# A quantile's rank is off by at most 1 / accuracy of its roadway's reports.
-_QUANTILE_ACCURACY = 500
-
 
 def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive weekday and time of day in the same way for every training and scoring row."""
-    both = stack_datasets(data.history(spark, data_dir), data.requests(spark, data_dir), "congestion")
-    return data.with_features(both).select(
+    history, requests = data.history(spark, data_dir), data.requests(spark, data_dir)
+    return data.with_features(stack_datasets(history, requests, "congestion")).select(
         "dataset",
         "row_id",
         *data.ROADWAY,
@@ -58,17 +56,14 @@ def congestion_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def congestion_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each roadway's low, median and high congestion, as a range around its forecasts."""
-    percents = (10, 50, 90)
-    quantiles = F.percentile_approx("congestion", [p / 100 for p in percents], _QUANTILE_ACCURACY)
-    return (
-        data.usable(data.history(spark, data_dir))
-        .groupBy(*data.ROADWAY)
-        .agg(
-            F.count("*").alias("n_rows"),
-            *[quantiles[place].alias(f"p{percent}") for place, percent in enumerate(percents)],
-        )
-    )
+    """Give each roadway's low, median and high congestion, as a range around its forecasts.
+
+    Congestion takes few distinct values, so counting them is cheaper than a sketch, and exact.
+    """
+    reports = data.usable(data.history(spark, data_dir))
+    percents = {"p10": 10, "p50": 50, "p90": 90}
+    quantiles = lower_percentiles(reports, data.ROADWAY, "congestion", percents)
+    return quantiles.withColumnRenamed("n_values", "n_rows")
 
 
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,10 +60,22 @@ SELECT x, y, direction, week_day, half_hour, count(*) AS n_rows,
 FROM usable GROUP BY ALL
 """
 
+CONGESTION_QUANTILES = f"""
+WITH {PREPARED},
+roadways AS (
+    SELECT x, y, direction, count(*) AS n_rows, list(congestion ORDER BY congestion) AS ascending
+    FROM usable GROUP BY ALL
+)
+SELECT x, y, direction, n_rows, ascending[(n_rows + 9) // 10] AS p10,
+       ascending[(n_rows + 1) // 2] AS p50, ascending[(9 * n_rows + 9) // 10] AS p90
+FROM roadways
+"""
+
 FEATURE_CORRELATION = f"""
 WITH {PREPARED},
 names AS (
-    SELECT unnest(['x', 'y', 'half_hour', 'direction=' || direction, 'week_day=' || week_day]) AS name
+    SELECT unnest(['x', 'y', 'half_hour', 'direction=' || direction, 'week_day=' || week_day])
+        AS name
     FROM usable
 ),
 long AS (SELECT *, unnest((SELECT list(DISTINCT name) FROM names)) AS feature FROM usable),
@@ -86,7 +98,9 @@ slots AS (
     SELECT x, y, direction, week_day, half_hour, avg(congestion) AS mean, count(*) AS n
     FROM usable GROUP BY ALL
 ),
-roadways AS (SELECT x, y, direction, avg(congestion) AS mean, count(*) AS n FROM usable GROUP BY ALL)
+roadways AS (
+    SELECT x, y, direction, avg(congestion) AS mean, count(*) AS n FROM usable GROUP BY ALL
+)
 SELECT row_id,
        if(is_valid, coalesce(s.mean, r.mean, (SELECT avg(congestion) FROM usable)), NULL)
            AS congestion,
@@ -134,7 +148,9 @@ GROUP BY ALL
 ROADWAY_VALUES = f"SELECT column_name, value FROM ({ROADWAY_VALUE_COUNTS})"
 
 ONE_HOT_DIRECTIONS = """
-WITH counts AS (SELECT direction, count(*) AS n FROM traffic_train WHERE direction <> '' GROUP BY 1),
+WITH counts AS (
+    SELECT direction, count(*) AS n FROM traffic_train WHERE direction <> '' GROUP BY 1
+),
 coded AS (
     SELECT *, (SELECT list(direction ORDER BY n DESC, direction) FROM counts) AS known
     FROM traffic_train WHERE direction <> ''

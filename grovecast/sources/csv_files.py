@@ -54,9 +54,8 @@ def read_csv(
     header = reader.csv(path).columns
     if missing := [name for name in schema.names if name not in header]:
         raise ValueError(f"The header of {path} lacks the columns {missing}")
-    in_file_order = StructType(
-        [schema[name] if name in schema.names else StructField(name, StringType()) for name in header]
-    )
+    types = dict.fromkeys(header, StringType()) | {field.name: field.dataType for field in schema}
+    in_file_order = StructType([StructField(name, types[name]) for name in header])
     return reader.csv(path, schema=in_file_order, enforceSchema=False).select(*schema.names)
 
 

@@ -19,10 +19,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table as a stream of its files, working off a backlog in bounded batches."""
-    reader = spark.readStream.schema(TABLES[name])
-    # A plain path would have to be a folder; a glob matches a single file as well.
-    return reader.option("maxBytesPerTrigger", BYTES_PER_MICRO_BATCH).parquet(
-        f"{data_dir}/{{{name}.parquet}}"
+    return (
+        spark.readStream.schema(TABLES[name])
+        .option("maxBytesPerTrigger", BYTES_PER_MICRO_BATCH)
+        # By default Spark would ignore a file that was written a week before the newest one.
+        .option("maxFileAge", "36500d")
+        # A plain path would have to be a folder; a glob matches a single file as well.
+        .parquet(f"{data_dir}/{{{name}.parquet}}")
     )
 
 
@@ -35,7 +38,9 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(n_cores) if 2 * rows.rdd.getNumPartitions() <= n_cores else rows
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """Turn a few rows, such as one metric per model, into a table that needs no Python worker."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)

@@ -4,7 +4,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 
 def run(writer: DataStreamWriter, job_dir: str, interval: str | None) -> None:
-    """Process all input that has arrived and stop, or keep going at an interval like ``1 minute``."""
+    """Process the input that has arrived and stop, or go on at an interval like ``1 minute``."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = writer.option("checkpointLocation", f"{job_dir}/checkpoint").trigger(**trigger).start()
     try:

@@ -16,7 +16,9 @@ def totals_table(spark: SparkSession, job_dir: str) -> StoredTable:
     return StoredTable(spark, f"{job_dir}/totals", columns, key=["year", "month"])
 
 
-def maintain_monthly_totals(sales: DataFrame, job_dir: str, interval: str | None = None) -> DataFrame:
+def maintain_monthly_totals(
+    sales: DataFrame, job_dir: str, interval: str | None = None
+) -> DataFrame:
     """Upsert the months that each micro-batch changes.
 
     The state is one row per month, so it needs no watermark and a report counts however late it is.

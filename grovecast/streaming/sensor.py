@@ -26,8 +26,10 @@ from grovecast.streaming.store import StoredTable, fit_once, within_span
 
 def packed_table(spark: SparkSession, job_dir: str) -> StoredTable:
     """Open the table that ``maintain_packed`` keeps."""
-    head = "sequence bigint, subject bigint, n_readings bigint, is_complete boolean, steps array<int>"
-    columns = ", ".join([head, *[f"{name} array<double>" for name in CHANNELS]])
+    columns = (
+        "sequence bigint, subject bigint, n_readings bigint, is_complete boolean, steps array<int>"
+        + "".join(f", {name} array<double>" for name in CHANNELS)
+    )
     return StoredTable(spark, f"{job_dir}/packed", columns, key=[SEQUENCE])
 
 
@@ -47,11 +49,20 @@ def _readings_table(spark: SparkSession, job_dir: str) -> StoredTable:
     return StoredTable(spark, f"{job_dir}/readings", SENSOR_READINGS)
 
 
+def _readings_of(rows: DataFrame, readings: StoredTable) -> DataFrame:
+    """Fetch all stored readings of the sequences that occur in ``rows``."""
+    sequences = rows.select(SEQUENCE).distinct()
+    return lookup(readings.read_around(rows), sequences, [SEQUENCE], "left_semi")
+
+
 def _store_new_readings(readings: StoredTable, lines: DataFrame, batch_id: int) -> DataFrame:
     """Store and return the readings in a batch of lines that have not been seen before."""
-    arrived = data.good_readings(spread(lines))
-    known = readings.read_around(arrived, before=batch_id)
-    readings.write(arrived.distinct().join(known, arrived.columns, "left_anti"), batch_id)
+    if not readings.has(batch_id):
+        arrived = data.good_readings(spread(lines)).distinct()
+        if batch_id > 0:
+            arrived = materialize(arrived)
+            arrived = arrived.join(_readings_of(arrived, readings), arrived.columns, "left_anti")
+        readings.write(arrived, batch_id)
     return readings.batch(batch_id)
 
 
@@ -62,8 +73,7 @@ def maintain_packed(lines: DataFrame, job_dir: str, interval: str | None = None)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         new = _store_new_readings(readings, batch, batch_id)
-        changed = new.select(SEQUENCE).distinct()
-        sequences = pack(lookup(readings.read_around(new), changed, [SEQUENCE], "left_semi"), CHANNELS)
+        sequences = pack(_readings_of(new, readings) if batch_id > 0 else new, CHANNELS)
         is_complete = has_every_step(F.col("steps"), data.N_STEPS)
         packed.write(sequences.withColumn("is_complete", is_complete), batch_id)
 
@@ -92,10 +102,10 @@ def maintain_states(
             .join(states.read_around(new, before=batch_id), SEQUENCE, "left")
             .select(SEQUENCE, (F.col("count") + F.zeroifnull("n_readings")).alias("n_readings"))
         )
-        full = counts.where(F.col("n_readings") == data.N_STEPS).select(SEQUENCE)
-        candidates = lookup(readings.read_around(full), full, [SEQUENCE], "left_semi")
+        candidates = _readings_of(counts.where(F.col("n_readings") == data.N_STEPS), readings)
         scored = forest.predict(fixed_width(candidates, forest.design.inputs, data.N_STEPS))
-        states.write(counts.join(as_submission(scored, SEQUENCE, "state"), SEQUENCE, "left"), batch_id)
+        classes = as_submission(scored, SEQUENCE, "state")
+        states.write(counts.join(classes, SEQUENCE, "left"), batch_id)
 
     run(lines.writeStream.foreachBatch(upsert), job_dir, interval)
     return states.read()
@@ -111,8 +121,7 @@ def maintain_correlations(
         nearby_labels = labels.where(within_span(batch, SEQUENCE))
         new = moments.joined_moments(batch, nearby_labels, SEQUENCE, CHANNELS, "state")
         parts = with_seed_rows(new.withColumnRenamed("column_name", "channel"), channel=CHANNELS)
-        if batch_id > 0:
-            parts = parts.unionByName(table.batch(batch_id - 1), allowMissingColumns=True)
+        parts = parts.unionByName(table.batch(batch_id - 1), allowMissingColumns=True)
         table.write(moments.pool(parts, ["channel"]).withColumn("r", moments.pearson()), batch_id)
 
     run(readings.writeStream.foreachBatch(refresh), job_dir, interval)

@@ -1,5 +1,6 @@
 """Parquet tables and models that a stream can write again after a crash without doubling them."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,6 +11,7 @@ from grovecast.models.forest import Forest
 from grovecast.sources.tables import small_table
 from grovecast.storage import Journal
 
+FOLDERS_PER_MERGE = 64
 _BATCH = "_batch"
 
 
@@ -23,7 +25,8 @@ class StoredTable:
     """A table to which each micro-batch adds one folder of rows, at most once.
 
     Without a ``key`` the rows are appended. With one they are upserts: ``read`` returns each key's
-    row from the latest batch. A batch therefore writes only what it changed, and rewrites nothing.
+    row from the latest batch, so a batch writes only what it changed. Every ``FOLDERS_PER_MERGE``
+    folders are merged into one, and those in turn, which keeps the folders to be read few.
     """
 
     def __init__(
@@ -32,52 +35,69 @@ class StoredTable:
         self._spark = spark
         self._journal = Journal(spark, path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._sort_column = self._schema.names[0]
         self._key = key
 
-    def _folders(self, before: int | None = None) -> dict[int, str]:
-        entries = self._journal.entries().items()
-        folders = {int(name.removeprefix("batch-")): folder for name, folder in entries}
-        return {n: folder for n, folder in folders.items() if before is None or n < before}
-
-    def _load(self, folders: Sequence[str], condition: Column | None = None) -> DataFrame:
-        if not folders:
-            return small_table(self._spark, [], self._schema)
-        stored = StructType([*self._schema, StructField(_BATCH, LongType())])
-        rows = self._spark.read.schema(stored).parquet(*folders)
-        if condition is not None:
-            rows = rows.where(condition)
-        if self._key and len(folders) > 1:
-            age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc(_BATCH)))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
-        return rows.select(*self._schema.names)
-
     def has(self, batch_id: int) -> bool:
         """Tell whether the batch has been written."""
-        return batch_id in self._folders()
+        return f"batches-{batch_id}-{batch_id}" in self._journal.entries()
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of a batch, unless an earlier attempt has done so."""
         if self.has(batch_id):
             return
-        stamped = rows.select(*self._schema.names, F.lit(batch_id).cast("bigint").alias(_BATCH))
-        with self._journal.writing(f"batch-{batch_id}") as folder:
-            stamped.sortWithinPartitions(self._schema.names[0]).write.parquet(folder)
+        self._store(rows, batch_id, batch_id)
+        n_batches, span = batch_id + 1, FOLDERS_PER_MERGE
+        while n_batches % span == 0:
+            merged = self._load(self._folders(n_batches - span, n_batches))
+            self._store(merged.repartitionByRange(self._sort_column), n_batches - span, batch_id)
+            span *= FOLDERS_PER_MERGE
 
     def batch(self, batch_id: int) -> DataFrame:
         """Return the rows that one batch wrote."""
-        return self._load([self._folders()[batch_id]])
+        return self._load(self._folders(batch_id, batch_id + 1))
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: float = math.inf) -> DataFrame:
         """Return the table as it is now, or as it was before a batch."""
-        return self._load(list(self._folders(before).values()))
+        return self._load(self._folders(0, before))
 
-    def read_around(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+    def read_around(self, rows: DataFrame, before: float = math.inf) -> DataFrame:
         """Like ``read``, but only where the first column lies within its range in ``rows``.
 
         Files are sorted by that column and ids rise over time, so most of the table is skipped.
         """
-        folders = list(self._folders(before).values())
-        return self._load(folders, within_span(rows, self._schema.names[0]) if folders else None)
+        folders = self._folders(0, before)
+        return self._load(folders, within_span(rows, self._sort_column) if folders else None)
+
+    def _store(self, rows: DataFrame, first: int, last: int) -> None:
+        stamped = rows.select(*self._schema.names, F.lit(last).cast("bigint").alias(_BATCH))
+        with self._journal.writing(f"batches-{first}-{last}") as folder:
+            stamped.sortWithinPartitions(self._sort_column).write.parquet(folder)
+
+    def _folders(self, start: int, stop: float) -> list[str]:
+        """List the fewest folders that hold each batch from ``start`` to before ``stop``."""
+        spans = [
+            (*map(int, name.split("-")[1:]), folder)
+            for name, folder in self._journal.entries().items()
+        ]
+        folders = []
+        for first, last, folder in sorted(spans, key=lambda span: (span[0], -span[1])):
+            if start <= first and last < stop:
+                folders.append(folder)
+                start = last + 1
+        return folders
+
+    def _load(self, folders: Sequence[str], condition: Column | None = None) -> DataFrame:
+        if not folders:
+            return small_table(self._spark, [], self._schema)
+        stored = StructType([*self._schema, StructField(_BATCH, LongType())])
+        rows = self._spark.read.schema(stored).parquet(*folders)
+        if condition is not None:
+            rows = rows.where(condition)
+        if self._key and len(folders) > 1:
+            age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc(_BATCH)))
+            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
+        return rows.select(*self._schema.names)
 
 
 def fit_once(spark: SparkSession, path: str, fit: Callable[[], Forest]) -> Forest:

@@ -59,7 +59,8 @@ def score_requests(
     """
     spark, path = requests.sparkSession, f"{job_dir}/predictions"
     forest = fit_once(spark, f"{job_dir}/model", fit)
-    predictions = as_submission(forest.predict(data.with_features(requests)), "row_id", "congestion")
+    scored = forest.predict(data.with_features(requests))
+    predictions = as_submission(scored, "row_id", "congestion")
     run(predictions.writeStream.format("parquet").option("path", path), job_dir, interval)
     return spark.read.schema(predictions.schema).parquet(path)
 

@@ -65,7 +65,10 @@ def test_bin_edges(spark, data_dir):
 
 
 def test_congestion_quantiles(spark, data_dir):
-    sql = f"WITH {traffic_sql.PREPARED} SELECT x, y, direction, list(congestion) FROM usable GROUP BY ALL"
+    sql = f"""
+        WITH {traffic_sql.PREPARED}
+        SELECT x, y, direction, list(congestion) FROM usable GROUP BY ALL
+    """
     roadways = {row[:3]: row[3] for row in run_sql(data_dir, sql)}
     rows = traffic_reports.congestion_quantiles(spark, data_dir).collect()
     assert {row[:3]: row.n_rows for row in rows} == {key: len(v) for key, v in roadways.items()}

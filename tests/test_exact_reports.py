@@ -34,10 +34,12 @@ WITH_A_PATH_FOR_LARGE_INPUTS = [
     input_reports.category_index,
     traffic_reports.feature_vectors,
     traffic_reports.baseline_forecast,
+    traffic_reports.congestion_quantiles,
     sales_reports.feature_vectors,
     channels.reading_auc,
     recordings.feature_vectors,
     recordings.labelled_readings,
+    recordings.packed,
     recordings.packed_segments,
     recordings.sequence_audit,
     recordings.summaries,

@@ -29,8 +29,11 @@ from tests.support import (
 )
 
 
-def _csv(data_dir: str, table: str, folder: Path) -> str:
-    return write_csv_file(folder / f"{table}.csv", TABLES[table].names, table_rows(data_dir, table))
+def _csv_files(data_dir: str, folder: Path, *tables: str) -> list[str]:
+    return [
+        write_csv_file(folder / f"{table}.csv", TABLES[table].names, table_rows(data_dir, table))
+        for table in tables
+    ]
 
 
 def _exported(path: str, header: list[str]) -> dict[int, float | None]:
@@ -48,7 +51,7 @@ def _assert_follows(predictions: dict, yardstick: list[tuple], correlation: floa
 
 def test_traffic_forecast(spark, small_dir, tmp_path, caplog):
     caplog.set_level(logging.INFO, logger="grovecast")
-    train, score = (_csv(small_dir, name, tmp_path) for name in ("traffic_train", "traffic_score"))
+    train, score = _csv_files(small_dir, tmp_path, "traffic_train", "traffic_score")
     result = traffic_jobs.forecast(spark, train, score, f"{tmp_path}/out")
 
     error = result.forecast.holdout_metric
@@ -71,12 +74,13 @@ def test_traffic_forecast(spark, small_dir, tmp_path, caplog):
     winner = min(result.forecast.trials, key=lambda trial: trial.mean_metric).settings
     forest = result.forecast.forest
     assert len(result.forecast.trials) == 12
-    assert (forest.num_trees, forest.groves[0].getMaxDepth()) == (winner.num_trees, winner.max_depth)
+    assert forest.num_trees == winner.num_trees
+    assert forest.groves[0].getMaxDepth() == winner.max_depth
     assert caplog.text.count("Holdout row") == 20 and f"Holdout RMSE: {error}" in caplog.text
 
 
 def test_sales_forecast(spark, medium_dir, tmp_path):
-    train, score = (_csv(medium_dir, name, tmp_path) for name in ("retail_train", "retail_score"))
+    train, score = _csv_files(medium_dir, tmp_path, "retail_train", "retail_score")
     result = sales_jobs.forecast(spark, train, score, f"{tmp_path}/out")
 
     error, (trial,) = result.forecast.holdout_metric, result.forecast.trials
@@ -94,7 +98,7 @@ def test_sales_forecast(spark, medium_dir, tmp_path):
 
 
 def test_sales_forecast_repeats_itself_and_will_not_overwrite(spark, awkward_dir, tmp_path):
-    train, score = (_csv(awkward_dir, name, tmp_path) for name in ("retail_train", "retail_score"))
+    train, score = _csv_files(awkward_dir, tmp_path, "retail_train", "retail_score")
     grid = [ForestSettings(num_trees=2, max_depth=2, max_bins=8)]
     sales_jobs.forecast(spark, train, score, f"{tmp_path}/out", grid=grid)
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS.*res-"):
@@ -102,10 +106,11 @@ def test_sales_forecast_repeats_itself_and_will_not_overwrite(spark, awkward_dir
 
 
 def test_sensor_classification(spark, medium_dir, tmp_path):
-    readings, labels = (_csv(medium_dir, name, tmp_path) for name in ("sensor_train", "sensor_labels"))
+    readings, labels = _csv_files(medium_dir, tmp_path, "sensor_train", "sensor_labels")
     lines = [line for *_, line in table_rows(medium_dir, "sensor_score_lines")]
-    (tmp_path / "upload.txt").write_text("\n".join(lines), encoding="utf-8")
-    result = sensor_jobs.classify(spark, readings, labels, f"{tmp_path}/upload.txt", f"{tmp_path}/out")
+    upload = tmp_path / "upload.txt"
+    upload.write_text("\n".join(lines), encoding="utf-8")
+    result = sensor_jobs.classify(spark, readings, labels, str(upload), f"{tmp_path}/out")
     assert result.forecast.holdout_metric > 0.7
 
     classes = _exported(result.export_path, ["sequence", "state"])
@@ -125,7 +130,7 @@ def test_sensor_classification(spark, medium_dir, tmp_path):
 
 
 def test_sensor_screen(spark, awkward_dir, tmp_path):
-    readings, labels = (_csv(awkward_dir, name, tmp_path) for name in ("sensor_train", "sensor_labels"))
+    readings, labels = _csv_files(awkward_dir, tmp_path, "sensor_train", "sensor_labels")
     screen = sensor_jobs.screen(spark, readings, labels)
     assert_matches_sql(screen, sensor_sql.LABEL_CORRELATION, awkward_dir)
 
@@ -138,7 +143,7 @@ def test_incomplete_sequences_are_listed_beside_the_vectors(spark, awkward_dir,
 
 def test_monthly_report(spark, awkward_dir, tmp_path, caplog):
     caplog.set_level(logging.INFO, logger="grovecast")
-    sales = _csv(awkward_dir, "retail_train", tmp_path)
+    (sales,) = _csv_files(awkward_dir, tmp_path, "retail_train")
     report = sales_jobs.monthly_report(spark, sales, f"{tmp_path}/out")
     assert_matches_sql(report, sales_sql.MONTHS_IN_ORDER, awkward_dir)
 
@@ -158,7 +163,7 @@ def test_traffic_baseline_export(spark, awkward_dir, tmp_path):
 
 
 def test_command_line_trains_once_and_scores_later(spark, small_dir, tmp_path):
-    train, score = (_csv(small_dir, name, tmp_path) for name in ("retail_train", "retail_score"))
+    train, score = _csv_files(small_dir, tmp_path, "retail_train", "retail_score")
     cli.main(["sales", "train", train, f"{tmp_path}/model"])
     cli.main(["sales", "score", f"{tmp_path}/model", score, f"{tmp_path}/out"])
     predictions = _exported(f"{tmp_path}/out", ["row_id", "num_sold"])

@@ -28,8 +28,8 @@ def _usable_states(data_dir: str) -> dict[int, int]:
     return {sequence: label for sequence, _, label in vectors if label is not None}
 
 
-def _rmse(rows, label: str) -> float | None:
-    return math.sqrt(np.mean([(row.prediction - row[label]) ** 2 for row in rows])) if rows else None
+def _rmse(rows, label: str) -> float:
+    return math.sqrt(np.mean([(row.prediction - row[label]) ** 2 for row in rows]))
 
 
 def _auc(rows) -> float:
@@ -56,15 +56,15 @@ def test_traffic_holdout_evaluation(spark, medium_dir):
 
 def test_traffic_grid_search(spark, small_dir):
     rows = traffic_models.grid_search(spark, small_dir).collect()
-    ((n_usable, deviation),) = _traffic(small_dir, "SELECT count(*), stddev(congestion) FROM usable")
+    ((n_usable, spread),) = _traffic(small_dir, "SELECT count(*), stddev(congestion) FROM usable")
     assert len({row[:3] for row in rows}) == 12
     assert all(row.n_usable == n_usable and len(row.fold_rmse) == 3 for row in rows)
-    assert all(deviation > row.mean_rmse == pytest.approx(np.mean(row.fold_rmse)) for row in rows)
+    assert all(spread > row.mean_rmse == pytest.approx(np.mean(row.fold_rmse)) for row in rows)
     assert [row.mean_rmse for row in rows if row.is_best] == [min(row.mean_rmse for row in rows)]
 
 
 def test_traffic_feature_importance(spark, medium_dir):
-    rows = sorted(traffic_models.feature_importance(spark, medium_dir).collect(), key=lambda r: r.place)
+    rows = traffic_models.feature_importance(spark, medium_dir).orderBy("place").collect()
     ((n_directions,),) = _traffic(medium_dir, "SELECT count(DISTINCT direction) FROM usable")
     widths = {"x": 1, "y": 1, "half_hour": 1, "direction": n_directions - 1, "week_day": 6}
     assert {row.feature: row.n_slots for row in rows} == widths
@@ -76,7 +76,8 @@ def test_traffic_feature_importance(spark, medium_dir):
 def test_traffic_fitted_profile_follows_the_means(spark, small_dir):
     rows = traffic_models.fitted_profile(spark, small_dir).collect()
     assert len(rows) == len(run_sql(small_dir, traffic_sql.CONGESTION_PROFILE))
-    assert np.corrcoef([(row.mean_congestion, row.prediction) for row in rows], rowvar=False)[0, 1] > 0.8
+    pairs = [(row.mean_congestion, row.prediction) for row in rows]
+    assert np.corrcoef(pairs, rowvar=False)[0, 1] > 0.8
 
 
 def test_traffic_feature_subset_search_prefers_time_of_day(spark, small_dir):

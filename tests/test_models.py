@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from grovecast.models import encoder, selection, tuning, validation
@@ -66,6 +66,12 @@ def test_encoder_refuses_a_vocabulary_too_wide_for_one_hot(rows, monkeypatch):
         encoder.Encoder.fit(rows, ["kind"])
 
 
+def test_encoder_refuses_an_array_of_another_length(spark):
+    series = small_table(spark, [([1.0, 2.0],), ([1.0],)], "series array<double>")
+    with pytest.raises(Exception, match="Every series must hold 2 values"):
+        encoder.Encoder.fit(series, ["series"]).encode(series).collect()
+
+
 def test_forest_learns_the_signal(forest, rows):
     assert forest.num_trees == SMALL.num_trees
     metric = forest.design.metric(forest.predict(rows))
@@ -87,8 +93,10 @@ def test_prediction_is_the_mean_over_all_trees(forest, rows):
 
 
 def test_only_missing_inputs_give_null(spark, forest):
-    requests = [(1, 3, 0, "unseen"), (2, 99, 0, "a"), (3, None, 0, "a"), (4, 3, 0, None), (5, 3, 0, "")]
-    scores = _scores(forest, small_table(spark, requests, "id int, size int, noise int, kind string"))
+    unusual = [(1, 3, 0, "unseen"), (2, 99, 0, "a")]
+    lacking = [(3, None, 0, "a"), (4, 3, 0, None), (5, 3, 0, "")]
+    requests = small_table(spark, unusual + lacking, "id int, size int, noise int, kind string")
+    scores = _scores(forest, requests)
     assert [number for number, score in scores.items() if score is None] == [3, 4, 5]
 
 
@@ -121,7 +129,7 @@ def test_training_rows_without_variety(rows, design, condition, score):
 
 
 def test_collapsing_keeps_the_weight_of_repeated_rows(spark):
-    made = [(n, n, 10) for n in range(40)] * 9 + [(n, n, 0) for n in range(40)]
+    made = [(n, n, 10) for n in range(40)] * 9 + [(n, n, 0) for n in range(20, 60)]
     table = small_table(spark, made, "id int, size int, amount int")
     design = Design(("size",), "amount")
     assert design.collapse(table).count() == 80
@@ -129,6 +137,24 @@ def test_collapsing_keeps_the_weight_of_repeated_rows(spark):
     assert _scores(stumps, table)[0] == pytest.approx(9, abs=0.3)
 
 
+def test_summarized_examples_give_the_same_tree_as_the_rows(rows):
+    fitted = encoder.Encoder.fit(rows, REGRESSION.inputs)
+
+    def predictions(examples) -> list:
+        learner = DecisionTreeRegressor(labelCol="amount", weightCol=WEIGHT, maxDepth=3)
+        tree = learner.fit(fitted.encode(examples))
+        return tree.transform(fitted.encode(rows)).select("id", "prediction").collect()
+
+    summary = REGRESSION.summarize(rows)
+    assert summary.count() == 8 * 3 * 3
+    assert_same_rows(predictions(summary), predictions(rows.withColumn(WEIGHT, F.lit(1))))
+
+
+def test_least_leaf_share_bounds_the_size_of_a_tree(rows):
+    forest = fit_forest(rows, REGRESSION, ForestSettings(1, 30, 8, min_leaf_share=0.2))
+    assert 1 < forest.groves[0].totalNumNodes < 2 * 7
+
+
 def test_uncut_nested_forest_is_the_forest_itself(forest, rows):
     design = forest.design
     nested = nested_scores(forest, rows, [SMALL]).select(design.label, design.score)

@@ -70,8 +70,9 @@ def test_positions_and_medians_span_ranges(spark, as_if_huge):
         for position, value in enumerate(sorted(values, reverse=True))
     ]
     assert_same_rows(numbered.collect(), expected)
-    medians = dict(ordering.lower_medians(table, ["name"], "value").collect())
-    assert medians == {name: median_low(values) for name, values in groups.items()}
+    picked = ordering.lower_percentiles(table, ["name"], "value", {"median": 50, "top": 100})
+    expected = [(name, len(v), median_low(v), max(v)) for name, v in groups.items()]
+    assert_same_rows(picked.collect(), expected)
 
 
 def test_weighted_auc_equals_counting_all_pairs(spark, as_if_huge):

@@ -1,7 +1,9 @@
 """Streams end up with the batch result, whatever the deliveries, restarts and crashes."""
 
+import os
 from contextlib import contextmanager
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,8 +14,7 @@ from grovecast.plans.traffic import data as traffic_data
 from grovecast.plans.traffic import sql as traffic_sql
 from grovecast.sources.tables import small_table, stream_table
 from grovecast.storage import Journal
-from grovecast.streaming import retraining, sales, sensor, sql, traffic
-from grovecast.streaming.store import StoredTable
+from grovecast.streaming import retraining, sales, sensor, sql, store, traffic
 from tests import awkward
 from tests.support import (
     assert_matches_sql,
@@ -84,7 +85,7 @@ def test_unreadable_times_are_quarantined_as_they_came(spark, small_dir, tmp_pat
 
 def test_stored_table_upserts_and_reads_only_around_the_keys(spark, tmp_path):
     columns = "id bigint, name string"
-    table = StoredTable(spark, str(tmp_path), columns, key=["id"])
+    table = store.StoredTable(spark, str(tmp_path), columns, key=["id"])
     assert table.read().collect() == []
     table.write(small_table(spark, [(1, "old"), (2, "old"), (9, "old")], columns), 9)
     table.write(small_table(spark, [(2, "new")], columns), 10)
@@ -97,6 +98,31 @@ def test_stored_table_upserts_and_reads_only_around_the_keys(spark, tmp_path):
     assert "GreaterThanOrEqual(id,2)" in plan_of(nearby)
 
 
+@pytest.mark.parametrize("key", [(), ("id",)])
+def test_merging_folders_changes_no_row(spark, tmp_path, monkeypatch, key):
+    monkeypatch.setattr(store, "FOLDERS_PER_MERGE", 2)
+    columns, rows = "id bigint, written_by int", [(number % 3, number) for number in range(5)]
+    table = store.StoredTable(spark, str(tmp_path), columns, key)
+    for row in rows:
+        table.write(small_table(spark, [row], columns), row[1])
+
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    for before in (3, 5):
+        expected = dict(rows[:before]).items() if key else rows[:before]
+        assert sorted(table.read(before).collect()) == sorted(expected)
+    assert table.batch(1).collect() == [rows[1]]
+
+
+def test_a_file_written_long_ago_still_counts(spark, tmp_path):
+    sale = (1, "2021-03-07", "Here", "Depot", "A", 5)
+    deliver(tmp_path, "retail_train", [sale])
+    sales.streamed_monthly_totals(spark, str(tmp_path), f"{tmp_path}/job")
+    deliver(tmp_path, "retail_train", [sale])
+    os.utime(tmp_path / "retail_train.parquet" / "part-001.parquet", (10**9, 10**9))
+    totals = sales.streamed_monthly_totals(spark, str(tmp_path), f"{tmp_path}/job")
+    assert totals.collect() == [(2021, 3, 2, 10)]
+
+
 def test_scoring_uses_one_model_across_restarts(spark, awkward_dir, tmp_path):
     history = traffic_data.usable(traffic_data.history(spark, awkward_dir))
     forest = fit_forest(history, traffic_data.DESIGN, SMALL_FOREST)
@@ -138,7 +164,8 @@ def test_late_lines_complete_and_spoil_sequences(spark, awkward_dir, tmp_path, m
 def test_challenger_is_promoted_only_when_it_is_better(spark, small_dir, tmp_path, monkeypatch):
     def job():
         reports = stream_table(spark, str(tmp_path), "traffic_train")
-        return sorted(retraining.retrain(reports, f"{tmp_path}/job", settings=SMALL_FOREST).collect())
+        decisions = retraining.retrain(reports, f"{tmp_path}/job", settings=SMALL_FOREST)
+        return sorted(decisions.collect())
 
     reports = [row for row in table_rows(small_dir, "traffic_train") if row[-1] is not None]
     assert retraining.model_in_use(spark, f"{tmp_path}/job") is None
