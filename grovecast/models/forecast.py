@@ -12,7 +12,7 @@ from grovecast.models.design import Design
 from grovecast.models.forest import Forest, ForestSettings, fit_forest
 from grovecast.models.parallel import in_parallel
 from grovecast.models.tuning import Trial, best_trial, search_grid
-from grovecast.operators.splitting import DEFAULT_SEED, by_role, with_role_and_fold
+from grovecast.operators.splitting import DEFAULT_SEED, N_FOLDS, by_role, with_role_and_fold
 from grovecast.storage import materialize
 
 log = logging.getLogger(__name__)
@@ -75,7 +75,7 @@ def tune_and_score(
         forest, trials = fit_forest(examples, design, grid[0], seed), []
     elif len(grid) == 1:
         # The winner is known, so its final fit need not wait for the folds.
-        fit = partial(fit_forest, examples, design, grid[0], seed, alongside=2)
+        fit = partial(fit_forest, examples, design, grid[0], seed, alongside=N_FOLDS + 1)
         forest, trials = in_parallel(training.sparkSession, lambda work: work(), [fit, search])
     else:
         trials = search()

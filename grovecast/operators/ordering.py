@@ -17,9 +17,12 @@ RANGE = "_range"
 def in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Cut the sort order into balanced ranges, numbered upwards in column ``RANGE``.
 
-    The cuts come from a sample, so a result that is read more than once must be materialized.
+    Equal rows are told apart by their partition, so that even a mass of copies is cut up. The cuts
+    come from a sample, so a result that is read more than once must be materialized.
     """
-    return rows.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id())
+    with_origin = rows.withColumn("_origin", F.spark_partition_id())
+    ranged = with_origin.repartitionByRange(*order, "_origin")
+    return ranged.select(*rows.columns, F.spark_partition_id().alias(RANGE))
 
 
 def total_before(

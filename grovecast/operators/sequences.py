@@ -137,12 +137,11 @@ def fixed_width(readings: DataFrame, channels: Sequence[str], n_steps: int) -> D
 
     def large(rows: DataFrame) -> DataFrame:
         # Only a sequence that is long through copies alone can still be complete.
-        distinct = materialize(rows.distinct())
-        sizes = materialize(owners(distinct))
+        sizes = materialize(owners(rows.distinct()))
         fits = F.col("n_readings") <= n_steps
-        shrunk = lookup(distinct, sizes.where(fits).select(SEQUENCE), [SEQUENCE], "left_semi")
+        shrunk = lookup(rows, sizes.where(fits).select(SEQUENCE), [SEQUENCE], "left_semi")
         run_on = sizes.where(~fits).select(SEQUENCE, "subject", F.lit(False).alias("is_complete"))
-        return small(shrunk).unionByName(run_on, allowMissingColumns=True)
+        return small(shrunk.distinct()).unionByName(run_on, allowMissingColumns=True)
 
     return per_group(readings, SEQUENCE, small=small, large=large)
 

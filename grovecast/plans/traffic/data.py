@@ -13,6 +13,7 @@ from grovecast.sources.tables import read_table
 
 ROADWAY = ("x", "y", "direction")
 SLOT = (*ROADWAY, "week_day", "half_hour")
+MEAN_LEVELS = {"slot": SLOT, "roadway": ROADWAY}
 NUMBERS = ("x", "y", "half_hour")
 CATEGORIES = ("direction", "week_day")
 

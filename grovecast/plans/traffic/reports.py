@@ -91,7 +91,7 @@ def baseline_forecast(
             data.usable(data.history(spark, data_dir)),
             data.with_features(data.requests(spark, data_dir)),
             "congestion",
-            {"slot": data.SLOT, "roadway": data.ROADWAY},
+            data.MEAN_LEVELS,
         ).select("row_id", "prediction", "basis", "n_history")
     )
     write_csv(

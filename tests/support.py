@@ -56,7 +56,10 @@ def deliver(data_dir: Path | str, name: str, rows: Sequence[Sequence]) -> None:
     folder.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(TABLES[name].names, row, strict=True)) for row in rows]
     table = pa.Table.from_pylist(records, to_arrow_schema(TABLES[name]))
-    pq.write_table(table, folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
+    # A running stream must not see the file before it is whole.
+    file_name = f"part-{len(list(folder.iterdir())):03d}.parquet"
+    pq.write_table(table, folder / f".{file_name}")
+    (folder / f".{file_name}").rename(folder / file_name)
 
 
 def write_tables(data_dir: Path | str, tables: Mapping[str, Sequence[Sequence]]) -> str:

@@ -54,6 +54,12 @@ def test_traffic_holdout_evaluation(spark, medium_dir):
     assert overall < 0.7 * np.std([row.congestion for row in rows])
 
 
+def test_traffic_forest_beats_the_baseline(spark, medium_dir):
+    rows = traffic_models.baseline_comparison(spark, medium_dir).where("n_rows > 50").collect()
+    assert {row.basis for row in rows} == {"slot", "roadway"}
+    assert all(row.forest_rmse < row.baseline_rmse for row in rows)
+
+
 def test_traffic_grid_search(spark, small_dir):
     rows = traffic_models.grid_search(spark, small_dir).collect()
     ((n_usable, spread),) = _traffic(small_dir, "SELECT count(*), stddev(congestion) FROM usable")
@@ -205,6 +211,12 @@ def test_only_complete_uploads_are_classified(spark, awkward_dir):
     assert classes == {100: None, 101: 1.0, 102: 0.0, 103: None, 104: None, 105: None}
 
 
+def test_summaries_classify_incomplete_uploads_too(spark, awkward_dir, medium_dir):
+    rows = sensor_models.summary_classification(spark, awkward_dir).where("sequence > 100")
+    assert dict(row[:2] for row in rows.collect()) == {n: n % 2 for n in range(101, 106)}
+    assert sensor_models.summary_classification(spark, medium_dir).first().holdout_auc > 0.8
+
+
 @pytest.mark.parametrize(
     ("report", "n_rows"),
     [

@@ -75,6 +75,11 @@ def test_positions_and_medians_span_ranges(spark, as_if_huge):
     assert_same_rows(picked.collect(), expected)
 
 
+def test_ranges_cut_up_a_mass_of_copies(spark, as_if_huge):
+    ranges = ordering.in_ranges(_mostly_one_key(spark), "key").groupBy(ordering.RANGE).count()
+    assert max(size for _, size in ranges.collect()) < 1000
+
+
 def test_weighted_auc_equals_counting_all_pairs(spark, as_if_huge):
     random = Random(2)
     rows = [(n % 2, random.randrange(40) / 8 + n % 2, random.randrange(1, 5)) for n in range(300)]

@@ -1,6 +1,8 @@
 """Streams end up with the batch result, whatever the deliveries, restarts and crashes."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
@@ -123,6 +125,23 @@ def test_a_file_written_long_ago_still_counts(spark, tmp_path):
     assert totals.collect() == [(2021, 3, 2, 10)]
 
 
+def test_a_job_with_an_interval_keeps_running(spark, tmp_path):
+    sale, job_dir = (1, "2021-03-07", "Here", "Depot", "A", 5), f"{tmp_path}/job"
+    totals = sales.totals_table(spark, job_dir)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(sales.streamed_monthly_totals, spark, str(tmp_path), job_dir, "1 second")
+        try:
+            for n_rows in (1, 2):
+                deliver(tmp_path, "retail_train", [sale])
+                deadline = time.monotonic() + 120
+                while totals.read().where(f"n_rows = {n_rows}").isEmpty():
+                    assert time.monotonic() < deadline and not job.done()
+                    time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
 def test_scoring_uses_one_model_across_restarts(spark, awkward_dir, tmp_path):
     history = traffic_data.usable(traffic_data.history(spark, awkward_dir))
     forest = fit_forest(history, traffic_data.DESIGN, SMALL_FOREST)
