@@ -5,9 +5,11 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from grovecast.functions.numeric import total, weighted_mean
 from grovecast.operators.metrics import rmse, roc_auc
+from grovecast.storage import materialize
 
 WEIGHT = "_weight"
 
@@ -44,16 +46,20 @@ class Design:
         return replace(self, inputs=tuple(inputs))
 
     def collapse(self, rows: DataFrame, *keep: str) -> DataFrame:
-        """Merge rows that agree in inputs, label and ``keep`` into one weighted example.
+        """Merge rows that agree in inputs, label and ``keep`` into stored, weighted examples.
 
         Nothing is lost, so jobs read their table once, collapse it, and run all their fits and
-        measurements on the result.
+        measurements on the result. Arrays of measurements hardly ever repeat, so rows with such
+        inputs are spared the shuffle and returned unmerged; materialize costly ones first.
         """
+        arrays = {field.name for field in rows.schema if isinstance(field.dataType, ArrayType)}
+        if arrays & set(self.inputs):
+            return rows.withColumn(WEIGHT, weight_of(rows)).drop(*arrays - {*self.inputs, *keep})
         columns = dict.fromkeys([*self.inputs, self.label, *keep])
-        return rows.groupBy(*columns).agg(F.sum(weight_of(rows)).alias(WEIGHT))
+        return materialize(rows.groupBy(*columns).agg(F.sum(weight_of(rows)).alias(WEIGHT)))
 
     def summarize(self, rows: DataFrame) -> DataFrame:
-        """Reduce rows to the fewest weighted examples from which a tree finds the same splits.
+        """Collapse rows to the fewest examples from which a tree finds the same splits.
 
         The squared error that a split removes depends only on the weight and mean label of each
         side. A regression therefore needs one example per combination of inputs, however many rows
@@ -62,9 +68,8 @@ class Design:
         if self.classify:
             return self.collapse(rows)
         weight = weight_of(rows)
-        return rows.groupBy(*self.inputs).agg(
-            weighted_mean(F.col(self.label), weight).alias(self.label), F.sum(weight).alias(WEIGHT)
-        )
+        mean_label = weighted_mean(F.col(self.label), weight).alias(self.label)
+        return materialize(rows.groupBy(*self.inputs).agg(mean_label, F.sum(weight).alias(WEIGHT)))
 
     def measure(self, scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """Return each group's ``metric``: the area under the ROC curve, or else the RMSE."""

@@ -63,10 +63,10 @@ def tune_and_score(
 
     The best candidate is refitted without the holdout, measured on it, and applied to ``scoring``.
     Scoring rows that lack an input get a null prediction. Without ``cross_validate`` the grid's
-    first candidate is taken untested. ``training`` is read twice.
+    first candidate is taken untested. ``training`` is read more than once.
     """
     fitting, holdout = by_role(with_role_and_fold(training, key, seed))
-    examples = materialize(design.collapse(fitting, "fold"))
+    examples = design.collapse(fitting, "fold")
     if examples.isEmpty():
         log.warning("No usable training rows: every prediction will be null")
 

@@ -16,7 +16,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grovecast.functions.numeric import clamp
+from grovecast.functions.numeric import clamp, total
 from grovecast.models.design import WEIGHT, Design
 from grovecast.models.encoder import FEATURES, Encoder
 from grovecast.models.parallel import CONCURRENT_FITS, in_parallel
@@ -25,6 +25,9 @@ from grovecast.storage import exists, materialize, read_json, write_json
 
 Grove = RandomForestRegressionModel | RandomForestClassificationModel
 
+_MAX_EXAMPLE_SHARE = 1e-4
+# A bag drawn from fewer examples may well be empty.
+_MIN_EXAMPLES_TO_BAG = 10
 _MAX_EXAMPLES_PER_TASK = 500_000
 _MAX_EXAMPLES_FOR_GROVES = 20_000_000
 _LEVELS_PER_CHECKPOINT = 4
@@ -156,20 +159,24 @@ class TrainingSet:
     def prepare(cls, rows: DataFrame, design: Design) -> "TrainingSet":
         """Summarize and encode rows that have all inputs and a label, fitting the codes on them.
 
-        Bagging draws whole examples, partition by partition and in order. They are therefore laid
-        out by their content, so that a seed draws the same ones from any input layout.
+        Bagging draws whole examples, so a heavy one is cut into equal parts lest trees miss it
+        altogether. It draws them partition by partition and in order, so they are laid out by their
+        content: a seed then draws the same ones from any input layout.
         """
-        summary = materialize(design.summarize(rows))
+        summary = design.summarize(rows)
         label = F.col(design.label).cast("double")
-        n_examples, low, high = summary.agg(F.count("*"), F.min(label), F.max(label)).first()
+        n_examples, n_rows, low, high = summary.agg(
+            F.count("*"), total(WEIGHT), F.min(label), F.max(label)
+        ).first()
         encoder = Encoder.fit(summary, design.inputs)
 
-        content = [*design.inputs, design.label]
+        content = summary.columns
+        n_parts = F.ceil(F.col(WEIGHT) / max(n_rows * _MAX_EXAMPLE_SHARE, 1))
         laid_out = summary.repartition(_n_tasks(n_examples), *content)
         examples = encoder.encode(laid_out.sortWithinPartitions(*content)).select(
             FEATURES,
             label.alias("label", metadata=_TWO_CLASSES if design.classify else None),
-            F.col(WEIGHT).cast("double"),
+            F.explode(F.array_repeat(F.col(WEIGHT) / n_parts, n_parts.cast("int"))).alias(WEIGHT),
         )
         return cls(design, encoder, (low or 0.0, high or 0.0), n_examples, materialize(examples))
 
@@ -199,6 +206,7 @@ class TrainingSet:
             maxBins=settings.max_bins,
             minWeightFractionPerNode=settings.min_leaf_share,
             featureSubsetStrategy="sqrt" if self.design.classify else "onethird",
+            bootstrap=self.n_examples >= _MIN_EXAMPLES_TO_BAG,
             weightCol=WEIGHT,
             seed=seed,
             # Without the cache, every level would send the growing trees to every task.

@@ -122,6 +122,7 @@ def test_input_layout_does_not_change_the_forest(forest, rows):
         (REGRESSION.using(["kind"]), "amount = 42 AND kind = 'a'", 42),
         (CLASSIFICATION, "is_large = 0", 0),
         (CLASSIFICATION, "is_large = 1", 1),
+        (CLASSIFICATION.using(["kind"]), "is_large = 1 AND kind = 'a'", 1),
     ],
 )
 def test_training_rows_without_variety(rows, design, condition, score):
@@ -150,6 +151,12 @@ def test_summarized_examples_give_the_same_tree_as_the_rows(rows):
     assert_same_rows(predictions(summary), predictions(rows.withColumn(WEIGHT, F.lit(1))))
 
 
+def test_no_tree_misses_a_combination_that_many_rows_share(rows):
+    cells = rows.withColumns({"size": F.col("id") % 12, "amount": F.col("id") % 2 * 100})
+    forest = fit_forest(cells, REGRESSION.using(["size"]), ForestSettings(9, 20, 32))
+    assert forest.design.metric(forest.predict(cells)) == 0
+
+
 def test_least_leaf_share_bounds_the_size_of_a_tree(rows):
     forest = fit_forest(rows, REGRESSION, ForestSettings(1, 30, 8, min_leaf_share=0.2))
     assert 1 < forest.groves[0].totalNumNodes < 2 * 7
