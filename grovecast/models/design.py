@@ -1,4 +1,4 @@
-"""What a model learns from, and how its predictions are judged."""
+"""What a model learns from, and how its predictions are measured."""
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
@@ -38,7 +38,7 @@ class Design:
 
     @property
     def score(self) -> str:
-        """The column in which a model puts the value that its metric judges."""
+        """The column in which a model puts the value from which its metric is computed."""
         return "probability" if self.classify else "prediction"
 
     def using(self, inputs: Iterable[str]) -> "Design":

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grovecast.models.design import WEIGHT, weight_of
@@ -46,7 +46,10 @@ def _nodes(spark: SparkSession, forest: Forest) -> DataFrame:
 
 
 def _leaf_scores(nodes: DataFrame, depths: Sequence[int]) -> DataFrame:
-    """Give every leaf, numbered left to right, the score of its ancestor at each depth."""
+    """Give every leaf, numbered left to right, the score of its ancestor at each depth.
+
+    A task holds one tree at a time, whose size ``ForestSettings`` bounds.
+    """
 
     def cut(tree: pd.DataFrame) -> pd.DataFrame:
         tree = tree.sort_values("id", ignore_index=True)
@@ -93,7 +96,7 @@ def nested_scores(
         F.posexplode(F.col("_leaves").cast("array<int>")).alias("tree", "leaf"),
     )
 
-    def score(candidate: ForestSettings):
+    def score(candidate: ForestSettings) -> list[Column]:
         vote = F.when(F.col("tree") < candidate.num_trees, F.col(f"depth_{candidate.max_depth}"))
         return [F.avg(vote).alias(design.score)]
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from grovecast.operators.skew import lookup, split_by_group_size
 from grovecast.storage import materialize
 
+# A key with more label rows than this is crowded.
 FEW_LABEL_ROWS = 100
 
 
@@ -25,7 +26,7 @@ def attach_labels(rows: DataFrame, labels: DataFrame, key: str) -> DataFrame:
 
 
 def label_verdicts(labels: DataFrame, key: str, label: str) -> DataFrame:
-    """Judge each key's label rows, and keep the label only if their ``status`` is ``ok``.
+    """Assess each key's label rows, and keep the label only if their ``status`` is ``ok``.
 
     The status is ``unlabelled`` without a non-null label, ``conflict`` with several distinct ones,
     ``invalid`` if the only one is neither 0 nor 1, and otherwise ``ok``.

@@ -2,16 +2,19 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from grovecast.sources.tables import small_table
 from grovecast.storage import materialize
 
+# The largest table that is sent to every executor.
 BROADCAST_BYTES = 64 * 2**20
+# A join key with more rows than this is hot, and so many of the hottest are salted.
 JOIN_ROWS_PER_TASK = 1_000_000
 SALTED_KEYS = 1_000
+# The largest group that a task may hold in memory at once.
 SMALL_GROUP_ROWS = 50_000
 
 
@@ -66,7 +69,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     spread = F.broadcast(small_table(rows.sparkSession, hot, "_hash bigint, _n_salts int"))
     n_salts = F.coalesce("_n_salts", F.lit(1))
 
-    def salted(side: DataFrame, salt) -> DataFrame:
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.withColumn("_hash", key_hash).join(spread, "_hash", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 

@@ -1,6 +1,8 @@
 """Calendar features, derived in one way for training rows and scoring rows."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -10,7 +12,9 @@ TIME_FEATURES = ("week_day", "half_hour")
 CALENDAR_FEATURES = ("year", "month", "day_of_month", "day_of_week", "is_year_end")
 
 
-def _with_parsed(rows: DataFrame, source: str, name: str, parse, data_type: str) -> DataFrame:
+def _with_parsed(
+    rows: DataFrame, source: str, name: str, parse: Callable[[Column], Column], data_type: str
+) -> DataFrame:
     is_text = isinstance(rows.schema[source].dataType, StringType)
     value = parse(F.col(source)) if is_text else F.col(source).cast(data_type)
     # Filters cannot be pushed through explode(), so each text is parsed only once.

@@ -13,9 +13,11 @@ from grovecast.sources.tables import read_table
 NAMES = ("country", "store", "product")
 CATEGORIES = ("store", "product")
 
+# The model's features, in vector order. Country and year are prepared but left out.
 DESIGN = Design(
     inputs=(*CATEGORIES, "day_of_week", "month", "day_of_month", "is_year_end"), label="num_sold"
 )
+# The standard forest's size.
 FOREST = ForestSettings(num_trees=30, max_depth=30, max_bins=60)
 
 

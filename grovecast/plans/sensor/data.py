@@ -15,10 +15,12 @@ from grovecast.sources.quarantine import OK
 from grovecast.sources.schemas import CHANNELS, SENSOR_READINGS
 from grovecast.sources.tables import read_table, spread
 
+# The length of a whole recording, and the channels that the standard model reads.
 N_STEPS = 30
 MODEL_CHANNELS = ("sensor_02", "sensor_04", "sensor_07", "sensor_08", "sensor_10", "sensor_12")
 
 DESIGN = Design(inputs=MODEL_CHANNELS, label="state", classify=True)
+# The standard forest's size.
 FOREST = ForestSettings(num_trees=28, max_depth=28, max_bins=28)
 
 
@@ -33,7 +35,7 @@ def trusted_states(labels: DataFrame) -> DataFrame:
     return trusted_labels(labels, SEQUENCE, "state")
 
 
-def judged_sequences(
+def assessed_sequences(
     readings: DataFrame, labels: DataFrame, channels: Sequence[str] = MODEL_CHANNELS
 ) -> DataFrame:
     """Return every sequence with its subject, channel arrays, state and ``status``.

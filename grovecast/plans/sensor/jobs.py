@@ -68,7 +68,7 @@ def classify(
     used and those set aside, go to a new ``inputs-*`` folder beside it.
     """
     inputs_path = new_path(output_dir, "inputs")
-    sequences = data.judged_sequences(
+    sequences = data.assessed_sequences(
         read_csv(spark, readings_path, SENSOR_READINGS, quoted_line_breaks=False),
         read_csv(spark, labels_path, SENSOR_LABELS, quoted_line_breaks=False),
         channels,

@@ -18,6 +18,7 @@ NUMBERS = ("x", "y", "half_hour")
 CATEGORIES = ("direction", "week_day")
 
 DESIGN = Design(inputs=(*NUMBERS, *CATEGORIES), label="congestion")
+# The twelve forest settings among which cross-validation chooses.
 GRID = settings_grid(max_bins=(16, 24), max_depth=(16, 24, 30), num_trees=(20, 30))
 # The one forest that is fitted where the grid is not searched.
 FOREST = ForestSettings(num_trees=20, max_depth=16, max_bins=24)

@@ -24,10 +24,13 @@ def _needs_whole_files(spark: SparkSession, path: str) -> bool:
     """Decide whether each file must be parsed from its start, by one task.
 
     Only quoted line breaks demand that, and they show as a line with an odd number of quotes.
-    Small inputs gain nothing from being split, so they are not searched.
+    Small files gain nothing from being split, so they are not searched, however many there are.
     """
     if total_bytes(spark, path) <= WORTH_SPLITTING_BYTES:
         return True
+    files = spark.read.format("binaryFile").load(path)
+    if files.where(F.col("length") > WORTH_SPLITTING_BYTES).isEmpty():
+        return True
     quotes = F.regexp_count("value", F.lit('"'))
     return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OK = "ok"
@@ -40,9 +40,9 @@ def write_with_quarantine(
     is_ok = F.col("status") == OK
     quarantined_columns = [*quarantined_columns, "status"]
 
-    def stored(name: str):
+    def stored(name: str) -> Column:
         if name in accepted_columns and name in quarantined_columns:
-            return name
+            return F.col(name)
         return F.when(is_ok if name in accepted_columns else ~is_ok, F.col(name)).alias(name)
 
     routed = rows.select(

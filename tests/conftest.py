@@ -19,6 +19,8 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
+        # Hundreds of tiny queries spend their time on planning and compiling, not on rows.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # A zone with daylight saving, which must never show in a result.
         .config("spark.sql.session.timeZone", "America/New_York")
