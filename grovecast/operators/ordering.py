@@ -48,9 +48,6 @@ def _with_totals(
         ]
 
     ranged = materialize(in_ranges(rows, *keys, *order))
-    if ranged.rdd.getNumPartitions() <= 1:
-        return ranged.select(*rows.columns, *totals(value, order))
-
     ranges = ranged.groupBy(*keys, RANGE).agg(F.sum(value).alias("_sum"))
     offsets = ranges.select(*keys, RANGE, *totals(F.col("_sum"), [RANGE]))
     before = F.col("_before") + total_before(value, [*keys, RANGE], order)
@@ -59,12 +56,19 @@ def _with_totals(
     )
 
 
+def with_total_before(
+    rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """Add the sum of ``value`` over the earlier rows of each group, of any size."""
+    summed = _with_totals(rows, value, keys, order)
+    return summed.select(*rows.columns, F.col("_before").alias(name))
+
+
 def with_position(
     rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
     """Number the rows of each group, of any size, from 0 in the given order."""
-    numbered = _with_totals(rows, F.lit(1), keys, order)
-    return numbered.select(*rows.columns, F.col("_before").alias(name))
+    return with_total_before(rows, name, F.lit(1), keys, order)
 
 
 def lower_percentiles(

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from grovecast.sources.tables import small_table
 from grovecast.storage import materialize
@@ -18,15 +18,20 @@ SALTED_KEYS = 1_000
 SMALL_GROUP_ROWS = 50_000
 
 
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """Return the bytes that a value takes beyond the eight of its slot in a row."""
+    if isinstance(kind, StructType):
+        return sum((8 + _value_bytes(value[part.name], part.dataType) for part in kind), F.lit(8))
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(F.octet_length(value), F.lit(0)).cast("bigint")
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.array_size(value), F.lit(0)).cast("bigint") * 8
+    return F.lit(0)
+
+
 def size_in_bytes(table: DataFrame) -> int:
-    """Measure a table of numbers, texts and number arrays, at eight bytes a number."""
-    row_bytes = F.lit(8 * (len(table.columns) + 1)).cast("bigint")
-    for field in table.schema:
-        if isinstance(field.dataType, StringType):
-            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif isinstance(field.dataType, ArrayType):
-            row_bytes += F.coalesce(F.array_size(field.name), F.lit(0)).cast("bigint") * 8
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    """Measure a table of numbers, texts, bytes, records and number arrays."""
+    return table.agg(F.sum(_value_bytes(F.struct("*"), table.schema))).first()[0] or 0
 
 
 def lookup(
@@ -87,11 +92,10 @@ def split_by_group_size(
 
     Costs one pre-aggregated pass over the key column, which must not be null.
     """
-    large_keys = rows.groupBy(key).count().where(F.col("count") > limit).select(key)
-    if large_keys.isEmpty():
-        return rows, None
-    large_keys = materialize(large_keys)
+    large_keys = materialize(rows.groupBy(key).count().where(F.col("count") > limit).select(key))
     n_bytes = size_in_bytes(large_keys)
+    if not n_bytes:
+        return rows, None
     return (
         lookup(rows, large_keys, [key], "left_anti", table_bytes=n_bytes),
         lookup(rows, large_keys, [key], "left_semi", table_bytes=n_bytes),

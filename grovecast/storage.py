@@ -5,31 +5,40 @@ reach. Nothing is ever overwritten or removed.
 """
 
 import json
-import tempfile
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHARED_DIR_VARIABLE = "GROVECAST_SHARED_DIR"
+
 
 def shared_root(spark: SparkSession) -> str:
     """Return the shared folder named in ``spark.checkpoint.dir``.
 
-    A local session without that setting gets a temporary folder. A cluster must name one, because
-    its executors cannot see each other's disks.
+    Where that is unset, the context's checkpoint folder or the environment variable
+    ``GROVECAST_SHARED_DIR`` may name one. A session with none of the three is refused.
     """
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    root = configured_root(spark)
     if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        root = tempfile.mkdtemp(prefix="grovecast-")
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def configured_root(spark: SparkSession) -> str | None:
+    """Return the shared folder, or None if nothing names one."""
+    return (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or os.environ.get(SHARED_DIR_VARIABLE)
+    )
+
+
 def new_path(folder: str, purpose: str) -> str:
     """Return a path in ``folder`` that nothing has used yet."""
     return f"{folder}/{purpose}-{uuid.uuid4().hex}"
@@ -46,6 +55,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, from which readers take only what they need."""
+    path = scratch_path(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
