@@ -26,6 +26,7 @@ from grovecast.llm.label_model import LabelModel
 from grovecast.llm.quality_rules import RULES, Rule, quality_posterior, votes_of, with_signals
 from grovecast.llm.words import Words, hash_strings, scramble, starts_of_runs
 from grovecast.operators.splitting import DEFAULT_SEED
+from grovecast.sources.tables import small_table
 from grovecast.storage import read_json, store, write_json
 
 SLOT_BITS = 15
@@ -39,6 +40,8 @@ _PENALTY = 1e-4
 _MAX_ITERATIONS = 30
 # Added to a text's length, so that a few words are weak evidence either way.
 _IMAGINED_WORDS = 20
+# Examples without any feature, per real one. They make no evidence mean the usual quality.
+_BLANKS_PER_EXAMPLE = 0.05
 
 
 def _recurrences(words: Words) -> np.ndarray:
@@ -126,7 +129,10 @@ class QualityScorer:
             .select("text", quality_posterior(labels, rules).alias("quality"))
             .where(F.col("text").rlike(r"\S"))
         )
-        examples = store(labelled.mapInArrow(_as_examples, _EXAMPLES), "quality-examples")
+        n_blanks = math.ceil(_BLANKS_PER_EXAMPLE * min(labels.n_rows, sample_size))
+        blanks = small_table(docs.sparkSession, [("", labels.good_share)] * n_blanks, labelled.schema)
+        examples = labelled.unionByName(blanks.coalesce(1)).mapInArrow(_as_examples, _EXAMPLES)
+        examples = store(examples, "quality-examples")
         if not (n_examples := examples.count()):
             return cls(np.zeros(N_SLOTS), 0.0)
 
