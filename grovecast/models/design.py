@@ -3,25 +3,14 @@
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from grovecast.functions.numeric import total, weighted_mean
 from grovecast.operators.metrics import rmse, roc_auc
-from grovecast.storage import materialize
+from grovecast.storage import materialize, store
 
-WEIGHT = "_weight"
-
-
-def weight_of(rows: DataFrame) -> Column:
-    """Return how many input rows each row stands for: 1, unless the rows have been collapsed."""
-    return F.col(WEIGHT) if WEIGHT in rows.columns else F.lit(1)
-
-
-def count_rows(rows: DataFrame) -> int:
-    """Count the input rows that the rows stand for."""
-    return rows.agg(total(weight_of(rows))).first()[0]
+# A tree learner stores one integer per slot for every row, which rules out far wider vectors.
+MAX_CATEGORIES = 100_000
 
 
 @dataclass(frozen=True)
@@ -29,12 +18,16 @@ class Design:
     """A model's input columns, in vector order, and its label.
 
     An input is a number or flag, a text category, or an array of fixed length. With ``classify``
-    the label is 0 or 1; otherwise it is a quantity.
+    the label is 0 or 1; otherwise it is a quantity. Fitting fails if the categories hold more than
+    ``max_categories`` values in all. A value that fitting never saw is encoded as zeros, or with
+    ``refuse_unseen`` fails the scoring.
     """
 
     inputs: tuple[str, ...]
     label: str
     classify: bool = False
+    max_categories: int = MAX_CATEGORIES
+    refuse_unseen: bool = False
 
     @property
     def score(self) -> str:
@@ -45,43 +38,21 @@ class Design:
         """Return the design for the same label with other inputs."""
         return replace(self, inputs=tuple(inputs))
 
-    def collapse(self, rows: DataFrame, *keep: str) -> DataFrame:
-        """Merge rows that agree in inputs, label and ``keep`` into stored, weighted examples.
-
-        Nothing is lost, so jobs read their table once, collapse it, and run all their fits and
-        measurements on the result. Arrays of measurements hardly ever repeat, so rows with such
-        inputs are spared the shuffle and returned unmerged; materialize costly ones first.
-        """
-        arrays = {field.name for field in rows.schema if isinstance(field.dataType, ArrayType)}
-        if arrays & set(self.inputs):
-            return rows.withColumn(WEIGHT, weight_of(rows)).drop(*arrays - {*self.inputs, *keep})
-        columns = dict.fromkeys([*self.inputs, self.label, *keep])
-        return materialize(rows.groupBy(*columns).agg(F.sum(weight_of(rows)).alias(WEIGHT)))
-
-    def summarize(self, rows: DataFrame) -> DataFrame:
-        """Collapse rows to the fewest examples from which a tree finds the same splits.
-
-        The squared error that a split removes depends only on the weight and mean label of each
-        side. A regression therefore needs one example per combination of inputs, however many rows
-        share it.
-        """
-        if self.classify:
-            return self.collapse(rows)
-        weight = weight_of(rows)
-        mean_label = weighted_mean(F.col(self.label), weight).alias(self.label)
-        return materialize(rows.groupBy(*self.inputs).agg(mean_label, F.sum(weight).alias(WEIGHT)))
+    def examples(self, rows: DataFrame, *keep: str) -> DataFrame:
+        """Store the inputs, the label and ``keep`` of every row, for a job of many fits."""
+        return store(rows.select(*dict.fromkeys([*self.inputs, self.label, *keep])), "examples")
 
     def measure(self, scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """Return each group's ``metric``: the area under the ROC curve, or else the RMSE."""
-        weight = weight_of(scored)
         if self.classify:
-            areas = roc_auc(scored, self.label, self.score, keys, weight)
+            areas = roc_auc(scored, self.label, self.score, keys)
             return areas.select(*keys, F.col("auc").alias("metric"))
-        return scored.groupBy(*keys).agg(rmse(self.label, self.score, weight).alias("metric"))
+        return scored.groupBy(*keys).agg(rmse(self.label, self.score).alias("metric"))
 
     def metric(self, scored: DataFrame) -> float | None:
-        """Return the metric over all scored rows, or None if it is undefined."""
-        return self.measure(scored).first().metric
+        """Return the metric over all scored rows, computed once, or None if it is undefined."""
+        scores = scored.select(self.label, self.score)
+        return self.measure(materialize(scores) if self.classify else scores).first().metric
 
     def loss(self, metric: float | None) -> float:
         """Turn a metric into a sort key: lower is better, and an undefined metric is worst."""

@@ -1,7 +1,7 @@
 """Turns a design's input columns into the feature vector that MLlib's learners take."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
@@ -10,40 +10,50 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from grovecast.models.design import WEIGHT, weight_of
+from grovecast.models.design import MAX_CATEGORIES
 from grovecast.operators.reshape import long_form
 
 FEATURES = "features"
 
-# A tree learner stores one integer per slot for every example, which rules out far wider vectors.
-MAX_CATEGORY_VALUES = 100_000
-
 
 @dataclass(frozen=True)
 class Encoder:
     """Fitted category codes, and the number of vector slots that each input takes, in order.
 
     A category with k values, most frequent first and ties by code point, takes k - 1 one-hot slots.
-    Its last value and all unseen ones are all zeros.
+    Its last value is all zeros, and so are unseen ones, unless ``refuse_unseen`` makes them fail.
     """
 
     widths: dict[str, int]
     categories: dict[str, list[str]]
+    refuse_unseen: bool = False
 
     @classmethod
-    def fit(cls, rows: DataFrame, inputs: Sequence[str]) -> "Encoder":
+    def fit(
+        cls,
+        rows: DataFrame,
+        inputs: Sequence[str],
+        max_categories: int = MAX_CATEGORIES,
+        refuse_unseen: bool = False,
+    ) -> "Encoder":
         """Learn the codes of all text inputs in one pass, and the length of all array inputs."""
         types = {name: rows.schema[name].dataType for name in inputs}
         texts = [name for name in inputs if isinstance(types[name], StringType)]
         arrays = [name for name in inputs if isinstance(types[name], ArrayType)]
 
-        categories = _values_by_frequency(rows, texts) if texts else {}
+        categories = _values_by_frequency(rows, texts, max_categories) if texts else {}
         widths = dict.fromkeys(inputs, 1)
         widths |= {name: max(len(values) - 1, 0) for name, values in categories.items()}
         if arrays:
             lengths = rows.select(*map(F.array_size, arrays)).first() or [0] * len(arrays)
             widths |= dict(zip(arrays, lengths))
-        return cls(widths, categories)
+        return cls(widths, categories, refuse_unseen)
+
+    def using(self, inputs: Sequence[str]) -> "Encoder":
+        """Return the encoder for some of the inputs, in the given order."""
+        widths = {name: self.widths[name] for name in inputs}
+        categories = {name: values for name, values in self.categories.items() if name in inputs}
+        return replace(self, widths=widths, categories=categories)
 
     def has_every_input(self) -> Column:
         """Tell whether a row can be encoded: no input is null and no category empty."""
@@ -55,6 +65,10 @@ class Encoder:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the ``features`` vector. It is arbitrary for rows that lack an input."""
+        for name, values in self.categories.items() if self.refuse_unseen else ():
+            error = F.raise_error(F.concat(F.lit(f"Unseen {name}: "), name))
+            rows = rows.where(F.when(~F.col(name).isin("", *values), error).otherwise(True))
+
         slots = {name: f"_{name}_slots" for name, width in self.widths.items() if width}
         prepared, stages = [], []
         for name, output in slots.items():
@@ -90,15 +104,17 @@ def _as_vector(name: str, width: int, output: str) -> Column:
     return array_to_vector(checked).alias(output, metadata={"ml_attr": {"num_attrs": width}})
 
 
-def _values_by_frequency(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+def _values_by_frequency(
+    rows: DataFrame, columns: Sequence[str], max_categories: int
+) -> dict[str, list[str]]:
     counts = (
-        long_form(rows.withColumn(WEIGHT, weight_of(rows)), columns, keep=[WEIGHT])
+        long_form(rows, columns)
         .where(F.col("value") != "")
         .groupBy("column_name", "value")
-        .agg(F.sum(WEIGHT).alias("n_rows"))
-        .take(MAX_CATEGORY_VALUES + 1)
+        .agg(F.count("*").alias("n_rows"))
+        .take(max_categories + 1)
     )
-    if len(counts) > MAX_CATEGORY_VALUES:
-        raise ValueError(f"{columns} hold over {MAX_CATEGORY_VALUES} values, too many for one-hot")
+    if len(counts) > max_categories:
+        raise ValueError(f"{columns} hold over {max_categories} values, too many for one-hot")
     counts.sort(key=lambda row: (-row.n_rows, row.value))
     return {name: [row.value for row in counts if row.column_name == name] for name in columns}

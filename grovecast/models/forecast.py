@@ -10,9 +10,15 @@ from pyspark.sql import functions as F
 
 from grovecast.models.design import Design
 from grovecast.models.forest import Forest, ForestSettings, fit_forest
-from grovecast.models.parallel import in_parallel
+from grovecast.models.parallel import PARALLELISM, in_parallel
 from grovecast.models.tuning import Trial, best_trial, search_grid
-from grovecast.operators.splitting import DEFAULT_SEED, N_FOLDS, by_role, with_role_and_fold
+from grovecast.operators.splitting import (
+    DEFAULT_SEED,
+    HOLDOUT_SHARE,
+    N_FOLDS,
+    by_role,
+    with_role_and_fold,
+)
 from grovecast.storage import materialize
 
 log = logging.getLogger(__name__)
@@ -55,31 +61,38 @@ def tune_and_score(
     design: Design,
     grid: Sequence[ForestSettings],
     *,
+    holdout_share: float = HOLDOUT_SHARE,
+    n_folds: int = N_FOLDS,
     seed: int = DEFAULT_SEED,
     journal_path: str | None = None,
     cross_validate: bool = True,
+    parallelism: int = PARALLELISM,
 ) -> Forecast:
-    """Hold out a tenth of ``training`` by key, cross-validate the grid on the rest, and score.
+    """Hold out a share of ``training`` by key, cross-validate the grid on the rest, and score.
 
     The best candidate is refitted without the holdout, measured on it, and applied to ``scoring``.
     Scoring rows that lack an input get a null prediction. Without ``cross_validate`` the grid's
-    first candidate is taken untested. ``training`` is read more than once.
+    first candidate is taken untested. ``training`` is read more than once. At most ``parallelism``
+    forests are fitted at a time.
     """
-    fitting, holdout = by_role(with_role_and_fold(training, key, seed))
-    examples = design.collapse(fitting, "fold")
+    fitting, holdout = by_role(with_role_and_fold(training, key, seed, holdout_share, n_folds))
+    examples = design.examples(fitting, "fold")
     if examples.isEmpty():
         log.warning("No usable training rows: every prediction will be null")
 
-    search = partial(search_grid, examples, design, grid, seed=seed, journal_path=journal_path)
+    fit = partial(fit_forest, examples, design, seed=seed)
+    search = partial(
+        search_grid, examples, design, grid, n_folds=n_folds, seed=seed, journal_path=journal_path
+    )
     if not cross_validate:
-        forest, trials = fit_forest(examples, design, grid[0], seed), []
-    elif len(grid) == 1:
-        # The winner is known, so its final fit need not wait for the folds.
-        fit = partial(fit_forest, examples, design, grid[0], seed, alongside=N_FOLDS + 1)
-        forest, trials = in_parallel(training.sparkSession, lambda work: work(), [fit, search])
+        forest, trials = fit(grid[0]), []
+    elif len(grid) == 1 and parallelism > 1:
+        # The winner is known, so its final fit takes one place and need not wait for the folds.
+        both_parts = [partial(fit, grid[0]), partial(search, parallelism=parallelism - 1)]
+        forest, trials = in_parallel(training.sparkSession, lambda work: work(), both_parts, 2)
     else:
-        trials = search()
-        forest = fit_forest(examples, design, best_trial(trials, design).settings, seed)
+        trials = search(parallelism=parallelism)
+        forest = fit(best_trial(trials, design).settings)
     for trial in trials:
         log.info("%s: fold metrics %s", trial.settings, trial.fold_metrics)
 

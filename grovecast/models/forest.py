@@ -1,13 +1,12 @@
-"""Random forests that carry their category codes, and can be saved, loaded and extended.
+"""Random forests that carry their category codes, and can be saved and loaded.
 
-MLlib grows trees level by level, and executors wait while the splits of each level are gathered and
-sent out again. The trees of a forest are independent, so a forest is fitted here as several smaller
-MLlib forests, *groves*, whose jobs fill each other's pauses. Its prediction is their mean, weighted
-by their numbers of trees, which is the mean over all trees.
+The learner is MLlib's, given one example per row and the same settings at every size.
 """
 
 import math
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import cached_property
 
 import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -16,22 +15,16 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grovecast.functions.numeric import clamp, total
-from grovecast.models.design import WEIGHT, Design
+from grovecast.functions.numeric import clamp
+from grovecast.models.design import Design
 from grovecast.models.encoder import FEATURES, Encoder
-from grovecast.models.parallel import CONCURRENT_FITS, in_parallel
 from grovecast.operators.splitting import DEFAULT_SEED
-from grovecast.storage import exists, materialize, read_json, write_json
+from grovecast.storage import exists, read_json, store, write_json
 
-Grove = RandomForestRegressionModel | RandomForestClassificationModel
-
-_MAX_EXAMPLE_SHARE = 1e-4
-# A bag drawn from fewer examples may well be empty.
-_MIN_EXAMPLES_TO_BAG = 10
-_MAX_EXAMPLES_PER_TASK = 500_000
-_MAX_EXAMPLES_FOR_GROVES = 20_000_000
+_MAX_ROWS_PER_TASK = 500_000
 _LEVELS_PER_CHECKPOINT = 4
 _MANIFEST = "forest.json"
+_SCORE = "_score"
 
 # Tells the classifier that there are two classes, even if the training rows show only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -39,59 +32,67 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of a forest, and the number of bins in which its trees see a numeric feature.
-
-    Deep trees would otherwise grow with the data, yet a forest is held in one process and broadcast
-    for scoring. ``min_leaf_share``, the least share of the rows that a leaf must hold, bounds a
-    tree to about a million leaves. It has no effect up to a million rows; 0 lifts it.
-    """
+    """The size of a forest, and the number of bins in which its trees see a numeric feature."""
 
     num_trees: int
     max_depth: int
     max_bins: int
-    min_leaf_share: float = 1e-6
+
+
+def forest_learner(
+    design: Design, settings: ForestSettings, seed: int = DEFAULT_SEED
+) -> RandomForestClassifier | RandomForestRegressor:
+    """Return MLlib's learner for the design's label, which reads the ``features`` vector."""
+    learner = RandomForestClassifier if design.classify else RandomForestRegressor
+    return learner(
+        labelCol=design.label,
+        numTrees=settings.num_trees,
+        maxDepth=settings.max_depth,
+        maxBins=settings.max_bins,
+        featureSubsetStrategy="sqrt" if design.classify else "onethird",
+        seed=seed,
+        # Without the cache, every level would send the growing trees to every task.
+        cacheNodeIds=True,
+        checkpointInterval=_LEVELS_PER_CHECKPOINT,
+    )
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest with everything needed to score raw feature columns."""
+    """A fitted forest with everything needed to score raw feature columns.
+
+    It has no ``model`` if there was nothing to learn from.
+    """
 
     design: Design
     encoder: Encoder
     label_range: tuple[float, float]
-    groves: tuple[Grove, ...]
+    model: RandomForestRegressionModel | RandomForestClassificationModel | None
 
     @property
     def num_trees(self) -> int:
-        """The number of trees in all groves; 0 if there was nothing to learn from."""
-        return sum(grove.getNumTrees for grove in self.groves)
+        """The number of trees; 0 without a model."""
+        return self.model.getNumTrees if self.model else 0
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, and for a classifier the ``probability`` of class 1 before it.
 
-        Both are null where an input is missing; unseen categories are scored. Scoring needs no
-        shuffle, and works on streams too.
+        Both are null where an input is missing. Scoring needs no shuffle, leaves the model as it
+        is, and works on streams too.
         """
-        scored, votes = self.encoder.encode(rows), []
-        for number, grove in enumerate(self.groves):
-            name = f"_grove_{number}"
-            if self.design.classify:
-                grove = grove.setProbabilityCol(name).setRawPredictionCol("").setPredictionCol("")
-                vote = vector_to_array(F.col(name))[1]
-            else:
-                grove, vote = grove.setPredictionCol(name), F.col(name)
-            scored = grove.transform(scored)
-            votes.append(vote * grove.getNumTrees)
-
-        score = F.lit(None).cast("double")
-        if votes:
-            mean_vote = sum(votes[1:], votes[0]) / self.num_trees
-            if self.design.classify:
-                # Equal numbers of votes must tie exactly, however they fall among the groves.
-                mean_vote = F.round(mean_vote, 12)
-            score = F.when(self.encoder.has_every_input(), mean_vote)
-        scored = scored.withColumn("_score", score).select(
-            *rows.columns, clamp(F.col("_score"), *self.label_range).alias(self.design.score)
+        model, encoded, score = self.model, self.encoder.encode(rows), F.col(_SCORE)
+        if model is None:
+            scored = encoded.withColumn(_SCORE, F.lit(None).cast("double"))
+        elif self.design.classify:
+            unused = {model.rawPredictionCol: "", model.predictionCol: ""}
+            scored = model.transform(encoded, {model.probabilityCol: _SCORE, **unused})
+            # Equal numbers of votes must tie exactly, in whatever order they were added.
+            score = F.round(vector_to_array(score)[1], 12)
+        else:
+            scored = model.transform(encoded, {model.predictionCol: _SCORE})
+
+        scored = scored.withColumn(_SCORE, F.when(self.encoder.has_every_input(), score)).select(
+            *rows.columns, clamp(F.col(_SCORE), *self.label_range).alias(self.design.score)
         )
         if self.design.classify:
             scored = scored.withColumn("prediction", (F.col("probability") > 0.5).cast("double"))
@@ -103,28 +104,23 @@ class Forest:
         An input's slots count together. A forest without any split shares equally.
         """
         widths = self.encoder.widths
-        slots = np.zeros(max(sum(widths.values()), 1))
-        for grove in self.groves:
-            slots += grove.featureImportances.toArray() * grove.getNumTrees
+        slots = self.model.featureImportances.toArray() if self.model else np.zeros(1)
         if not slots.any():
             return dict.fromkeys(widths, 1 / len(widths))
-        blocks = np.split(slots / slots.sum(), np.cumsum(list(widths.values()))[:-1])
+        blocks = np.split(slots, np.cumsum(list(widths.values()))[:-1])
         return {name: float(block.sum()) for name, block in zip(widths, blocks)}
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save the trees, category codes and feature order into one new folder."""
         if exists(spark, path):
             raise FileExistsError(path)
-        in_parallel(
-            spark,
-            lambda number: self.groves[number].save(f"{path}/grove-{number}"),
-            range(len(self.groves)),
-        )
+        if self.model:
+            self.model.save(f"{path}/trees")
         manifest = {
             "design": asdict(self.design),
             "encoder": asdict(self.encoder),
             "label_range": self.label_range,
-            "n_groves": len(self.groves),
+            "num_trees": self.num_trees,
         }
         write_json(spark, f"{path}/{_MANIFEST}", manifest)
 
@@ -134,99 +130,66 @@ class Forest:
         manifest = read_json(spark, f"{path}/{_MANIFEST}")
         design = Design(**manifest["design"])
         kind = RandomForestClassificationModel if design.classify else RandomForestRegressionModel
-        groves = in_parallel(
-            spark, lambda number: kind.load(f"{path}/grove-{number}"), range(manifest["n_groves"])
-        )
         return cls(
             design.using(design.inputs),
             Encoder(**manifest["encoder"]),
             tuple(manifest["label_range"]),
-            tuple(groves),
+            kind.load(f"{path}/trees") if manifest["num_trees"] else None,
         )
 
 
+def lay_out(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Store rows for learning, arranged by their content.
+
+    Bagging draws rows partition by partition and in order, so a seed then draws the same ones from
+    any input layout. Tasks are few and large, because each builds and shuffles a histogram for
+    every open node of the trees.
+    """
+    n_tasks = math.ceil(max(2, math.sqrt(n_rows / 20_000), n_rows / _MAX_ROWS_PER_TASK))
+    arranged = rows.repartition(n_tasks, *rows.columns).sortWithinPartitions(*rows.columns)
+    return store(arranged, "training-set")
+
+
 @dataclass(frozen=True)
 class TrainingSet:
-    """Encoded, weighted examples in shared storage, from which any number of forests can grow."""
+    """Rows in shared storage with their category codes, from which any forests can grow."""
 
     design: Design
     encoder: Encoder
     label_range: tuple[float, float]
-    n_examples: int
-    examples: DataFrame
+    n_rows: int
+    rows: DataFrame
 
     @classmethod
     def prepare(cls, rows: DataFrame, design: Design) -> "TrainingSet":
-        """Summarize and encode rows that have all inputs and a label, fitting the codes on them.
-
-        Bagging draws whole examples, so a heavy one is cut into equal parts lest trees miss it
-        altogether. It draws them partition by partition and in order, so they are laid out by their
-        content: a seed then draws the same ones from any input layout.
-        """
-        summary = design.summarize(rows)
+        """Store rows that have all inputs and a label, reading them twice, and fit the codes."""
         label = F.col(design.label).cast("double")
-        n_examples, n_rows, low, high = summary.agg(
-            F.count("*"), total(WEIGHT), F.min(label), F.max(label)
-        ).first()
-        encoder = Encoder.fit(summary, design.inputs)
-
-        content = summary.columns
-        n_parts = F.ceil(F.col(WEIGHT) / max(n_rows * _MAX_EXAMPLE_SHARE, 1))
-        laid_out = summary.repartition(_n_tasks(n_examples), *content)
-        examples = encoder.encode(laid_out.sortWithinPartitions(*content)).select(
-            FEATURES,
-            label.alias("label", metadata=_TWO_CLASSES if design.classify else None),
-            F.explode(F.array_repeat(F.col(WEIGHT) / n_parts, n_parts.cast("int"))).alias(WEIGHT),
-        )
-        return cls(design, encoder, (low or 0.0, high or 0.0), n_examples, materialize(examples))
-
-    def fit(self, settings: ForestSettings, seed: int = DEFAULT_SEED, alongside: int = 1) -> Forest:
-        """Fit a forest, as one of ``alongside`` that the caller fits at the same time.
-
-        Every grove repeats the fixed cost of a fit and caches its own copy of the examples, so
-        there are only as many as keep Spark busy: one, if the examples do that by themselves.
-        """
-        n_groves = min(max(CONCURRENT_FITS // alongside, 1), math.ceil(settings.num_trees**0.5))
-        if self.n_examples > _MAX_EXAMPLES_FOR_GROVES:
-            n_groves = 1
-        sizes = [len(part) for part in np.array_split(range(settings.num_trees), n_groves)]
-        seeds = np.random.SeedSequence(seed).generate_state(n_groves).tolist()
-        groves = in_parallel(
-            self.examples.sparkSession,
-            lambda grove: self._fit_grove(settings, *grove),
-            zip(sizes, seeds) if self.n_examples else (),
-        )
-        return Forest(self.design, self.encoder, self.label_range, tuple(groves))
-
-    def _fit_grove(self, settings: ForestSettings, num_trees: int, seed: int) -> Grove:
-        learner = RandomForestClassifier if self.design.classify else RandomForestRegressor
-        return learner(
-            numTrees=num_trees,
-            maxDepth=settings.max_depth,
-            maxBins=settings.max_bins,
-            minWeightFractionPerNode=settings.min_leaf_share,
-            featureSubsetStrategy="sqrt" if self.design.classify else "onethird",
-            bootstrap=self.n_examples >= _MIN_EXAMPLES_TO_BAG,
-            weightCol=WEIGHT,
-            seed=seed,
-            # Without the cache, every level would send the growing trees to every task.
-            cacheNodeIds=True,
-            checkpointInterval=_LEVELS_PER_CHECKPOINT,
-        ).fit(self.examples)
-
-
-def _n_tasks(n_examples: int) -> int:
-    """Choose few, large tasks, because each builds and shuffles a histogram for every open node."""
-    balanced = math.sqrt(n_examples / 20_000)
-    return math.ceil(max(2, balanced, n_examples / _MAX_EXAMPLES_PER_TASK))
+        n_rows, low, high = rows.agg(F.count("*"), F.min(label), F.max(label)).first()
+        stored = lay_out(rows.select(*design.inputs, design.label), n_rows)
+        encoder = Encoder.fit(stored, design.inputs, design.max_categories, design.refuse_unseen)
+        return cls(design, encoder, (low or 0.0, high or 0.0), n_rows, stored)
+
+    def using(self, inputs: Sequence[str]) -> "TrainingSet":
+        """Return the same stored rows with only some inputs, which are all that a fit reads."""
+        return replace(self, design=self.design.using(inputs), encoder=self.encoder.using(inputs))
+
+    @cached_property
+    def examples(self) -> DataFrame:
+        """The feature vector and the label of every row."""
+        name = self.design.label
+        metadata = _TWO_CLASSES if self.design.classify else None
+        label = F.col(name).cast("double").alias(name, metadata=metadata)
+        return self.encoder.encode(self.rows).select(FEATURES, label)
+
+    def fit(self, settings: ForestSettings, seed: int = DEFAULT_SEED) -> Forest:
+        """Fit a forest. What runs beside it has no bearing on the result."""
+        learner = forest_learner(self.design, settings, seed)
+        model = learner.fit(self.examples) if self.n_rows else None
+        return Forest(self.design, self.encoder, self.label_range, model)
 
 
 def fit_forest(
-    rows: DataFrame,
-    design: Design,
-    settings: ForestSettings,
-    seed: int = DEFAULT_SEED,
-    alongside: int = 1,
+    rows: DataFrame, design: Design, settings: ForestSettings, seed: int = DEFAULT_SEED
 ) -> Forest:
     """Fit category codes and a forest on rows that have all inputs and a label."""
-    return TrainingSet.prepare(rows, design).fit(settings, seed, alongside)
+    return TrainingSet.prepare(rows, design).fit(settings, seed)

@@ -10,17 +10,18 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-CONCURRENT_FITS = 8
+# How many models are fitted, and so held in memory, at once. It never changes a result.
+PARALLELISM = 8
 
 
 def in_parallel(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], parallelism: int
 ) -> list[Result]:
-    """Apply ``work`` to the items, ``CONCURRENT_FITS`` at a time, and return results in order.
+    """Apply ``work`` to the items, ``parallelism`` at a time, and return the results in order.
 
     The threads inherit the caller's job group and tags. A failure cancels the items still waiting.
     """
-    pool = ThreadPoolExecutor(CONCURRENT_FITS)
+    pool = ThreadPoolExecutor(parallelism)
     try:
         # Each item is wrapped anew so that it gets its own copy of the thread's Spark properties.
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]

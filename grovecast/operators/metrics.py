@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grovecast.functions.numeric import total, weighted_mean
-from grovecast.operators.ordering import RANGE, in_ranges, total_before
+from grovecast.operators.ordering import RANGE, between_cuts, total_before
 from grovecast.operators.reshape import with_seed_rows
 from grovecast.operators.sketches import quantiles
 
@@ -68,10 +68,14 @@ def roc_auc(
 
     That is the share of positive-negative pairs whose positive scores higher, ties counting half.
     Null scores are skipped. Equal scores are merged before the shuffle, and the distinct ones are
-    ranked range by range, so no task sorts a whole group.
+    ranked between quantiles of all scores, so no task sorts a whole group. Finding those
+    quantiles reads the scores once more; how well they balance has no bearing on the result.
     """
+    n_ranges = max(int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2)
+    shares = [number / n_ranges for number in range(1, n_ranges)]
+    cuts = scored.approxQuantile(score, shares, 0.25 / n_ranges)
     ties = _tied_scores(scored, label, score, keys, F.lit(1) if weight is None else weight)
-    ranges = _count_wins(in_ranges(ties, *keys, score), [*keys, RANGE], score)
+    ranges = _count_wins(between_cuts(ties, F.col(score), cuts), [*keys, RANGE], score)
     return _count_wins(ranges, keys, RANGE).select(
         *keys,
         *[F.coalesce(name, F.lit(0)).alias(name) for name in ("n_positive", "n_negative")],

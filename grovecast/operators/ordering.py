@@ -4,8 +4,10 @@ A plain window sorts each group in a single task. Here the rows are cut into ran
 instead, each range is sorted on its own, and only the ranges' totals meet in one place.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,19 @@ def in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
     return ranged.select(*rows.columns, F.spark_partition_id().alias(RANGE))
 
 
+def between_cuts(rows: DataFrame, value: Column, cuts: Iterable[float]) -> DataFrame:
+    """Number, in column ``RANGE`` and without a shuffle, the ranges of a value that start at cuts.
+
+    Values below all cuts are in range 0. Null and NaN are in the last range.
+    """
+    if not (starts := sorted(set(filter(math.isfinite, cuts)))):
+        return rows.withColumn(RANGE, F.lit(0))
+    highest = F.lit(math.inf)
+    placed = rows.withColumn("_place", F.nanvl(F.coalesce(value.cast("double"), highest), highest))
+    ranges = Bucketizer(splits=[-math.inf, *starts, math.inf], inputCol="_place", outputCol=RANGE)
+    return ranges.transform(placed).select(*rows.columns, F.col(RANGE).cast("int"))
+
+
 def total_before(
     value: Column | str, keys: Sequence[Column | str], order: Sequence[Column | str]
 ) -> Column:

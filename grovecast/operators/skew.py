@@ -60,7 +60,8 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
 
     Every other key holds under ``1 / SALTED_KEYS`` of the rows and is joined without a salt.
     """
-    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    types = dict(rows.dtypes)
+    key_hash = F.xxhash64(*[F.col(key).cast(types[key]) for key in keys])
     hot = (
         rows.groupBy(key_hash.alias("_hash"))
         .agg(F.ceil(F.count("*") / JOIN_ROWS_PER_TASK).alias("_n_salts"))

@@ -35,10 +35,16 @@ def fold_of(key: str, seed: int = DEFAULT_SEED, n_folds: int = N_FOLDS) -> Colum
     return _draw(key, "fold", seed, n_folds)
 
 
-def with_role_and_fold(rows: DataFrame, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def with_role_and_fold(
+    rows: DataFrame,
+    key: str,
+    seed: int = DEFAULT_SEED,
+    share: float = HOLDOUT_SHARE,
+    n_folds: int = N_FOLDS,
+) -> DataFrame:
     """Add ``role``, and a ``fold`` that is null for the holdout."""
-    fold = F.when(~in_holdout(key, seed), fold_of(key, seed))
-    return rows.withColumns({"role": role_of(key, seed), "fold": fold})
+    fold = F.when(~in_holdout(key, seed, share), fold_of(key, seed, n_folds))
+    return rows.withColumns({"role": role_of(key, seed, share), "fold": fold})
 
 
 def by_role(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,22 +1,28 @@
 """Forests, their encoding, tuning and selection, on made-up rows with a planted signal."""
 
 from dataclasses import replace
+from pathlib import Path
 from random import Random
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import functions as F
 
 from grovecast.models import encoder, selection, tuning, validation
-from grovecast.models.design import WEIGHT, Design
-from grovecast.models.forest import Forest, ForestSettings, TrainingSet, fit_forest
-from grovecast.models.nested import nested_scores
+from grovecast.models.design import Design
+from grovecast.models.forecast import tune_and_score
+from grovecast.models.forest import Forest, ForestSettings, TrainingSet, fit_forest, forest_learner
+from grovecast.models.intervals import conformal_margin
+from grovecast.models.stages import model_pipeline
 from grovecast.operators.splitting import fold_of, role_of
 from grovecast.sources.tables import small_table
-from grovecast.storage import materialize
-from tests.support import assert_same_rows
+from grovecast.storage import materialize, shared_root
+from tests.support import plan_of
 
 COLUMNS = "id int, size int, noise int, kind string, amount int, is_large int"
 REGRESSION = Design(("size", "noise", "kind"), "amount")
@@ -44,14 +50,14 @@ def _scores(forest: Forest, rows) -> dict:
     return dict(forest.predict(rows).select("id", forest.design.score).collect())
 
 
-def test_encoder_lays_inputs_end_to_end_and_counts_weights(spark):
-    columns = f"kind string, flag boolean, series array<double>, same string, {WEIGHT} int"
-    fitted_on = [(kind, True, [0.0, 0.0], "x", n) for kind, n in [("c", 1), ("b", 2), ("a", 1)]]
+def test_encoder_lays_inputs_end_to_end(spark):
+    columns = "kind string, flag boolean, series array<double>, same string"
+    fitted_on = [(kind, True, [0.0, 0.0], "x") for kind in "cbba"]
     table = small_table(spark, fitted_on, columns)
-    fitted = encoder.Encoder.fit(table, table.columns[:-1])
+    fitted = encoder.Encoder.fit(table, table.columns)
     assert fitted.widths == {"kind": 2, "flag": 1, "series": 2, "same": 0}
 
-    new = small_table(spark, [(kind, kind == "a", [7.0, 8.0], "y", 1) for kind in "bacz"], columns)
+    new = small_table(spark, [(kind, kind == "a", [7.0, 8.0], "y") for kind in "bacz"], columns)
     assert [row[0] for row in fitted.encode(new).select(vector_to_array("features")).collect()] == [
         [1, 0, 0, 7, 8],
         [0, 1, 1, 7, 8],
@@ -60,10 +66,17 @@ def test_encoder_lays_inputs_end_to_end_and_counts_weights(spark):
     ]
 
 
-def test_encoder_refuses_a_vocabulary_too_wide_for_one_hot(rows, monkeypatch):
-    monkeypatch.setattr(encoder, "MAX_CATEGORY_VALUES", 2)
+def test_a_vocabulary_over_the_limit_is_refused(rows):
     with pytest.raises(ValueError, match="too many for one-hot"):
-        encoder.Encoder.fit(rows, ["kind"])
+        fit_forest(rows, replace(REGRESSION, max_categories=2), SMALL)
+
+
+def test_unseen_categories_can_be_refused(rows):
+    known = rows.where("kind != 'c'")
+    forest = fit_forest(known, replace(REGRESSION, refuse_unseen=True), SMALL)
+    assert len(_scores(forest, known)) == known.count()
+    with pytest.raises(Exception, match="Unseen kind: c"):
+        _scores(forest, rows)
 
 
 def test_encoder_refuses_an_array_of_another_length(spark):
@@ -83,13 +96,12 @@ def test_forest_learns_the_signal(forest, rows):
 
 def test_prediction_is_the_mean_over_all_trees(forest, rows):
     vector = forest.encoder.encode(rows.where("id = 5")).first().features
-    trees = [tree for grove in forest.groves for tree in grove.trees]
     votes = [
         tree.predictProbability(vector)[1] if forest.design.classify else tree.predict(vector)
-        for tree in trees
+        for tree in forest.model.trees
     ]
-    assert len(forest.groves) > 1
     assert _scores(forest, rows)[5] == pytest.approx(np.mean(votes))
+    assert forest.model.getPredictionCol() == "prediction"
 
 
 def test_only_missing_inputs_give_null(spark, forest):
@@ -129,91 +141,93 @@ def test_training_rows_without_variety(rows, design, condition, score):
     assert set(_scores(fit_forest(rows.where(condition), design, SMALL), rows).values()) == {score}
 
 
-def test_collapsing_keeps_the_weight_of_repeated_rows(spark):
-    made = [(n, n, 10) for n in range(40)] * 9 + [(n, n, 0) for n in range(20, 60)]
-    table = small_table(spark, made, "id int, size int, amount int")
-    design = Design(("size",), "amount")
-    assert design.collapse(table).count() == 80
-    stumps = fit_forest(table, design, ForestSettings(num_trees=20, max_depth=0, max_bins=2))
-    assert _scores(stumps, table)[0] == pytest.approx(9, abs=0.3)
-
-
-def test_summarized_examples_give_the_same_tree_as_the_rows(rows):
-    fitted = encoder.Encoder.fit(rows, REGRESSION.inputs)
-
-    def predictions(examples) -> list:
-        learner = DecisionTreeRegressor(labelCol="amount", weightCol=WEIGHT, maxDepth=3)
-        tree = learner.fit(fitted.encode(examples))
-        return tree.transform(fitted.encode(rows)).select("id", "prediction").collect()
-
-    summary = REGRESSION.summarize(rows)
-    assert summary.count() == 8 * 3 * 3
-    assert_same_rows(predictions(summary), predictions(rows.withColumn(WEIGHT, F.lit(1))))
-
-
-def test_no_tree_misses_a_combination_that_many_rows_share(rows):
-    cells = rows.withColumns({"size": F.col("id") % 12, "amount": F.col("id") % 2 * 100})
-    forest = fit_forest(cells, REGRESSION.using(["size"]), ForestSettings(9, 20, 32))
-    assert forest.design.metric(forest.predict(cells)) == 0
-
-
-def test_least_leaf_share_bounds_the_size_of_a_tree(rows):
-    forest = fit_forest(rows, REGRESSION, ForestSettings(1, 30, 8, min_leaf_share=0.2))
-    assert 1 < forest.groves[0].totalNumNodes < 2 * 7
-
+@pytest.mark.parametrize("design", [REGRESSION, CLASSIFICATION])
+def test_a_single_training_row(rows, design):
+    only = rows.where("id = 0")
+    scores = _scores(fit_forest(only, design, SMALL), rows)
+    assert set(scores.values()) == {only.first()[design.label]}
 
-def test_uncut_nested_forest_is_the_forest_itself(forest, rows):
-    design = forest.design
-    nested = nested_scores(forest, rows, [SMALL]).select(design.label, design.score)
-    assert_same_rows(nested.collect(), forest.predict(rows).select(*nested.columns).collect())
 
+def test_a_rare_group_among_many_rows_keeps_its_own_prediction(spark):
+    many = spark.range(600_000).selectExpr(
+        "id", "if(id < 50, 'rare', 'usual') AS kind", "if(id < 50, 100, 0) AS amount"
+    )
+    forest = fit_forest(many, Design(("kind",), "amount"), ForestSettings(30, 30, 32))
+    assert _scores(forest, many.where("id IN (0, 50)")) == {0: 100, 50: 0}
 
-def test_cut_trees_equal_trees_grown_to_that_depth(rows):
-    training = TrainingSet.prepare(rows, REGRESSION)
 
-    def grown(depth: int) -> Forest:
-        # With every feature open to every split, a seed fixes the trees at any depth.
-        learner = RandomForestRegressor(
-            numTrees=4, maxDepth=depth, featureSubsetStrategy="all", weightCol=WEIGHT, seed=1
-        )
-        return Forest(REGRESSION, training.encoder, (0, 200), (learner.fit(training.examples),))
+def test_pipeline_runs_in_a_stock_cross_validator_and_loads_again(rows, tmp_path):
+    learner = forest_learner(REGRESSION, SMALL)
+    tuned = CrossValidator(
+        estimator=model_pipeline(REGRESSION, learner),
+        estimatorParamMaps=ParamGridBuilder().addGrid(learner.maxDepth, [0, 4]).build(),
+        evaluator=RegressionEvaluator(labelCol="amount"),
+        numFolds=2,
+    ).fit(rows)
+    assert tuned.avgMetrics[1] < 15 < tuned.avgMetrics[0]
+    tuned.bestModel.save(f"{tmp_path}/model")
+    loaded = PipelineModel.load(f"{tmp_path}/model")
+    assert loaded.transform(rows).collect() == tuned.transform(rows).collect()
 
-    candidates = [ForestSettings(4, 2, 32), ForestSettings(1, 2, 32)]
-    nested, shallow = nested_scores(grown(7), rows, candidates), grown(2)
-    first_tree = shallow.groves[0].trees[0].transform(training.encoder.encode(rows))
-    for number, expected in enumerate([shallow.predict(rows), first_tree]):
-        assert_same_rows(
-            nested.where(F.col("candidate") == number).select("amount", "prediction").collect(),
-            expected.select("amount", "prediction").collect(),
-        )
 
-
-def test_grid_search_resumes_and_never_reuses_results_of_other_data(rows, tmp_path, monkeypatch):
-    grid = tuning.settings_grid(max_bins=(4, 8), max_depth=(1, 5), num_trees=(2, 5))
-    fitted, stop_at, fit = [], {8}, TrainingSet.fit
+def test_every_candidate_is_fitted_once_across_a_stop(rows, tmp_path, monkeypatch):
+    grid = tuning.settings_grid(max_bins=(4, 8), max_depth=(0, 1, 3), num_trees=(2, 5))
+    fitted, stop_at, fit = [], {grid[5]}, TrainingSet.fit
 
     def watched_fit(training, settings, *args):
-        if settings.max_bins in stop_at:
+        if stop_at and len(fitted) == 15:
             raise InterruptedError
         fitted.append(settings)
         return fit(training, settings, *args)
 
-    def search(examples, candidates=grid):
+    def search(examples, candidates=grid, **options):
         fitted.clear()
-        return tuning.search_grid(examples, REGRESSION, candidates, journal_path=str(tmp_path))
+        options = {"journal_path": str(tmp_path), **options}
+        return tune_and_score(examples, rows, "id", REGRESSION, candidates, **options).trials
 
     monkeypatch.setattr(TrainingSet, "fit", watched_fit)
     with pytest.raises(InterruptedError):
-        search(rows)
+        search(rows, parallelism=1)
+    assert fitted == [settings for settings in grid[:5] for _ in range(3)]
     stop_at.clear()
 
     trials = search(rows)
-    assert fitted == [ForestSettings(num_trees=5, max_depth=5, max_bins=8)] * 3
+    assert sorted(fitted[:-1], key=grid.index) == [each for each in grid[5:] for _ in range(3)]
     assert [trial.settings for trial in trials] == list(grid)
-    assert tuning.best_trial(trials, REGRESSION).settings.max_depth == 5
-    assert search(rows) == trials and not fitted
-    assert tuning.search_grid(rows, REGRESSION, grid) == trials
-    assert search(rows.where("id > 100"), grid[:1]) != trials[:1] and fitted
+    assert fitted[-1] == tuning.best_trial(trials, REGRESSION).settings
+    assert fitted[-1].max_depth == 3
+    assert search(rows, grid[4:6], journal_path=None, parallelism=8) == trials[4:6]
+    assert search(rows.where("id > 100"), grid[:1]) != trials[:1] and len(fitted) == 4
+
+
+def test_holdout_share_and_folds_are_arguments(rows):
+    result = tune_and_score(rows, rows, "id", REGRESSION, [SMALL], holdout_share=0.5, n_folds=2)
+    assert len(result.trials[0].fold_metrics) == 2 and 400 < result.holdout.count() < 500
+
+
+def test_neither_later_years_nor_parallelism_change_a_backtest(rows):
+    dated = rows.withColumn("year", F.col("id") % 4)
+    whole = validation.backtest_by_year(dated, REGRESSION, SMALL, parallelism=8).collect()
+    shorter = validation.backtest_by_year(dated.where("year < 3"), REGRESSION, SMALL, parallelism=1)
+    assert shorter.collect() == whole[:2]
+
+
+def test_input_trials_store_their_rows_once_and_read_only_what_they_use(spark, rows):
+    def n_stored() -> int:
+        return len(list(Path(shared_root(spark)).glob("grovecast/training-set-*")))
+
+    before = n_stored()
+    trials = validation.InputTrials.prepare(rows, REGRESSION, SMALL)
+    attempts = selection.select_forward(trials, max_inputs=2, metric_to_beat=None)
+    assert [attempt.name for attempt in attempts if attempt.chosen] == ["size", "kind"]
+    assert n_stored() == before + 1
+    assert "struct<size:int,amount:int>" in plan_of(trials.training.using(["size"]).examples)
+
+
+@pytest.mark.parametrize(("n_rows", "margin"), [(8, None), (9, 0.9), (19, 1.8)])
+def test_conformal_margin_is_an_exact_order_statistic(spark, n_rows, margin):
+    holdout = spark.range(1, n_rows + 1).selectExpr("10 + id AS amount", "10D AS prediction")
+    assert conformal_margin(holdout, "amount", 0.9) == margin
 
 
 def test_holdout_labels_never_affect_predictions(rows):
@@ -252,23 +266,22 @@ def test_contiguous_runs():
     assert runs(include_last=False) == ["a", "b", "ab"]
 
 
-def _with_fixed_metrics(monkeypatch, areas: dict[str, float | None]) -> Design:
-    def compare(examples, design, settings, variants):
+def _with_fixed_metrics(areas: dict[str, float | None]) -> SimpleNamespace:
+    def compare(variants):
         return [areas["".join(inputs)] for inputs in variants]
 
-    monkeypatch.setattr(selection, "compare_inputs", compare)
-    return CLASSIFICATION.using("abc")
+    return SimpleNamespace(design=CLASSIFICATION.using("abc"), compare=compare)
 
 
-def test_run_ranking_breaks_ties_by_length_then_position(monkeypatch):
+def test_run_ranking_breaks_ties_by_length_then_position():
     areas = {"a": None, "b": 0.8, "c": 0.8, "ab": 0.8, "bc": 0.9, "abc": 0.1}
-    ranked = selection.rank_runs(None, _with_fixed_metrics(monkeypatch, areas), SMALL)
+    ranked = selection.rank_runs(_with_fixed_metrics(areas))
     assert ["".join(run.inputs) for run in ranked] == ["bc", "b", "c", "ab", "abc", "a"]
 
 
-def test_forward_selection_stops_after_a_step_without_gain(monkeypatch):
-    design = _with_fixed_metrics(monkeypatch, {"a": 0.6, "b": 0.7, "c": 0.7, "ba": 0.7, "bc": None})
-    attempts = selection.select_forward(None, design, SMALL, max_inputs=3, metric_to_beat=0.5)
+def test_forward_selection_stops_after_a_step_without_gain():
+    trials = _with_fixed_metrics({"a": 0.6, "b": 0.7, "c": 0.7, "ba": 0.7, "bc": None})
+    attempts = selection.select_forward(trials, max_inputs=3, metric_to_beat=0.5)
     assert [(a.step, a.name, a.chosen) for a in attempts] == [
         (1, "a", False),
         (1, "b", True),
