@@ -2,37 +2,27 @@
 
 import time
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
-from grovecast.storage import total_bytes
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+# The status of a row that does not fit its layout, and the column that holds its text.
+MALFORMED, MALFORMED_LINE = "malformed", "malformed_line"
 
 # Quotes are doubled, backslashes are ordinary characters, and outer spaces are kept.
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
-WORTH_SPLITTING_BYTES = 128 * 2**20
-
-
-def _needs_whole_files(spark: SparkSession, path: str) -> bool:
-    """Decide whether each file must be parsed from its start, by one task.
-
-    Only quoted line breaks demand that, and they show as a line with an odd number of quotes.
-    Small files gain nothing from being split, so they are not searched, however many there are.
-    """
-    if total_bytes(spark, path) <= WORTH_SPLITTING_BYTES:
-        return True
-    files = spark.read.format("binaryFile").load(path)
-    if files.where(F.col("length") > WORTH_SPLITTING_BYTES).isEmpty():
-        return True
-    quotes = F.regexp_count("value", F.lit('"'))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_NUMBER_TYPES = (IntegerType(), LongType(), DoubleType())
 
 
 def read_csv(
@@ -40,26 +30,86 @@ def read_csv(
     path: str,
     schema: StructType | None = None,
     *,
-    quoted_line_breaks: bool | None = None,
+    quoted_line_breaks: bool = True,
+    crlf: bool = True,
+    with_malformed: bool = False,
 ) -> DataFrame:
-    """Read CSV files that share one header.
+    """Read CSV files that share one header, skipping blank lines and repeats of the header.
 
-    With a ``schema``, its columns are found by name, other columns are ignored, and a value that
-    does not fit its type becomes null. Without one, types are inferred in an extra pass.
-    Passing ``quoted_line_breaks`` saves the pass that otherwise looks for them in large inputs.
-    """
-    if quoted_line_breaks is None:
-        quoted_line_breaks = _needs_whole_files(spark, path)
-    reader = spark.read.options(**_DIALECT, multiLine=quoted_line_breaks)
-    if schema is None:
-        return reader.csv(path, inferSchema=True)
+    Without ``quoted_line_breaks`` every line is a row, which lets many tasks share one large file.
+    Nothing depends on the size of a file. Rows may end in LF or CRLF, in any mix; without ``crlf``
+    only in LF, so that a quoted last field can itself end in a carriage return.
 
-    header = reader.csv(path).columns
+    With a ``schema``, its columns are found by name, others are ignored, and a value that does not
+    fit its type becomes null. Without one, an extra pass gives each column the narrowest type of
+    int, bigint, double and string. ``with_malformed`` adds ``MALFORMED_LINE``: the text of each row
+    that has an unfit value or the wrong number of fields, and otherwise null.
+    """
+    texts = _read_texts(spark, path, quoted_line_breaks, crlf)
+    header = texts.columns[:-1]
+    schema = schema or _infer_schema(texts, header)
     if missing := [name for name in schema.names if name not in header]:
         raise ValueError(f"The header of {path} lacks the columns {missing}")
-    types = dict.fromkeys(header, StringType()) | {field.name: field.dataType for field in schema}
-    in_file_order = StructType([StructField(name, types[name]) for name in header])
-    return reader.csv(path, schema=in_file_order, enforceSchema=False).select(*schema.names)
+
+    columns = [_named(field.name).try_cast(field.dataType).alias(field.name) for field in schema]
+    if with_malformed:
+        columns.append(_malformed_line(header, schema).alias(MALFORMED_LINE))
+    return texts.select(*columns)
+
+
+def _named(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def _fits(name: str, data_type: DataType) -> Column:
+    return _named(name).isNull() | _named(name).try_cast(data_type).isNotNull()
+
+
+def _read_texts(spark: SparkSession, path: str, quoted_line_breaks: bool, crlf: bool) -> DataFrame:
+    """Read the fields of all rows as text, and last the raw line of any row that miscounts them."""
+    # Left to itself, the parser would guess one line end for each whole file.
+    mode = {"multiLine": True, "lineSep": "\n"} if quoted_line_breaks else {}
+    reader = spark.read.options(columnPruning=False, **_DIALECT, **mode)
+    header = [name.removesuffix("\r") for name in reader.csv(path, header=True).columns]
+    as_texts = StructType([StructField(name, StringType()) for name in [*header, MALFORMED_LINE]])
+    texts = reader.csv(path, as_texts, header=False, columnNameOfCorruptRecord=MALFORMED_LINE)
+    if not header:
+        return texts
+    if quoted_line_breaks and crlf:
+        last = F.nullif(F.regexp_replace(_named(header[-1]), r"\r\z", ""), F.lit(""))
+        texts = texts.withColumn(header[-1], last)
+
+    fields, names = F.array(*map(_named, header)), F.lit(header)
+    has_most_names = 2 * F.size(F.array_intersect(fields, names)) > len(header)
+    other = F.concat(F.lit("A header does not conform to the first: "), F.array_join(fields, ","))
+    is_row = (
+        F.when(~(F.array_contains(fields, header[0]) & has_most_names).eqNullSafe(True), True)
+        .when(fields == names, False)
+        .otherwise(F.raise_error(other))
+    )
+    return texts.where(is_row & ~F.col(MALFORMED_LINE).rlike(r"\A\s*\z").eqNullSafe(True))
+
+
+def _infer_schema(texts: DataFrame, header: Sequence[str]) -> StructType:
+    def narrowest(name: str) -> Column:
+        fitting = [F.when(_fits(name, kind), rank) for rank, kind in enumerate(_NUMBER_TYPES)]
+        return F.when(_named(name).isNotNull(), F.coalesce(*fitting, F.lit(len(_NUMBER_TYPES))))
+
+    ranks = texts.agg(F.array(*[F.max(narrowest(name)) for name in header])).first()[0]
+    types = [dict(enumerate(_NUMBER_TYPES)).get(rank, StringType()) for rank in ranks]
+    return StructType(list(map(StructField, header, types)))
+
+
+def _malformed_line(header: Sequence[str], schema: StructType) -> Column:
+    all_fit = reduce(and_, [_fits(field.name, field.dataType) for field in schema])
+    written_again = F.to_csv(F.struct(*map(_named, header)), _DIALECT)
+    return F.coalesce(F.btrim(MALFORMED_LINE, F.lit("\r\n")), F.when(~all_fit, written_again))
+
+
+def flag_malformed(rows: DataFrame) -> DataFrame:
+    """Make ``malformed`` the ``status`` of rows that have a ``MALFORMED_LINE``."""
+    status = F.when(F.col(MALFORMED_LINE).isNotNull(), MALFORMED).otherwise(F.col("status"))
+    return rows.withColumn("status", status)
 
 
 def write_csv(
@@ -75,7 +125,7 @@ def write_csv(
         rows = rows.sortWithinPartitions(*order_by) if order_by else rows
     elif order_by:
         rows = rows.orderBy(*order_by)
-    rows.write.options(**_DIALECT).csv(path, mode="errorifexists")
+    rows.write.options(header=True, **_DIALECT).csv(path, mode="errorifexists")
 
 
 def export_predictions(
