@@ -7,7 +7,7 @@ reach. Nothing is ever overwritten or removed.
 import json
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,6 +80,14 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """List the names in a folder in order; none if it does not exist."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
 def write_json(spark: SparkSession, path: str, document: dict) -> None:
     """Write a small JSON document to a new file."""
     file_system, location = _locate(spark, path)
@@ -98,25 +106,30 @@ class Journal:
     """Named results that each appear whole or not at all, so that a stopped job can resume.
 
     Every attempt writes to a folder of its own and then leaves an empty marker file. Readers follow
-    the markers, so they never see what an interrupted attempt left behind. One writer at a time.
+    the markers, so they never see what an interrupted attempt left behind. There is one writer at
+    a time, which therefore lists the markers only once.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path.rstrip("/")
+        self.refresh()
+
+    def refresh(self) -> None:
+        """List the markers, to see what another writer has finished."""
+        attempts = list_names(self._spark, f"{self._path}/finished")
+        self._entries = {name.rpartition("-")[0]: f"{self._path}/data/{name}" for name in attempts}
 
-    def entries(self) -> dict[str, str]:
-        """Map the name of every finished entry to its folder, in order of name."""
-        file_system, markers = _locate(self._spark, f"{self._path}/finished")
-        if not file_system.exists(markers):
-            return {}
-        attempts = sorted(status.getPath().getName() for status in file_system.listStatus(markers))
-        return {attempt.rpartition("-")[0]: f"{self._path}/data/{attempt}" for attempt in attempts}
+    def entries(self) -> Mapping[str, str]:
+        """Map the name of every finished entry to its folder."""
+        return self._entries
 
     @contextmanager
     def writing(self, name: str) -> Iterator[str]:
         """Yield a fresh folder, which becomes entry ``name`` if the block ends without error."""
         attempt = f"{name}-{uuid.uuid4().hex}"
-        yield f"{self._path}/data/{attempt}"
+        folder = f"{self._path}/data/{attempt}"
+        yield folder
         file_system, marker = _locate(self._spark, f"{self._path}/finished/{attempt}")
         file_system.create(marker, False).close()
+        self._entries[name] = folder

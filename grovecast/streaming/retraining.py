@@ -3,19 +3,18 @@
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from grovecast.models.design import WEIGHT, count_rows
 from grovecast.models.forest import Forest, ForestSettings, fit_forest
-from grovecast.models.parallel import in_parallel
 from grovecast.operators.splitting import by_role, role_of
 from grovecast.plans.traffic import data
 from grovecast.sources.tables import small_table, stream_table
 from grovecast.storage import new_path, scratch_path
 from grovecast.streaming.runner import run
 from grovecast.streaming.store import StoredTable
+from grovecast.streaming.traffic import REPORTS_PER_RANGE
 
 _EXAMPLES = (
-    "role string, x int, y int, half_hour double, direction string, week_day string, "
-    f"congestion int, {WEIGHT} bigint"
+    "row_id bigint, role string, x int, y int, half_hour double, direction string, "
+    "week_day string, congestion int"
 )
 _DECISIONS = (
     "batch_id bigint, n_train bigint, n_recent bigint, champion_rmse double, "
@@ -27,13 +26,13 @@ def _decisions(spark: SparkSession, job_dir: str) -> StoredTable:
     return StoredTable(spark, f"{job_dir}/decisions", _DECISIONS)
 
 
-def _latest_promotion(spark: SparkSession, job_dir: str) -> Row | None:
-    return _decisions(spark, job_dir).read().where("promoted").orderBy(F.desc("batch_id")).first()
+def _latest_promotion(decisions: DataFrame) -> Row | None:
+    return decisions.where("promoted").orderBy(F.desc("batch_id")).first()
 
 
 def model_in_use(spark: SparkSession, job_dir: str) -> Forest | None:
     """Load the forest that was promoted last, or return None if there is none yet."""
-    promotion = _latest_promotion(spark, job_dir)
+    promotion = _latest_promotion(_decisions(spark, job_dir).read())
     return Forest.load(spark, f"{job_dir}/{promotion.model_folder}") if promotion else None
 
 
@@ -46,38 +45,37 @@ def retrain(
     """Refit on every micro-batch of labelled reports, and return one decision per batch.
 
     A fixed tenth of all reports is never trained on. The challenger is fitted on all other reports
-    so far, which are kept as weighted examples. It and the champion are measured on the tenth that
+    so far, each once however often it was sent. It and the champion are measured on the tenth that
     came with the newest batch, which neither has seen. ``model_in_use`` is the batch whose forest
     serves afterwards. Storing the decision is what switches models, so a crash cannot half do it.
     """
     spark, design = reports.sparkSession, data.DESIGN
-    examples = StoredTable(spark, f"{job_dir}/examples", _EXAMPLES)
+    examples = StoredTable(spark, f"{job_dir}/examples", _EXAMPLES, range_width=REPORTS_PER_RANGE)
     decisions = _decisions(spark, job_dir)
 
     def decide(batch: DataFrame, batch_id: int) -> None:
         if decisions.has(batch_id):
             return
-        arrived = data.usable(batch).withColumn("role", role_of("row_id"))
-        examples.write(design.collapse(arrived, "role"), batch_id)
-        training, recent = by_role(examples.read())[0], by_role(examples.batch(batch_id))[1]
-        promotion = _latest_promotion(spark, job_dir)
-        in_use = (promotion.batch_id, promotion.model_folder) if promotion else (None, None)
+        known = examples.read_around(batch, before=batch_id).select("row_id")
+        arrived = data.usable(batch.distinct().join(known, "row_id", "left_anti"))
+        examples.write(arrived.withColumn("role", role_of("row_id")), batch_id)
+        training, _ = by_role(examples.read(before=batch_id + 1))
+        _, recent = by_role(examples.batch(batch_id))
+
+        in_use, error_to_beat = (None, None), None
+        if promotion := _latest_promotion(decisions.read(before=batch_id)):
+            in_use = (promotion.batch_id, promotion.model_folder)
+            champion = Forest.load(spark, f"{job_dir}/{promotion.model_folder}")
+            error_to_beat = design.metric(champion.predict(recent))
+        challenger = fit_forest(training, design, settings)
+        error = design.metric(challenger.predict(recent))
 
-        def challenge() -> tuple[Forest, float | None]:
-            forest = fit_forest(training, design, settings)
-            return forest, design.metric(forest.predict(recent))
-
-        def defend() -> float | None:
-            champion = model_in_use(spark, job_dir)
-            return design.metric(champion.predict(recent)) if champion else None
-
-        (challenger, error), error_to_beat = in_parallel(spark, lambda f: f(), [challenge, defend])
         wins = design.loss(error) < design.loss(error_to_beat)
         promoted = wins if promotion else challenger.num_trees > 0
         if promoted:
             in_use = (batch_id, new_path("models", f"batch-{batch_id}"))
             challenger.save(spark, f"{job_dir}/{in_use[1]}")
-        sizes = count_rows(training), count_rows(recent)
+        sizes = training.count(), recent.count()
         decision = (batch_id, *sizes, error_to_beat, error, promoted, *in_use)
         decisions.write(small_table(spark, [decision], _DECISIONS), batch_id)
 

@@ -23,6 +23,8 @@ from grovecast.storage import materialize, scratch_path
 from grovecast.streaming.runner import run
 from grovecast.streaming.store import StoredTable, fit_once, within_span
 
+SEQUENCES_PER_RANGE = 2**16
+
 
 def packed_table(spark: SparkSession, job_dir: str) -> StoredTable:
     """Open the table that ``maintain_packed`` keeps."""
@@ -30,13 +32,13 @@ def packed_table(spark: SparkSession, job_dir: str) -> StoredTable:
         "sequence bigint, subject bigint, n_readings bigint, is_complete boolean, steps array<int>"
         + "".join(f", {name} array<double>" for name in CHANNELS)
     )
-    return StoredTable(spark, f"{job_dir}/packed", columns, key=[SEQUENCE])
+    return StoredTable(spark, f"{job_dir}/packed", columns, [SEQUENCE], SEQUENCES_PER_RANGE)
 
 
 def states_table(spark: SparkSession, job_dir: str) -> StoredTable:
     """Open the table that ``maintain_states`` keeps."""
     columns = "sequence bigint, n_readings bigint, state double"
-    return StoredTable(spark, f"{job_dir}/states", columns, key=[SEQUENCE])
+    return StoredTable(spark, f"{job_dir}/states", columns, [SEQUENCE], SEQUENCES_PER_RANGE)
 
 
 def correlations_table(spark: SparkSession, job_dir: str) -> StoredTable:
@@ -46,7 +48,7 @@ def correlations_table(spark: SparkSession, job_dir: str) -> StoredTable:
 
 
 def _readings_table(spark: SparkSession, job_dir: str) -> StoredTable:
-    return StoredTable(spark, f"{job_dir}/readings", SENSOR_READINGS)
+    return StoredTable(spark, f"{job_dir}/readings", SENSOR_READINGS, (), SEQUENCES_PER_RANGE)
 
 
 def _readings_of(rows: DataFrame, readings: StoredTable) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Sequence
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,10 +10,13 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from grovecast.models.forest import Forest
 from grovecast.sources.tables import small_table
-from grovecast.storage import Journal
+from grovecast.storage import Journal, list_names
 
 FOLDERS_PER_MERGE = 64
-_BATCH = "_batch"
+# Range numbers wrap around here, which bounds the subfolders of a batch whatever its keys.
+N_RANGES = 4096
+
+_BATCH, _RANGE = "_batch", "key_range"
 
 
 def within_span(rows: DataFrame, key: str) -> Column:
@@ -26,17 +30,27 @@ class StoredTable:
 
     Without a ``key`` the rows are appended. With one they are upserts: ``read`` returns each key's
     row from the latest batch, so a batch writes only what it changed. Every ``FOLDERS_PER_MERGE``
-    folders are merged into one, and those in turn, which keeps the folders to be read few.
+    folders are merged into one, and those in turn, which keeps the folders to be read few. With a
+    ``range_width``, each folder is divided into ranges of so many values of the first column.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        key: Sequence[str] = (),
+        range_width: int | None = None,
     ):
         self._spark = spark
         self._journal = Journal(spark, path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._sort_column = self._schema.names[0]
         self._key = key
+        number = f"`{self._sort_column}` div {range_width}" if range_width else "0"
+        self._range = F.expr(f"pmod({number}, {N_RANGES})").alias(_RANGE)
+        # A finished folder never changes, so it is listed only once.
+        self._names_in = cache(partial(list_names, spark))
 
     def has(self, batch_id: int) -> bool:
         """Tell whether the batch has been written."""
@@ -49,52 +63,62 @@ class StoredTable:
         self._store(rows, batch_id, batch_id)
         n_batches, span = batch_id + 1, FOLDERS_PER_MERGE
         while n_batches % span == 0:
-            merged = self._load(self._folders(n_batches - span, n_batches))
+            merged = self._load(self._parts(n_batches - span, n_batches))
             self._store(merged.repartitionByRange(self._sort_column), n_batches - span, batch_id)
             span *= FOLDERS_PER_MERGE
 
     def batch(self, batch_id: int) -> DataFrame:
         """Return the rows that one batch wrote."""
-        return self._load(self._folders(batch_id, batch_id + 1))
+        return self._load(self._parts(batch_id, batch_id + 1))
 
     def read(self, before: float = math.inf) -> DataFrame:
-        """Return the table as it is now, or as it was before a batch."""
-        return self._load(self._folders(0, before))
+        """Return the table as it was before a batch, or as it is now, whoever has written it."""
+        if before == math.inf:
+            self._journal.refresh()
+        return self._load(self._parts(0, before))
 
     def read_around(self, rows: DataFrame, before: float = math.inf) -> DataFrame:
-        """Like ``read``, but only where the first column lies within its range in ``rows``.
+        """Return at least the stored rows whose first column has a value that is in ``rows``.
 
-        Files are sorted by that column and ids rise over time, so most of the table is skipped.
+        Only the ranges that ``rows`` touch are opened, so a late row costs one range more and not
+        the history since.
         """
-        folders = self._folders(0, before)
-        return self._load(folders, within_span(rows, self._sort_column) if folders else None)
+        if not (parts := self._parts(0, before)):
+            return self._load(parts)
+        key = F.col(self._sort_column)
+        low, high, numbers = rows.agg(F.min(key), F.max(key), F.collect_set(self._range)).first()
+        touched = {f"{_RANGE}={number}" for number in numbers}
+        parts = [part for part in parts if part.rpartition("/")[2] in touched]
+        return self._load(parts, key.between(F.lit(low), F.lit(high)))
 
     def _store(self, rows: DataFrame, first: int, last: int) -> None:
-        stamped = rows.select(*self._schema.names, F.lit(last).cast("bigint").alias(_BATCH))
+        batch = F.lit(last).cast("bigint").alias(_BATCH)
+        stamped = rows.select(*self._schema.names, batch, self._range)
         with self._journal.writing(f"batches-{first}-{last}") as folder:
-            stamped.sortWithinPartitions(self._sort_column).write.parquet(folder)
+            in_order = stamped.sortWithinPartitions(_RANGE, self._sort_column)
+            in_order.write.partitionBy(_RANGE).parquet(folder)
 
-    def _folders(self, start: int, stop: float) -> list[str]:
-        """List the fewest folders that hold each batch from ``start`` to before ``stop``."""
+    def _parts(self, start: int, stop: float) -> list[str]:
+        """List the ranges of the fewest folders that hold the batches from start to before stop."""
         spans = [
             (*map(int, name.split("-")[1:]), folder)
             for name, folder in self._journal.entries().items()
         ]
-        folders = []
+        parts = []
         for first, last, folder in sorted(spans, key=lambda span: (span[0], -span[1])):
             if start <= first and last < stop:
-                folders.append(folder)
+                parts += [f"{folder}/{n}" for n in self._names_in(folder) if n.startswith(_RANGE)]
                 start = last + 1
-        return folders
+        return parts
 
-    def _load(self, folders: Sequence[str], condition: Column | None = None) -> DataFrame:
-        if not folders:
+    def _load(self, parts: Sequence[str], condition: Column | None = None) -> DataFrame:
+        if not parts:
             return small_table(self._spark, [], self._schema)
         stored = StructType([*self._schema, StructField(_BATCH, LongType())])
-        rows = self._spark.read.schema(stored).parquet(*folders)
+        rows = self._spark.read.schema(stored).parquet(*parts)
         if condition is not None:
             rows = rows.where(condition)
-        if self._key and len(folders) > 1:
+        if self._key and len({part.rpartition("/")[0] for part in parts}) > 1:
             age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc(_BATCH)))
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
         return rows.select(*self._schema.names)

@@ -14,6 +14,9 @@ from grovecast.storage import scratch_path
 from grovecast.streaming.runner import run
 from grovecast.streaming.store import StoredTable, fit_once
 
+# Ids rise with arrival, so a batch touches the newest ranges and one for each late report.
+REPORTS_PER_RANGE = 2**22
+
 _FEATURES = (
     "row_id bigint, observed_at timestamp_ntz, x int, y int, direction string, congestion int, "
     "week_day string, half_hour double"
@@ -22,7 +25,7 @@ _FEATURES = (
 
 def feature_table(spark: SparkSession, job_dir: str) -> StoredTable:
     """Open the table that ``maintain_features`` keeps."""
-    return StoredTable(spark, f"{job_dir}/features", _FEATURES)
+    return StoredTable(spark, f"{job_dir}/features", _FEATURES, range_width=REPORTS_PER_RANGE)
 
 
 def quarantine_table(spark: SparkSession, job_dir: str) -> StoredTable:

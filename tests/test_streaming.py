@@ -10,10 +10,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from grovecast import storage
 from grovecast.models.forest import ForestSettings, fit_forest
 from grovecast.plans.sensor import models as sensor_models
 from grovecast.plans.traffic import data as traffic_data
+from grovecast.plans.traffic import models as traffic_models
 from grovecast.plans.traffic import sql as traffic_sql
+from grovecast.sources.schemas import TRAFFIC_TRAIN
 from grovecast.sources.tables import small_table, stream_table
 from grovecast.storage import Journal
 from grovecast.streaming import retraining, sales, sensor, sql, store, traffic
@@ -100,6 +103,17 @@ def test_stored_table_upserts_and_reads_only_around_the_keys(spark, tmp_path):
     assert "GreaterThanOrEqual(id,2)" in plan_of(nearby)
 
 
+def test_a_late_row_opens_only_its_own_range_and_lists_nothing_again(spark, tmp_path, monkeypatch):
+    table = store.StoredTable(spark, str(tmp_path), "id bigint", range_width=10)
+    monkeypatch.delattr(storage, "list_names")
+    for batch_id in range(3):
+        table.write(spark.range(30 * batch_id, 30 * batch_id + 30, numPartitions=1), batch_id)
+    nearby = table.read_around(small_table(spark, [(13,), (88,), (95,)], "id bigint"))
+    opened = {Path(file).parent.name for file in nearby.inputFiles()}
+    assert opened == {"key_range=1", "key_range=8"}
+    assert {13, 88} <= {row.id for row in nearby.collect()}
+
+
 @pytest.mark.parametrize("key", [(), ("id",)])
 def test_merging_folders_changes_no_row(spark, tmp_path, monkeypatch, key):
     monkeypatch.setattr(store, "FOLDERS_PER_MERGE", 2)
@@ -157,6 +171,14 @@ def test_scoring_uses_one_model_across_restarts(spark, awkward_dir, tmp_path):
     assert sorted(scores.collect()) == sorted(in_batch.select("row_id", "prediction").collect())
 
 
+def test_streamed_predictions_equal_those_in_batch(spark, awkward_dir):
+    scores = traffic.streamed_scores(spark, awkward_dir).collect()
+    assert_same_rows(scores, traffic_models.scored_requests(spark, awkward_dir).collect())
+    states = sensor.streamed_states(spark, awkward_dir).select("sequence", "state").collect()
+    in_batch = sensor_models.classified_uploads(spark, awkward_dir).select("sequence", "prediction")
+    assert_same_rows(states, in_batch.collect())
+
+
 def test_late_lines_complete_and_spoil_sequences(spark, awkward_dir, tmp_path, monkeypatch):
     fit_only_once, line_ids = [sensor_models.fit_on_recordings(spark, awkward_dir)].pop, count()
 
@@ -181,9 +203,9 @@ def test_late_lines_complete_and_spoil_sequences(spark, awkward_dir, tmp_path, m
 
 
 def test_challenger_is_promoted_only_when_it_is_better(spark, small_dir, tmp_path, monkeypatch):
-    def job():
+    def job(settings=SMALL_FOREST):
         reports = stream_table(spark, str(tmp_path), "traffic_train")
-        decisions = retraining.retrain(reports, f"{tmp_path}/job", settings=SMALL_FOREST)
+        decisions = retraining.retrain(reports, f"{tmp_path}/job", settings=settings)
         return sorted(decisions.collect())
 
     reports = [row for row in table_rows(small_dir, "traffic_train") if row[-1] is not None]
@@ -191,16 +213,26 @@ def test_challenger_is_promoted_only_when_it_is_better(spark, small_dir, tmp_pat
     deliver(tmp_path, "traffic_train", reports[:300])
     job()
     # Traffic rises for good, which only a refitted forest can know.
-    deliver(tmp_path, "traffic_train", [(*row[:-1], row[-1] + 100) for row in reports[300:]])
+    risen = [(*row[:-1], row[-1] + 100) for row in reports[300:]]
+    deliver(tmp_path, "traffic_train", risen[:300])
     _crash_once(job, monkeypatch, after_commit=True)
     job()
-    deliver(tmp_path, "traffic_train", [])
-    first, shifted, idle = job()
+    deliver(tmp_path, "traffic_train", risen[:300])
+    job()
+    # Predicting the mean of everything, a forest without any split is a worse challenger.
+    champion = retraining.model_in_use(spark, f"{tmp_path}/job")
+    latest = traffic_data.usable(small_table(spark, risen[300:], TRAFFIC_TRAIN))
+    as_foreseen = champion.predict(latest).selectExpr(*TRAFFIC_TRAIN.names[:-1], "int(prediction)")
+    deliver(tmp_path, "traffic_train", as_foreseen.collect())
+    first, shifted, idle, worse = job(ForestSettings(num_trees=1, max_depth=0, max_bins=2))
 
     assert (first.champion_rmse, first.promoted, first.model_in_use) == (None, True, 0)
     assert shifted.challenger_rmse < shifted.champion_rmse
     assert (shifted.promoted, shifted.model_in_use) == (True, 1)
     assert (idle.n_train, idle.promoted, idle.model_in_use) == (shifted.n_train, False, 1)
-    usable = run_sql(small_dir, f"WITH {traffic_sql.PREPARED} SELECT count(*) FROM usable")
-    assert [(shifted.n_train + shifted.n_recent + first.n_recent,)] == usable
+    assert worse.challenger_rmse > worse.champion_rmse
+    assert (worse.promoted, worse.model_in_use) == (False, 1)
+    usable = f"WITH {traffic_sql.PREPARED} SELECT count(DISTINCT row_id) FROM usable"
+    n_held_out = sum(decision.n_recent for decision in (first, shifted, idle, worse))
+    assert [(worse.n_train + n_held_out,)] == run_sql(small_dir, usable)
     assert retraining.model_in_use(spark, f"{tmp_path}/job").label_range[1] > 100
