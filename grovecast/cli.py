@@ -6,7 +6,7 @@ Every job and report is a command. Its arguments, options and help come from its
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +44,7 @@ SUBJECTS = {
     "sensor": (sensor_jobs, uploads, recordings, channels, sensor_models, sensor_streams),
 }
 
-_OPTION_TYPES = {int: int, str: str, str | None: str}
+_OPTION_TYPES = {int: int, float: float, str: str, str | None: str}
 _SHOWN_ROWS = 100
 
 
@@ -73,17 +73,19 @@ def _add_command(commands, function: Callable) -> None:
             parser.add_argument(name)
         elif parameter.annotation is bool:
             parser.add_argument(option, default=default, action=argparse.BooleanOptionalAction)
+        elif parameter.annotation == Sequence[str]:
+            parser.add_argument(option, default=default, nargs="+")
         elif parameter.annotation in _OPTION_TYPES:
             parser.add_argument(option, default=default, type=_OPTION_TYPES[parameter.annotation])
     if signature.return_annotation is DataFrame:
         parser.add_argument("--save-to", help="write the whole result as Parquet into a new folder")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules_of: Mapping[str, Sequence[ModuleType]]) -> argparse.ArgumentParser:
     """Build the parser for all subjects and their commands."""
     parser = argparse.ArgumentParser(prog="grovecast")
     subjects = parser.add_subparsers(required=True)
-    for subject, modules in SUBJECTS.items():
+    for subject, modules in modules_of.items():
         commands = subjects.add_parser(subject).add_subparsers(required=True, metavar="command")
         for module in modules:
             for function in _commands(module):
@@ -91,9 +93,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None, subjects: Mapping[str, Sequence[ModuleType]] = SUBJECTS
+) -> None:
     """Run one command in the session that ``spark-submit`` or the environment configures."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(subjects).parse_args(argv))
     function, save_to = arguments.pop("function"), arguments.pop("save_to")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("grovecast").setLevel(logging.INFO)

@@ -4,11 +4,15 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grovecast.operators import encoding, profiling, sketches
+from grovecast.operators import encoding, gate, profiling, sketches
 from grovecast.operators.reshape import stack_tables
-from grovecast.plans.sales.data import NAMES
-from grovecast.sources.schemas import CHANNELS, TABLES
+from grovecast.plans.sales import data as sales
+from grovecast.plans.sensor import data as sensor
+from grovecast.plans.traffic import data as traffic
+from grovecast.sources.lines import drop_header_lines, parse_lines
+from grovecast.sources.schemas import CHANNELS, SENSOR_READINGS, TABLES
 from grovecast.sources.tables import read_table
+from grovecast.storage import store
 
 NUMERIC_COLUMNS = {
     "traffic_train": ("x", "y", "congestion"),
@@ -17,10 +21,10 @@ NUMERIC_COLUMNS = {
 }
 KEY_AND_CATEGORY_COLUMNS = {
     "traffic_train": ("row_id", "time", "x", "y", "direction"),
-    "retail_train": ("row_id", "date", *NAMES),
+    "retail_train": ("row_id", "date", *sales.NAMES),
     "sensor_train": ("sequence", "subject"),
 }
-CATEGORY_COLUMNS = {"traffic": ("direction",), "retail": NAMES}
+CATEGORY_COLUMNS = {"traffic": ("direction",), "retail": sales.NAMES}
 
 
 def _per_table(
@@ -71,3 +75,21 @@ def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
         for subject, columns in CATEGORY_COLUMNS.items()
     }
     return stack_tables("table_name", unseen)
+
+
+def strict_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decide whether each job may run strictly, and show where each of its rules first fails."""
+    rules = {
+        job: gate.row_rules(
+            data.with_status(data.history(spark, data_dir)),
+            data.with_status(data.requests(spark, data_dir), needs_target=False),
+            "row_id",
+            data.CATEGORIES,
+        )
+        for job, data in {"traffic": traffic, "sales": sales}.items()
+    }
+    lines = drop_header_lines(sensor.lines(spark, data_dir), SENSOR_READINGS)
+    parsed = store(parse_lines(lines, SENSOR_READINGS).drop("line"), "parsed-lines")
+    readings, labels = sensor.readings(spark, data_dir), sensor.labels(spark, data_dir)
+    rules["sensor"] = sensor.rules(readings, labels, parsed, "line_id")
+    return stack_tables("job", {job: gate.assess(each) for job, each in rules.items()})

@@ -1,6 +1,9 @@
 """The exact input reports in DuckDB's SQL, over views named after the input tables."""
 
 from grovecast.plans.inputs.reports import CATEGORY_COLUMNS, NUMERIC_COLUMNS
+from grovecast.plans.sales import sql as sales
+from grovecast.plans.sensor import sql as sensor
+from grovecast.plans.traffic import sql as traffic
 from grovecast.sources.schemas import TABLES
 
 ROW_COUNTS = " UNION ALL ".join(
@@ -51,3 +54,48 @@ UNSEEN_CATEGORIES = " UNION ALL ".join(
     for subject, names in CATEGORY_COLUMNS.items()
     for name in names
 )
+
+
+def _row_rules(prepared: str, target: str, first: str, second: str) -> dict[str, str]:
+    unseen = " OR ".join(f"{name} NOT IN (SELECT {name} FROM usable)" for name in (first, second))
+    rules = {
+        "invalid_train": f"NOT is_valid OR {target} IS NULL FROM history",
+        "invalid_score": "NOT is_valid FROM prepared WHERE dataset = 'score'",
+        "unseen_category": f"{unseen} FROM prepared WHERE dataset = 'score' AND is_valid",
+    }
+    return {name: f"WITH {prepared} SELECT row_id, {rest}" for name, rest in rules.items()}
+
+
+def _sequences_outside(readings: str, passing: str) -> str:
+    return f"""
+    WITH {sensor.PARSED}
+    SELECT DISTINCT sequence, sequence NOT IN (SELECT sequence FROM {passing}) FROM {readings}
+    """
+
+
+_RULES = {
+    "traffic": _row_rules(traffic.PREPARED, "congestion", "direction", "week_day"),
+    "sales": _row_rules(sales.PREPARED, "num_sold", "store", "product"),
+    "sensor": {
+        "bad_line": f"""
+            WITH {sensor.PARSED} SELECT line_id, status <> 'ok' FROM parsed WHERE status <> 'header'
+        """,
+        "unlabelled": _sequences_outside(
+            "sensor_train", f"({sensor.LABEL_AUDIT}) WHERE status = 'ok'"
+        ),
+        "incomplete_train": _sequences_outside("sensor_train", sensor.complete("sensor_train")),
+        "incomplete_score": _sequences_outside("uploaded", sensor.complete("uploaded")),
+    },
+}
+
+_TALLIES = " UNION ALL ".join(
+    f"""
+    SELECT '{job}' AS job, '{rule}' AS rule, count(*) AS n_checked,
+           count(*) FILTER (failed) AS n_failed, min(id) FILTER (failed) AS first_failed
+    FROM ({checks}) AS checks(id, failed)
+    """
+    for job, rules in _RULES.items()
+    for rule, checks in rules.items()
+)
+
+STRICT_GATE = f"SELECT *, max(n_failed) OVER (PARTITION BY job) = 0 AS may_run FROM ({_TALLIES})"

@@ -50,12 +50,13 @@ def usable(sales: DataFrame) -> DataFrame:
     return dated(filled(sales))
 
 
-def with_status(sales: DataFrame) -> DataFrame:
-    """Add the features and a ``status``: ``ok`` if usable, otherwise the row's first fault."""
+def with_status(sales: DataFrame, *, needs_target: bool = True) -> DataFrame:
+    """Add the features and a ``status``: ``ok``, or else the row's first fault."""
+    lacks_target = F.col("num_sold").isNull() if needs_target else F.lit(False)
     status = (
         F.when(F.col("sold_on").isNull(), "bad_date")
         .when(~_has_categories().eqNullSafe(True), "missing_feature")
-        .when(F.col("num_sold").isNull(), "missing_target")
+        .when(lacks_target, "missing_target")
         .otherwise(OK)
     )
     names = {name: non_empty(F.col(name)) for name in NAMES}

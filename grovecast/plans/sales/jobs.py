@@ -5,29 +5,46 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from grovecast.models.forecast import JobResult, as_submission, tune_and_score
 from grovecast.models.forest import Forest, ForestSettings, fit_forest
-from grovecast.operators.splitting import DEFAULT_SEED
+from grovecast.models.parallel import PARALLELISM
+from grovecast.operators.gate import enforce_rules, row_rules
+from grovecast.operators.splitting import DEFAULT_SEED, HOLDOUT_SHARE, N_FOLDS
 from grovecast.operators.temporal import with_calendar_features
 from grovecast.plans.sales import data
 from grovecast.sources import schemas
-from grovecast.sources.csv_files import export_predictions, read_csv, write_csv
-from grovecast.sources.quarantine import Ingested, write_with_quarantine
+from grovecast.sources.csv_files import (
+    MALFORMED_LINE,
+    export_predictions,
+    flag_malformed,
+    read_csv,
+    write_csv,
+)
+from grovecast.sources.quarantine import OK, Ingested, write_with_quarantine
 from grovecast.storage import materialize, new_path
 
 log = logging.getLogger(__name__)
 
 
-def ingest(spark: SparkSession, csv_path: str, output_path: str) -> Ingested:
+def _read(spark: SparkSession, path: str, schema: StructType, line_breaks: bool) -> DataFrame:
+    rows = read_csv(spark, path, schema, quoted_line_breaks=line_breaks, with_malformed=True)
+    return flag_malformed(data.with_status(rows, needs_target="num_sold" in schema.names))
+
+
+def ingest(
+    spark: SparkSession, csv_path: str, output_path: str, *, quoted_line_breaks: bool = True
+) -> Ingested:
     """Load sales CSV files into a typed table, and quarantine the rows that would stop training.
 
     A quarantined row keeps its original ``date`` text, and has the status ``bad_date``,
-    ``missing_feature`` or ``missing_target``. A missing country or a negative sale is no fault.
+    ``missing_feature`` or ``missing_target``. A ``malformed`` one keeps its whole line as well. A
+    missing country or a negative sale is no fault.
     """
-    sales = data.with_status(read_csv(spark, csv_path, schemas.RETAIL_TRAIN))
+    sales = _read(spark, csv_path, schemas.RETAIL_TRAIN, quoted_line_breaks)
     typed = ["row_id", "sold_on", *data.NAMES, "num_sold"]
-    return write_with_quarantine(sales, output_path, typed, [*typed, "date"])
+    return write_with_quarantine(sales, output_path, typed, [*typed, "date", MALFORMED_LINE])
 
 
 def with_line_numbers(months: DataFrame) -> DataFrame:
@@ -35,9 +52,11 @@ def with_line_numbers(months: DataFrame) -> DataFrame:
     return months.withColumn("line_no", F.row_number().over(Window.orderBy("year", "month")))
 
 
-def monthly_report(spark: SparkSession, csv_path: str, output_path: str) -> DataFrame:
+def monthly_report(
+    spark: SparkSession, csv_path: str, output_path: str, *, quoted_line_breaks: bool = True
+) -> DataFrame:
     """Total the units sold per month, and write them in order as one CSV file in a new folder."""
-    sales = read_csv(spark, csv_path, schemas.RETAIL_TRAIN)
+    sales = read_csv(spark, csv_path, schemas.RETAIL_TRAIN, quoted_line_breaks=quoted_line_breaks)
     days = materialize(data.by_date_text(sales))
     n_rows = days.agg(F.sum("n_rows")).first()[0] or 0
     log.info("Read %d rows with the columns %s", n_rows, ", ".join(sales.columns))
@@ -54,19 +73,37 @@ def forecast(
     output_dir: str,
     *,
     grid: Sequence[ForestSettings] = (data.FOREST,),
+    holdout_share: float = HOLDOUT_SHARE,
+    n_folds: int = N_FOLDS,
     seed: int = DEFAULT_SEED,
+    parallelism: int = PARALLELISM,
+    enforce: Sequence[str] = (),
+    quoted_line_breaks: bool = True,
     single_file: bool = True,
 ) -> JobResult:
     """Cross-validate and measure a sales forest on one CSV input, and predict the rows of another.
 
     Writes ``row_id`` and ``num_sold`` to ``<output_dir>/res-<rmse>``, and fails if that exists. The
-    typed training rows, and those set aside, go to a new ``inputs-*`` folder beside it.
+    typed training rows, and those set aside, go to a new ``inputs-*`` folder beside it. ``enforce``
+    names rules that stop the job before it fits: ``invalid_train``, ``invalid_score``,
+    ``unseen_category``.
     """
     inputs_path = new_path(output_dir, "inputs")
-    history = ingest(spark, train_path, inputs_path)
-    requests = data.with_features(read_csv(spark, score_path, schemas.RETAIL_SCORE))
-    training = with_calendar_features(history.accepted, "sold_on", "sold_on")
-    result = tune_and_score(training, requests, "row_id", data.DESIGN, grid, seed=seed)
+    history = ingest(spark, train_path, inputs_path, quoted_line_breaks=quoted_line_breaks)
+    sales = with_calendar_features(history.all_rows(), "sold_on", "sold_on")
+    requests = _read(spark, score_path, schemas.RETAIL_SCORE, quoted_line_breaks)
+    enforce_rules(row_rules(sales, requests, "row_id", data.CATEGORIES), enforce)
+    result = tune_and_score(
+        sales.where(sales.status == OK),
+        requests,
+        "row_id",
+        data.DESIGN,
+        grid,
+        holdout_share=holdout_share,
+        n_folds=n_folds,
+        seed=seed,
+        parallelism=parallelism,
+    )
 
     row_counts = {**history.counts("training"), "scoring": result.predictions.count()}
     log.info("Rows: %s", row_counts)
@@ -84,7 +121,7 @@ def forecast(
 
 def fit_and_save(sales: DataFrame, model_path: str) -> Forest:
     """Fit the forest on all usable rows, and save it with its codes and feature order."""
-    forest = fit_forest(data.usable(sales), data.DESIGN, data.FOREST)
+    forest = fit_forest(data.DESIGN.examples(data.usable(sales)), data.DESIGN, data.FOREST)
     forest.save(sales.sparkSession, model_path)
     return forest
 
@@ -98,12 +135,22 @@ def score_with_saved(requests: DataFrame, model_path: str, output_path: str) ->
     return predictions
 
 
-def train(spark: SparkSession, train_path: str, model_path: str) -> None:
+def train(
+    spark: SparkSession, train_path: str, model_path: str, *, quoted_line_breaks: bool = True
+) -> None:
     """Fit the sales forest on CSV files, and save it into a new folder."""
-    fit_and_save(read_csv(spark, train_path, schemas.RETAIL_TRAIN), model_path)
+    sales = _read(spark, train_path, schemas.RETAIL_TRAIN, quoted_line_breaks)
+    fit_and_save(sales.where(sales.status == OK), model_path)
 
 
-def score(spark: SparkSession, model_path: str, score_path: str, output_path: str) -> DataFrame:
+def score(
+    spark: SparkSession,
+    model_path: str,
+    score_path: str,
+    output_path: str,
+    *,
+    quoted_line_breaks: bool = True,
+) -> DataFrame:
     """Predict the rows of CSV files with a saved sales forest, without training again."""
-    requests = read_csv(spark, score_path, schemas.RETAIL_SCORE)
+    requests = _read(spark, score_path, schemas.RETAIL_SCORE, quoted_line_breaks)
     return score_with_saved(requests, model_path, output_path)

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from grovecast.models.design import Design
 from grovecast.models.forest import ForestSettings
 from grovecast.operators import correlation
+from grovecast.operators.gate import Rules, checked
 from grovecast.operators.labels import label_verdicts, trusted_labels
 from grovecast.operators.sequences import SEQUENCE, fixed_width
 from grovecast.sources.lines import parse_lines
 from grovecast.sources.quarantine import OK
 from grovecast.sources.schemas import CHANNELS, SENSOR_READINGS
 from grovecast.sources.tables import read_table, spread
+from grovecast.storage import store
 
 # The length of a whole recording, and the channels that the standard model reads.
 N_STEPS = 30
@@ -60,6 +62,41 @@ def usable_sequences(
     return complete.drop("is_complete").join(trusted_states(labels(spark, data_dir)), SEQUENCE)
 
 
+def uploaded_sequences(
+    spark: SparkSession, data_dir: str, channels: Sequence[str] = MODEL_CHANNELS
+) -> DataFrame:
+    """Return the sequences in the uploaded lines, which are parsed only once."""
+    parsed = store(good_readings(lines(spark, data_dir)), "uploaded-readings")
+    return fixed_width(parsed, channels, N_STEPS)
+
+
+def rules(
+    readings: DataFrame,
+    labels: DataFrame,
+    parsed_lines: DataFrame,
+    line_key: str,
+    channels: Sequence[str] = MODEL_CHANNELS,
+) -> Rules:
+    """Return the rules of a strict run. The lines have a ``status``, and hold no headers."""
+    is_ok = F.col("status") == OK
+
+    def unlabelled() -> DataFrame:
+        sequences = readings.select(SEQUENCE).distinct()
+        labelled = sequences.join(trusted_states(labels), SEQUENCE, "left")
+        return checked(labelled, SEQUENCE, F.col("state").isNull())
+
+    def incomplete(rows: DataFrame) -> DataFrame:
+        sequences = fixed_width(rows.select(*SENSOR_READINGS.names), channels, N_STEPS)
+        return checked(sequences, SEQUENCE, ~F.col("is_complete").eqNullSafe(True))
+
+    return {
+        "bad_line": lambda: checked(parsed_lines, line_key, ~is_ok),
+        "unlabelled": unlabelled,
+        "incomplete_train": lambda: incomplete(readings),
+        "incomplete_score": lambda: incomplete(parsed_lines.where(is_ok)),
+    }
+
+
 def channel_correlation(readings: DataFrame, labels: DataFrame) -> DataFrame:
     """Correlate each channel with the state, over every pair of a reading and a label row."""
     screen = correlation.label_correlation(readings, labels, SEQUENCE, CHANNELS, "state")

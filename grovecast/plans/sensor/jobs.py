@@ -4,15 +4,19 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from grovecast.models.forecast import JobResult, tune_and_score
 from grovecast.models.forest import ForestSettings
+from grovecast.models.parallel import PARALLELISM
+from grovecast.operators.gate import enforce_rules
 from grovecast.operators.sequences import SEQUENCE, fixed_width
-from grovecast.operators.splitting import DEFAULT_SEED
+from grovecast.operators.splitting import DEFAULT_SEED, HOLDOUT_SHARE, N_FOLDS
 from grovecast.plans.sensor import data
-from grovecast.sources.csv_files import export_predictions, read_csv
+from grovecast.sources.csv_files import MALFORMED_LINE, export_predictions, flag_malformed, read_csv
 from grovecast.sources.lines import drop_header_lines, fail_on_bad_lines, parse_lines, read_lines
-from grovecast.sources.quarantine import Ingested, write_with_quarantine
+from grovecast.sources.quarantine import OK, Ingested, write_with_quarantine
 from grovecast.sources.schemas import SENSOR_LABELS, SENSOR_READINGS
 from grovecast.storage import new_path
 
@@ -40,6 +44,13 @@ def ingest(
     return store_lines(read_lines(spark, text_path), output_path, strict=strict)
 
 
+def _store_csv(spark: SparkSession, path: str, schema: StructType, output_path: str) -> DataFrame:
+    """Parse CSV files of numbers once into a table, with malformed lines in a quarantine."""
+    rows = read_csv(spark, path, schema, quoted_line_breaks=False, with_malformed=True)
+    flagged = flag_malformed(rows.withColumn("status", F.lit(OK)))
+    return write_with_quarantine(flagged, output_path, schema.names, [MALFORMED_LINE]).accepted
+
+
 def screen(spark: SparkSession, readings_path: str, labels_path: str) -> DataFrame:
     """Correlate each channel in CSV files with the state, to guide the choice of channels."""
     return data.channel_correlation(
@@ -57,29 +68,46 @@ def classify(
     *,
     channels: Sequence[str] = data.MODEL_CHANNELS,
     grid: Sequence[ForestSettings] = (data.FOREST,),
+    holdout_share: float = HOLDOUT_SHARE,
+    n_folds: int = N_FOLDS,
     seed: int = DEFAULT_SEED,
+    parallelism: int = PARALLELISM,
+    enforce: Sequence[str] = (),
     single_file: bool = True,
     line_end: str | None = None,
 ) -> JobResult:
     """Cross-validate and measure a state forest on CSV files, and classify uploaded text files.
 
     Writes ``sequence`` and ``state``, null for an incomplete sequence, to
-    ``<output_dir>/res-<auc>-<epoch millis>``. The training sequences and scoring lines, both those
-    used and those set aside, go to a new ``inputs-*`` folder beside it.
+    ``<output_dir>/res-<auc>-<epoch millis>``. Each input is parsed once into a new ``inputs-*``
+    folder beside it, with what was set aside. ``enforce`` names rules that stop the job before it
+    fits: ``bad_line``, ``unlabelled``, ``incomplete_train``, ``incomplete_score``.
     """
     inputs_path = new_path(output_dir, "inputs")
-    sequences = data.assessed_sequences(
-        read_csv(spark, readings_path, SENSOR_READINGS, quoted_line_breaks=False),
-        read_csv(spark, labels_path, SENSOR_LABELS, quoted_line_breaks=False),
-        channels,
+    readings = _store_csv(spark, readings_path, SENSOR_READINGS, f"{inputs_path}/readings")
+    labels = _store_csv(spark, labels_path, SENSOR_LABELS, f"{inputs_path}/labels")
+    lines = store_lines(read_lines(spark, score_path, line_end), f"{inputs_path}/lines")
+    all_lines = lines.accepted.withColumn("status", F.lit(OK)).unionByName(
+        lines.quarantined, allowMissingColumns=True
     )
+    enforce_rules(data.rules(readings, labels, all_lines, "line", channels), enforce)
+
     training = write_with_quarantine(
-        sequences, f"{inputs_path}/sequences", [SEQUENCE, *channels, "state"], [SEQUENCE, "subject"]
+        data.assessed_sequences(readings, labels, channels),
+        f"{inputs_path}/sequences",
+        [SEQUENCE, *channels, "state"],
+        [SEQUENCE, "subject"],
     )
-    lines = store_lines(read_lines(spark, score_path, line_end), f"{inputs_path}/lines")
-    uploads = fixed_width(lines.accepted, channels, data.N_STEPS)
     result = tune_and_score(
-        training.accepted, uploads, SEQUENCE, data.DESIGN.using(channels), grid, seed=seed
+        training.accepted,
+        fixed_width(lines.accepted, channels, data.N_STEPS),
+        SEQUENCE,
+        data.DESIGN.using(channels),
+        grid,
+        holdout_share=holdout_share,
+        n_folds=n_folds,
+        seed=seed,
+        parallelism=parallelism,
     )
 
     row_counts = {**training.counts("training"), "scoring": result.predictions.count()}

@@ -1,6 +1,6 @@
 """Reports that reshape, label and audit the training recordings."""
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,21 +119,21 @@ def feature_vectors(
     return write_with_quarantine(vectors, output_path, columns, [SEQUENCE]).accepted
 
 
+def as_channel_vectors(packed: DataFrame) -> DataFrame:
+    """Return each model ``channel`` of fixed-width sequences as an ML vector, ``features``."""
+    channels = packed.unpivot(SEQUENCE, list(data.MODEL_CHANNELS), "channel", "steps")
+    return Encoder(widths={"steps": data.N_STEPS}, categories={}).encode(channels).drop("steps")
+
+
 def channel_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each model channel of each complete sequence into an ML vector, and show its values."""
-    channels = (
-        _model_channels(spark, data_dir)
-        .where("is_complete")
-        .unpivot(SEQUENCE, list(data.MODEL_CHANNELS), "channel", "values")
-    )
-    values = vector_to_array(array_to_vector(F.col("values")))
-    return channels.select(SEQUENCE, "channel", values.alias("entries"))
+    vectors = as_channel_vectors(_model_channels(spark, data_dir).where("is_complete"))
+    return vectors.select(SEQUENCE, "channel", vector_to_array(F.col(FEATURES)).alias("entries"))
 
 
 def upload_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the vector that the classifier is given for each complete uploaded sequence."""
-    readings = data.good_readings(data.lines(spark, data_dir))
-    uploads = sequences.fixed_width(readings, data.MODEL_CHANNELS, data.N_STEPS)
+    uploads = data.uploaded_sequences(spark, data_dir)
     encoder = Encoder(widths=dict.fromkeys(data.MODEL_CHANNELS, data.N_STEPS), categories={})
     encoded = encoder.encode(uploads.where("is_complete"))
     return encoded.select(SEQUENCE, vector_to_array(F.col(FEATURES)).alias(FEATURES))

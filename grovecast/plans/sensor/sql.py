@@ -45,7 +45,7 @@ def packed(readings: str, channels: Sequence[str] = CHANNELS) -> str:
     """
 
 
-def _complete(readings: str) -> str:
+def complete(readings: str) -> str:
     return f"""(
         SELECT sequence, {", ".join(f"list({c} ORDER BY step) AS {c}" for c in MODEL_CHANNELS)}
         FROM (SELECT DISTINCT * FROM {readings}) GROUP BY sequence
@@ -218,18 +218,18 @@ FROM {_OWNERS} LEFT JOIN {_TRUSTED} USING (sequence) GROUP BY subject
 
 FEATURE_VECTORS = f"""
 SELECT sequence, {" || ".join(MODEL_CHANNELS)} AS features, state AS label
-FROM {_complete("sensor_train")} LEFT JOIN {_TRUSTED} USING (sequence)
+FROM {complete("sensor_train")} LEFT JOIN {_TRUSTED} USING (sequence)
 """
 
 CHANNEL_VECTORS = f"""
 SELECT sequence, unnest({list(MODEL_CHANNELS)}) AS channel,
        unnest([{", ".join(MODEL_CHANNELS)}]) AS entries
-FROM {_complete("sensor_train")}
+FROM {complete("sensor_train")}
 """
 
 UPLOAD_VECTORS = f"""
 WITH {PARSED}
-SELECT sequence, {" || ".join(MODEL_CHANNELS)} AS features FROM {_complete("uploaded")}
+SELECT sequence, {" || ".join(MODEL_CHANNELS)} AS features FROM {complete("uploaded")}
 """
 
 LABEL_CORRELATION = f"""

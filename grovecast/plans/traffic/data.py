@@ -43,12 +43,13 @@ def usable(reports: DataFrame) -> DataFrame:
     return valid(reports.where(F.col("congestion").isNotNull()))
 
 
-def with_status(reports: DataFrame) -> DataFrame:
-    """Add the features and a ``status``: ``ok`` if usable, otherwise the report's first fault."""
+def with_status(reports: DataFrame, *, needs_target: bool = True) -> DataFrame:
+    """Add the features and a ``status``: ``ok``, or else the report's first fault."""
+    lacks_target = F.col("congestion").isNull() if needs_target else F.lit(False)
     status = (
         F.when(F.col("observed_at").isNull(), "bad_time")
         .when(~_has_roadway().eqNullSafe(True), "missing_feature")
-        .when(F.col("congestion").isNull(), "missing_target")
+        .when(lacks_target, "missing_target")
         .otherwise(OK)
     )
     return with_features(reports).withColumns(

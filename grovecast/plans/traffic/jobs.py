@@ -3,16 +3,19 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from grovecast.models.forecast import JobResult, tune_and_score
 from grovecast.models.forest import ForestSettings
-from grovecast.operators.splitting import DEFAULT_SEED
+from grovecast.models.parallel import PARALLELISM
+from grovecast.operators.gate import enforce_rules, row_rules
+from grovecast.operators.splitting import DEFAULT_SEED, HOLDOUT_SHARE, N_FOLDS
 from grovecast.operators.temporal import with_time_features
 from grovecast.plans.traffic import data
 from grovecast.sources import schemas
-from grovecast.sources.csv_files import export_predictions, read_csv
-from grovecast.sources.quarantine import Ingested, write_with_quarantine
+from grovecast.sources.csv_files import MALFORMED_LINE, export_predictions, flag_malformed, read_csv
+from grovecast.sources.quarantine import OK, Ingested, write_with_quarantine
 from grovecast.storage import new_path
 
 log = logging.getLogger(__name__)
@@ -20,15 +23,22 @@ log = logging.getLogger(__name__)
 PREVIEW_ROWS = 20
 
 
-def ingest(spark: SparkSession, csv_path: str, output_path: str) -> Ingested:
+def _read(spark: SparkSession, path: str, schema: StructType, line_breaks: bool) -> DataFrame:
+    rows = read_csv(spark, path, schema, quoted_line_breaks=line_breaks, with_malformed=True)
+    return flag_malformed(data.with_status(rows, needs_target="congestion" in schema.names))
+
+
+def ingest(
+    spark: SparkSession, csv_path: str, output_path: str, *, quoted_line_breaks: bool = True
+) -> Ingested:
     """Load traffic CSV files into a typed table, and quarantine the rows that would stop training.
 
     A quarantined row keeps its original ``time`` text, and has the status ``bad_time``,
-    ``missing_feature`` or ``missing_target``.
+    ``missing_feature`` or ``missing_target``. A ``malformed`` one keeps its whole line as well.
     """
-    reports = data.with_status(read_csv(spark, csv_path, schemas.TRAFFIC_TRAIN))
+    reports = _read(spark, csv_path, schemas.TRAFFIC_TRAIN, quoted_line_breaks)
     typed = ["row_id", "observed_at", *data.ROADWAY, "congestion"]
-    return write_with_quarantine(reports, output_path, typed, [*typed, "time"])
+    return write_with_quarantine(reports, output_path, typed, [*typed, "time", MALFORMED_LINE])
 
 
 def forecast(
@@ -38,21 +48,38 @@ def forecast(
     output_dir: str,
     *,
     grid: Sequence[ForestSettings] = data.GRID,
+    holdout_share: float = HOLDOUT_SHARE,
+    n_folds: int = N_FOLDS,
     seed: int = DEFAULT_SEED,
+    parallelism: int = PARALLELISM,
+    enforce: Sequence[str] = (),
     journal_path: str | None = None,
+    quoted_line_breaks: bool = True,
     single_file: bool = True,
 ) -> JobResult:
     """Tune and measure a congestion forest on one CSV input, and predict the rows of another.
 
     Writes ``row_id`` and ``congestion`` to ``<output_dir>/res-<rmse>-<epoch millis>``. The typed
-    training rows, and those set aside, go to a new ``inputs-*`` folder beside it.
+    training rows, and those set aside, go to a new ``inputs-*`` folder beside it. ``enforce`` names
+    rules that stop the job before it fits: ``invalid_train``, ``invalid_score``,
+    ``unseen_category``.
     """
     inputs_path = new_path(output_dir, "inputs")
-    history = ingest(spark, train_path, inputs_path)
-    requests = data.with_features(read_csv(spark, score_path, schemas.TRAFFIC_SCORE))
-    training = with_time_features(history.accepted, "observed_at", "observed_at")
+    history = ingest(spark, train_path, inputs_path, quoted_line_breaks=quoted_line_breaks)
+    reports = with_time_features(history.all_rows(), "observed_at", "observed_at")
+    requests = _read(spark, score_path, schemas.TRAFFIC_SCORE, quoted_line_breaks)
+    enforce_rules(row_rules(reports, requests, "row_id", data.CATEGORIES), enforce)
     result = tune_and_score(
-        training, requests, "row_id", data.DESIGN, grid, seed=seed, journal_path=journal_path
+        reports.where(reports.status == OK),
+        requests,
+        "row_id",
+        data.DESIGN,
+        grid,
+        holdout_share=holdout_share,
+        n_folds=n_folds,
+        seed=seed,
+        journal_path=journal_path,
+        parallelism=parallelism,
     )
 
     row_counts = {**history.counts("training"), "scoring": result.predictions.count()}

@@ -49,6 +49,7 @@ WITH_STEPS_THAT_NEED_ROWS = [
     *WITH_A_PATH_FOR_LARGE_INPUTS,
     input_reports.column_profile,
     input_reports.row_counts,
+    input_reports.strict_gate,
     traffic_reports.feature_correlation,
     sales_reports.baseline_backtest,
     sales_reports.distinct_values,

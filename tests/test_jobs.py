@@ -10,8 +10,11 @@ from pyspark.errors import AnalysisException
 
 from grovecast import cli
 from grovecast.models.forest import ForestSettings
+from grovecast.operators.gate import RuleViolation
+from grovecast.plans.inputs import sql as input_sql
 from grovecast.plans.sales import jobs as sales_jobs
 from grovecast.plans.sales import sql as sales_sql
+from grovecast.plans.sensor import data as sensor_data
 from grovecast.plans.sensor import jobs as sensor_jobs
 from grovecast.plans.sensor import recordings
 from grovecast.plans.sensor import sql as sensor_sql
@@ -36,6 +39,15 @@ def _csv_files(data_dir: str, folder: Path, *tables: str) -> list[str]:
     ]
 
 
+def _job_inputs(job: str, data_dir: str, folder: Path) -> list[str]:
+    if job != "sensor":
+        subject = "retail" if job == "sales" else job
+        return _csv_files(data_dir, folder, f"{subject}_train", f"{subject}_score")
+    lines = [line for *_, line in table_rows(data_dir, "sensor_score_lines")]
+    (folder / "upload.txt").write_text("\n".join(lines), encoding="utf-8")
+    return [*_csv_files(data_dir, folder, "sensor_train", "sensor_labels"), f"{folder}/upload.txt"]
+
+
 def _exported(path: str, header: list[str]) -> dict[int, float | None]:
     first, *lines = read_only_csv_file(path)
     assert first == header and len({key for key, _ in lines}) == len(lines)
@@ -75,7 +87,7 @@ def test_traffic_forecast(spark, small_dir, tmp_path, caplog):
     forest = result.forecast.forest
     assert len(result.forecast.trials) == 12
     assert forest.num_trees == winner.num_trees
-    assert forest.groves[0].getMaxDepth() == winner.max_depth
+    assert forest.model.getMaxDepth() == winner.max_depth
     assert caplog.text.count("Holdout row") == 20 and f"Holdout RMSE: {error}" in caplog.text
 
 
@@ -105,12 +117,46 @@ def test_sales_forecast_repeats_itself_and_will_not_overwrite(spark, awkward_dir
         sales_jobs.forecast(spark, train, score, f"{tmp_path}/out", grid=grid)
 
 
+@pytest.mark.parametrize(
+    ("name", "job"),
+    [
+        ("traffic", traffic_jobs.forecast),
+        ("sales", sales_jobs.forecast),
+        ("sensor", sensor_jobs.classify),
+    ],
+)
+def test_each_enforced_rule_stops_its_job(spark, awkward_dir, tmp_path, name, job):
+    inputs = _job_inputs(name, awkward_dir, tmp_path)
+    failing = f"SELECT rule, first_failed FROM ({input_sql.STRICT_GATE}) WHERE job = '{name}'"
+    for rule, first in run_sql(awkward_dir, failing):
+        # Text files have no line ids, so a bad line is named by its text.
+        message = rule if rule == "bad_line" else f"{rule}.* {first}$"
+        with pytest.raises(RuleViolation, match=message):
+            job(spark, *inputs, f"{tmp_path}/out", enforce=[rule])
+    assert not list(tmp_path.glob("out/res-*"))
+
+
+def test_sensor_text_is_parsed_once_despite_run_ons(
+    spark, awkward_dir, tmp_path, monkeypatch, as_if_huge
+):
+    inputs = _job_inputs("sensor", awkward_dir, tmp_path)
+    assess = sensor_data.assessed_sequences
+
+    def assess_without_the_text(*arguments):
+        for path in inputs:
+            Path(path).write_text("")
+        return assess(*arguments)
+
+    monkeypatch.setattr(sensor_data, "assessed_sequences", assess_without_the_text)
+    grid = [ForestSettings(num_trees=9, max_depth=2, max_bins=8)]
+    result = sensor_jobs.classify(spark, *inputs, f"{tmp_path}/out", grid=grid, single_file=False)
+    states = dict(spark.read.csv(result.export_path, "id int, state double", header=True).collect())
+    assert states == {100: None, 101: 1.0, 102: 0.0, 103: None, 104: None, 105: None}
+
+
 def test_sensor_classification(spark, medium_dir, tmp_path):
-    readings, labels = _csv_files(medium_dir, tmp_path, "sensor_train", "sensor_labels")
-    lines = [line for *_, line in table_rows(medium_dir, "sensor_score_lines")]
-    upload = tmp_path / "upload.txt"
-    upload.write_text("\n".join(lines), encoding="utf-8")
-    result = sensor_jobs.classify(spark, readings, labels, str(upload), f"{tmp_path}/out")
+    inputs = _job_inputs("sensor", medium_dir, tmp_path)
+    result = sensor_jobs.classify(spark, *inputs, f"{tmp_path}/out")
     assert result.forecast.holdout_metric > 0.7
 
     classes = _exported(result.export_path, ["sequence", "state"])

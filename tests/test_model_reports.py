@@ -5,10 +5,18 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import StandardScaler
+from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.regression import LinearRegression
 
+from grovecast.plans.sales import data as sales_data
 from grovecast.plans.sales import models as sales_models
 from grovecast.plans.sales import sql as sales_sql
+from grovecast.plans.sensor import data as sensor_data
 from grovecast.plans.sensor import models as sensor_models
+from grovecast.plans.sensor import recordings
 from grovecast.plans.sensor import sql as sensor_sql
 from grovecast.plans.traffic import models as traffic_models
 from grovecast.plans.traffic import sql as traffic_sql
@@ -54,6 +62,17 @@ def test_traffic_holdout_evaluation(spark, medium_dir):
     assert overall < 0.7 * np.std([row.congestion for row in rows])
 
 
+def test_every_valid_request_is_scored(spark, small_dir):
+    scores = dict(traffic_models.scored_requests(spark, small_dir).collect())
+    mean = "SELECT avg(congestion) FROM usable WHERE half_hour = p.half_hour"
+    rows = _traffic(
+        small_dir, f"SELECT row_id, is_valid, ({mean}) FROM prepared p WHERE dataset = 'score'"
+    )
+    assert {key: score is not None for key, score in scores.items()} == dict(r[:2] for r in rows)
+    pairs = [(scores[key], usual) for key, is_valid, usual in rows if is_valid and usual]
+    assert np.corrcoef(pairs, rowvar=False)[0, 1] > 0.6
+
+
 def test_traffic_forest_beats_the_baseline(spark, medium_dir):
     rows = traffic_models.baseline_comparison(spark, medium_dir).where("n_rows > 50").collect()
     assert {row.basis for row in rows} == {"slot", "roadway"}
@@ -104,6 +123,60 @@ def test_sales_cross_validation(spark, small_dir):
         assert error < 0.8 * np.std([row.num_sold for row in rows])
 
 
+def test_sales_learner_selection(spark, medium_dir, tmp_path):
+    rows = sales_models.learner_selection(spark, medium_dir, f"{tmp_path}/model").collect()
+    usable = sorted(_sales(medium_dir, "SELECT DISTINCT row_id, num_sold FROM usable"))
+    assert len({(row.row_id, row.fold) for row in rows}) == len(usable)
+    errors = {}
+    for name in ("boosted", "forest", "linear"):
+        own = [row for row in rows if row.learner == name]
+        assert sorted((row.row_id, row.num_sold) for row in own) == usable
+        *folds, held = (_rmse([r for r in own if r.fold == k], "num_sold") for k in (0, 1, 2, None))
+        ((errors[name], holdout_error),) = {(row.cv_rmse, row.holdout_rmse) for row in own}
+        assert (errors[name], holdout_error) == pytest.approx((np.mean(folds), held))
+    assert errors["forest"] < errors["linear"]
+    assert max(errors.values()) < 0.8 * np.std([units for _, units in usable])
+    assert {row.learner for row in rows if row.is_best} == {min(errors, key=errors.get)}
+
+    winner = PipelineModel.load(f"{tmp_path}/model")
+    scored = winner.transform(sales_data.history(spark, medium_dir))
+    saved = dict(scored.select("row_id", "prediction").collect())
+    assert all(saved[r.row_id] == r.prediction for r in rows if r.is_best and r.fold is None)
+
+
+def test_sales_learner_selection_takes_its_own_split_learners_and_stages(spark, small_dir):
+    rows = sales_models.learner_selection(
+        spark,
+        small_dir,
+        holdout_share=0.0,
+        n_folds=2,
+        learners=dict.fromkeys("ba", LinearRegression(featuresCol="scaled", labelCol="num_sold")),
+        further_stages=[StandardScaler(inputCol="features", outputCol="scaled")],
+    ).collect()
+    assert {(row.fold, row.holdout_rmse) for row in rows} == {(0, None), (1, None)}
+    assert len({row.learner for row in rows if row.is_best}) == 1
+
+
+def test_sales_prediction_intervals(spark, medium_dir, empty_dir, tmp_path):
+    rows = sales_models.prediction_intervals(spark, medium_dir, f"{tmp_path}/out").collect()
+    used = "prepared WHERE dataset = 'score' OR (is_valid AND num_sold IS NOT NULL)"
+    expected = _sales(medium_dir, f"SELECT DISTINCT dataset, row_id, is_valid FROM {used}")
+    assert sorted((*row[:2], row.upper_bound is not None) for row in rows) == sorted(expected)
+
+    held_out = [row for row in rows if row.is_holdout]
+    errors = sorted(abs(r.num_sold - r.prediction) / max(r.prediction, 1) for r in held_out)
+    (margin,) = {row.margin for row in rows}
+    assert 0.25 < margin == errors[math.ceil(9 * (len(errors) + 1) / 10) - 1] < 0.6
+    covered = [row.lower_bound <= row.num_sold <= row.upper_bound for row in held_out]
+    assert np.mean(covered) == pytest.approx(0.9, abs=0.01)
+
+    exported = spark.read.csv(f"{tmp_path}/out", header=True)
+    assert exported.columns == ["row_id", "prediction", "lower_bound", "upper_bound"]
+    assert exported.count() == sum(row.dataset == "score" for row in rows)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        sales_models.prediction_intervals(spark, empty_dir, f"{tmp_path}/out")
+
+
 def test_sales_holdout_predictions(spark, small_dir):
     rows = sales_models.holdout_predictions(spark, small_dir).collect()
     assert _rmse(rows, "num_sold") < 0.8 * np.std([row.num_sold for row in rows])
@@ -182,19 +255,34 @@ def test_sensor_cross_validation_and_size_search(spark, small_dir):
     assert [row.mean_auc for row in sizes if row.is_best] == [max(row.mean_auc for row in sizes)]
 
 
-def test_sensor_channel_subset_search(spark, small_dir):
-    rows = sensor_models.channel_subset_search(spark, small_dir).collect()
+def test_sensor_channel_subset_search(spark, medium_dir):
+    rows = sensor_models.channel_subset_search(spark, medium_dir).collect()
     assert len({row[:2] for row in rows}) == 21
-    assert {row.n_sequences for row in rows} == {len(_usable_states(small_dir))}
+    assert {row.n_sequences for row in rows} == {len(_usable_states(medium_dir))}
     assert {row[:2]: row.n_features for row in rows}["sensor_04", "sensor_10"] == 120
     rows.sort(key=lambda row: (-row.holdout_auc, row.n_features, row.first_channel))
     assert [row.place for row in rows] == list(range(1, 22))
+    (full,) = [row.holdout_auc for row in rows if row.n_features == 180]
+    assert full > max(0.7, np.mean([row.holdout_auc for row in rows if row.n_features == 30]))
+
+
+def test_sensor_forward_channel_selection(spark, medium_dir):
+    rows = sensor_models.forward_channel_selection(spark, medium_dir, max_channels=3).collect()
+    to_beat = 0.5
+    for number in sorted({row.round_no for row in rows}):
+        tried = [row for row in rows if row.round_no == number]
+        best = min(tried, key=lambda row: (-row.holdout_auc, row.channel))
+        assert len(tried) == 14 - number
+        assert [row for row in tried if row.chosen] == [best] * (best.holdout_auc > to_beat)
+        to_beat = max(to_beat, best.holdout_auc)
+    assert len(rows) > 13 and to_beat > 0.7
 
 
-def test_sensor_forward_channel_selection(spark, small_dir):
-    rows = sensor_models.forward_channel_selection(spark, small_dir, max_channels=1).collect()
-    best = min(rows, key=lambda row: (-row.holdout_auc, row.channel))
-    assert len(rows) == 13 and [row for row in rows if row.chosen] == [best]
+def test_channels_become_ml_vectors(spark, awkward_dir):
+    uploads = sensor_data.uploaded_sequences(spark, awkward_dir).where("is_complete")
+    vectors = recordings.as_channel_vectors(uploads)
+    assert vectors.schema["features"].dataType == VectorUDT()
+    assert [row.features.size for row in vectors.collect()] == [30] * 12
 
 
 def test_sensor_screened_classification(spark, small_dir, tmp_path):
@@ -209,6 +297,9 @@ def test_only_complete_uploads_are_classified(spark, awkward_dir):
     rows = sensor_models.classified_uploads(spark, awkward_dir).collect()
     classes = {row.sequence: row.prediction for row in rows}
     assert classes == {100: None, 101: 1.0, 102: 0.0, 103: None, 104: None, 105: None}
+    classified = [row for row in rows if row.prediction is not None]
+    assert all(row.votes == pytest.approx(28 * row.probability) for row in classified)
+    assert {row.sequence for row in rows if (row.votes or 0) > 14} == {101}
 
 
 def test_summaries_classify_incomplete_uploads_too(spark, awkward_dir, medium_dir):
@@ -224,6 +315,7 @@ def test_summaries_classify_incomplete_uploads_too(spark, awkward_dir, medium_di
         (traffic_models.grid_search, 12),
         (traffic_models.feature_importance, 5),
         (sales_models.cross_validation, 0),
+        (sales_models.learner_selection, 0),
         (sales_models.forest_backtest, 0),
         (sales_models.feature_ablation, 3),
         (sales_models.forest_growth, 1),
