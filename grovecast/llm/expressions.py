@@ -16,7 +16,7 @@ def running_totals(numbers: Column) -> Column:
 
     def add_earlier(totals: Column, level: Column) -> Column:
         distance = F.pow(F.lit(2), level).cast("int")
-        return F.transform(totals, lambda total, i: total + F.zeroifnull(F.get(totals, i - distance)))
+        return F.transform(totals, lambda own, i: own + F.zeroifnull(F.get(totals, i - distance)))
 
     def scan(values: Column) -> Column:
         top_level = F.floor(F.log2(F.greatest(F.size(values), F.lit(1))))

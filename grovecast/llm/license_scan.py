@@ -77,7 +77,9 @@ def _ngrams(words: Column, keywords: Sequence[str]) -> Column:
     return F.array_distinct(let(words, around_keywords))
 
 
-def _training_words(docs: DataFrame, wordings: DataFrame, n_background: int, seed: int) -> DataFrame:
+def _training_words(
+    docs: DataFrame, wordings: DataFrame, n_background: int, seed: int
+) -> DataFrame:
     """Vary each wording with preambles and dropped words, and add paragraphs of the corpus."""
     variant = F.col("variant")
     preambles = F.lit(list(license_texts.PREAMBLES))
@@ -104,17 +106,16 @@ def _training_words(docs: DataFrame, wordings: DataFrame, n_background: int, see
 
 def _softmax(logits: Column, temperature: Column | float, unknown_shift: Column | float) -> Column:
     """Turn logits, the unknown class first, into probabilities."""
-    highest = F.array_max(logits)
-    odds = F.transform(
-        logits,
-        lambda logit, i: F.exp((logit - highest) / temperature + (i == 0).cast("int") * unknown_shift),
-    )
+
+    def as_odds(logit: Column, place: Column) -> Column:
+        shift = F.when(place == 0, unknown_shift).otherwise(0.0)
+        return F.exp((logit - F.array_max(logits)) / temperature + shift)
 
     def normalized(values: Column) -> Column:
         total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
         return let(total, lambda divisor: F.transform(values, lambda value: value / divisor))
 
-    return let(odds, normalized)
+    return let(F.transform(logits, as_odds), normalized)
 
 
 @dataclass(frozen=True)
@@ -154,7 +155,8 @@ class LicenseModel:
         keywords = tuple(sorted(set(vocabulary) - _FUNCTION_WORDS))
 
         wordings = _wordings(spark, [*templates, *license_texts.counterexamples()])
-        wordings = store(wordings.withColumn("ngrams", _ngrams(_words("text"), keywords)), "wordings")
+        ngrams = _ngrams(_words("text"), keywords)
+        wordings = store(wordings.withColumn("ngrams", ngrams), "wordings")
         label = F.array_position(F.lit(list(classes)), F.col("family")).cast("int") - 1
         examples = _training_words(docs, wordings.drop("ngrams"), n_background, seed).select(
             label.alias("label"), _ngrams(F.col("words"), keywords).alias("ngrams"), "held_out"
@@ -249,7 +251,8 @@ def scan_licenses(docs: DataFrame, model: LicenseModel | None = None) -> DataFra
         F.sort_array(F.collect_set("family")).alias("families"),
         F.count("*").alias("n_notices"),
     )
-    joined = docs.select("doc_id").join(found, F.col("doc_id").eqNullSafe(F.col("found_in")), "left")
+    is_same = F.col("doc_id").eqNullSafe(F.col("found_in"))
+    joined = docs.select("doc_id").join(found, is_same, "left")
     return joined.select(
         "doc_id",
         F.coalesce("best.family", F.lit(UNKNOWN)).alias("license"),

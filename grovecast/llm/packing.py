@@ -16,14 +16,13 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grovecast.llm.corpus import whole_text
 from grovecast.llm.tokenizer import Tokenizer, default_vocabulary, load_tokenizer
 from grovecast.llm.words import SENTENCE_END, offsets_of, starts_of_runs
-from grovecast.operators.ordering import total_before, with_total_before
+from grovecast.operators.ordering import RANGE, between_cuts, total_before, with_total_before
 from grovecast.storage import store
 
 # Bounds the list of shard starts. Beyond it shards grow, and are packed as several blocks each.
@@ -178,12 +177,8 @@ def _with_shard(rows: DataFrame, block_bytes: int) -> DataFrame:
         .agg(F.min("place"))
         .collect()
     )
-    splits = sorted({-math.inf, math.inf, *(first for _, first in firsts)})
-    if len(splits) < 3:
-        return rows.withColumn("shard", F.lit(0))
-    ranges = Bucketizer(splits=splits, inputCol="place", outputCol="range")
-    ranged = ranges.transform(rows.withColumn("place", place))
-    return ranged.select(*rows.columns, (F.col("range") - 1).cast("int").alias("shard"))
+    starts = sorted({first for _, first in firsts})[1:]
+    return between_cuts(rows, place, starts).withColumnRenamed(RANGE, "shard")
 
 
 def pack(

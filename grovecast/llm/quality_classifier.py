@@ -130,7 +130,8 @@ class QualityScorer:
             .where(F.col("text").rlike(r"\S"))
         )
         n_blanks = math.ceil(_BLANKS_PER_EXAMPLE * min(labels.n_rows, sample_size))
-        blanks = small_table(docs.sparkSession, [("", labels.good_share)] * n_blanks, labelled.schema)
+        blank = ("", labels.good_share)
+        blanks = small_table(docs.sparkSession, [blank] * n_blanks, labelled.schema)
         examples = labelled.unionByName(blanks.coalesce(1)).mapInArrow(_as_examples, _EXAMPLES)
         examples = store(examples, "quality-examples")
         if not (n_examples := examples.count()):

@@ -34,7 +34,7 @@ def _shingles(text: str | None) -> Counter:
 def _similarity(x: Counter, y: Counter) -> float:
     pairs = Counter((x[shingle], y[shingle]) for shingle in x.keys() | y.keys())
     return sum(
-        n_shared / sum(n * max(other_x / in_x, other_y / in_y) for (other_x, other_y), n in pairs.items())
+        n_shared / sum(n * max(a / in_x, b / in_y) for (a, b), n in pairs.items())
         for (in_x, in_y), n_shared in pairs.items()
         if in_x and in_y
     )
@@ -103,7 +103,7 @@ def test_each_merge_round_is_one_exchange(spark, n_runs, bits, n_rounds):
 
 def test_a_digest_collision_fails_the_job(spark, monkeypatch):
     def colliding(_):
-        return [F.lit(b"abc").alias("digest"), F.lit(0).alias("n_bytes"), F.lit(0).alias("checksum")]
+        return [F.lit(b"abc").alias(name) for name in ("digest", "n_bytes", "checksum")]
 
     monkeypatch.setattr(exact_dedup, "_key_of", colliding)
     with pytest.raises(RuntimeError, match="Different texts share the digest"):
@@ -151,9 +151,10 @@ def test_near_duplicates_of_the_sample_table(spark, small_dir):
     assert_same_rows(queries.near_duplicates(spark, small_dir).collect(), expected)
 
 
-def test_one_whole_row_of_each_cluster_stays(odd_docs):
-    kept = drop_near_duplicates(odd_docs)
-    assert kept.dtypes == odd_docs.dtypes
+def test_one_whole_row_of_each_cluster_stays_when_hot_keys_are_salted(spark, as_if_huge):
+    docs = documents(spark, [*ODD_ROWS, *[(100 + n, prose(8)) for n in range(40)]])
+    kept = drop_near_duplicates(docs)
+    assert kept.dtypes == docs.dtypes
     expected = [ODD_ROWS[place] for place in (0, 3, 4, 5, 6, 8, 9, 10, 12, 13)]
     assert_same_rows([row[:4] for row in kept.collect()], expected)
 

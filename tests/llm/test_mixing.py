@@ -63,7 +63,7 @@ def test_odd_rows_are_emitted_as_planned_under_any_layout(spark):
     assert emitted == Counter((r.doc_id, r.source, r.size) for r in plan for _ in range(r.copies))
 
 
-def test_named_weights_and_a_smaller_mix(spark):
+def test_named_weights_and_a_smaller_mix_with_salted_sources(spark, as_if_huge):
     rows = [(n, "word " * (1 + n % 40), None, "abc"[n % 3]) for n in range(600)]
     plan = plan_mix(documents(spark, rows), Mix({"a": 3, "b": 1}, share=0.5)).collect()
     _assert_meets_targets(plan, rows, {"a": 3, "b": 1, "c": 0}, share=0.5)

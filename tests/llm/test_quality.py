@@ -18,7 +18,7 @@ from grovecast.llm.quality_classifier import (
     hashed_features,
 )
 from grovecast.llm.quality_rules import RULES, judge_by_rules, rule_accuracies
-from grovecast.llm.quality_signals import SIGNALS, measure
+from grovecast.llm.quality_signals import measure
 from tests.llm.made_up import ODD_ROWS, documents, junk, prose, words_of
 from tests.support import assert_same_rows, plan_of, table_rows
 
@@ -31,7 +31,7 @@ def _base_signals(text: str | None) -> tuple[int, ...]:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     counts = Counter(windows)
-    repeated = {start + i for start, each in enumerate(windows) if counts[each] > 1 for i in range(5)}
+    repeated = {at + i for at, each in enumerate(windows) if counts[each] > 1 for i in range(5)}
     n_symbols = len(re.findall("[#*$%&|<>]", text or ""))
     return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 

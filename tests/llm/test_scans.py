@@ -26,7 +26,8 @@ FORMS = [
     ("access", "AKIA[A-Z0-9]+", 0, 20),
     ("hex", "[0-9a-f]+", 0, 24),
 ]
-FRAGMENTS = [*"=: \"'\n😀é-", "token", "API_KEY=", "Passwd: ", "AKIA", "Q7ZP2M4X", "0a1b2c3d4e5f", "abc"]
+FRAGMENTS = [*"=: \"'\n😀é-", "token", "API_KEY=", "Passwd: ", "AKIA"]
+FRAGMENTS += ["Q7ZP2M4X", "0a1b2c3d4e5f", "abc"]
 
 
 def _known_spans(text: str) -> list[tuple[str, int, int]]:

@@ -17,7 +17,7 @@ from grovecast.llm import queries, tokenizer
 from grovecast.llm.batches import ROW_BYTES, balanced_slices
 from grovecast.llm.packing import PackingSettings, assemble, choose_cuts, pack
 from grovecast.llm.token_counts import count_tokens
-from tests.llm.made_up import ODD_ROWS, documents, prose
+from tests.llm.made_up import ODD_ROWS, documents
 from tests.support import plan_of, table_rows
 
 FRAGMENTS = [*" \n\t\r.'!1aÉΣ東😀́ \x1c", "  ", "'s", "the", "<|endoftext|>", "<s>", "▁"]
@@ -74,7 +74,8 @@ def test_counts_of_odd_rows(odd_docs, no_docs, encode):
 def test_reports_on_the_sample_table(spark, small_dir, encode):
     ids = {doc_id: encode(text) for doc_id, text, *_ in table_rows(small_dir, "documents")}
     counts = queries.token_counts(spark, small_dir).collect()
-    assert {row[0]: row[2:] for row in counts} == {k: (len(v), len(v) > 2048) for k, v in ids.items()}
+    expected = {doc_id: (len(each), len(each) > 2048) for doc_id, each in ids.items()}
+    assert {row.doc_id: row[2:] for row in counts} == expected
 
     pieces = queries.packed_sequences(spark, small_dir).collect()
     for piece in pieces:
