@@ -16,9 +16,15 @@ from grovecast.llm.packing import pack
 from grovecast.llm.quality_classifier import drop_low_quality
 from grovecast.storage import configured_root, store
 
+ARROW_BATCH_BYTES = 7 * 2**20
 
-def _allow_trial_run(spark: SparkSession) -> None:
-    """Give a session in one process a folder if it names none. A cluster must name its own."""
+
+def _prepare(spark: SparkSession) -> None:
+    """Keep the batches sent to Python small, and give a trial in one process a shared folder.
+
+    A cluster must name its own folder.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
     context = spark.sparkContext
     if context.master.partition("[")[0] == "local" and not configured_root(spark):
         context.setCheckpointDir(tempfile.mkdtemp(prefix="corpus-"))
@@ -26,31 +32,31 @@ def _allow_trial_run(spark: SparkSession) -> None:
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier trained on these documents rejects, and every text without a word."""
-    _allow_trial_run(spark)
+    _prepare(spark)
     return drop_low_quality(docs)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of those that differ only in white space: the longest, then the lowest id."""
-    _allow_trial_run(spark)
+    _prepare(spark)
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row with the lowest id, null last, of each cluster of near copies."""
-    _allow_trial_run(spark)
+    _prepare(spark)
     return drop_near_duplicates(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each row up to three times under its own id, so that sources meet their weights."""
-    _allow_trial_run(spark)
+    _prepare(spark)
     return mix_sources(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return the pieces of all sequences with their token ids; ``copy`` tells repeats apart."""
-    _allow_trial_run(spark)
+    _prepare(spark)
     return pack(docs)
 
 

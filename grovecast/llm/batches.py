@@ -38,6 +38,8 @@ def over_texts(
     @F.arrow_udf(return_type)
     def in_balanced_batches(texts: pa.Array) -> pa.Array:
         parts = balanced_slices(texts, batch_bytes)
-        return pa.concat_arrays([pa.array(compute(texts[part])) for part in parts])
+        values = pa.concat_arrays([pa.array(compute(texts[part])) for part in parts])
+        pa.default_memory_pool().release_unused()
+        return values
 
     return in_balanced_batches(whole_text())

@@ -163,6 +163,7 @@ def _pack_shards(
             cuts = stream.cuts(settings)
             yield from _pieces(block, stream, cuts, next_sequence, with_ids).to_batches()
             next_sequence += len(cuts) - 1
+            pa.default_memory_pool().release_unused()
 
 
 def _with_shard(rows: DataFrame, block_bytes: int) -> DataFrame:

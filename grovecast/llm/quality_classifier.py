@@ -132,8 +132,9 @@ class QualityScorer:
         n_blanks = math.ceil(_BLANKS_PER_EXAMPLE * min(labels.n_rows, sample_size))
         blank = ("", labels.good_share)
         blanks = small_table(docs.sparkSession, [blank] * n_blanks, labelled.schema)
-        examples = labelled.unionByName(blanks.coalesce(1)).mapInArrow(_as_examples, _EXAMPLES)
-        examples = store(examples, "quality-examples")
+        # Two Python steps in one task would double the workers that every executor keeps alive.
+        labelled = store(labelled.unionByName(blanks.coalesce(1)), "quality-sample")
+        examples = store(labelled.mapInArrow(_as_examples, _EXAMPLES), "quality-examples")
         if not (n_examples := examples.count()):
             return cls(np.zeros(N_SLOTS), 0.0)
 
