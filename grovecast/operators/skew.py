@@ -52,19 +52,29 @@ def lookup(
         table_bytes = size_in_bytes(table)
     if table_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
-    return _salted_join(rows, table, keys, how)
+    # The partition number spreads even identical rows and, unlike a random number or a row's
+    # position, comes out the same when a lost task is run again.
+    return salted_join(rows, table, keys, how, F.spark_partition_id(), JOIN_ROWS_PER_TASK)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    spread_by: Column,
+    rows_per_task: int,
+) -> DataFrame:
     """Spread each of the largest keys over as many tasks as its rows fill.
 
-    Every other key holds under ``1 / SALTED_KEYS`` of the rows and is joined without a salt.
+    ``spread_by`` is a repeatable whole number that varies among the rows of a key. Every other key
+    holds under ``1 / SALTED_KEYS`` of the rows and is joined without a salt.
     """
     types = dict(rows.dtypes)
     key_hash = F.xxhash64(*[F.col(key).cast(types[key]) for key in keys])
     hot = (
         rows.groupBy(key_hash.alias("_hash"))
-        .agg(F.ceil(F.count("*") / JOIN_ROWS_PER_TASK).alias("_n_salts"))
+        .agg(F.ceil(F.count("*") / rows_per_task).alias("_n_salts"))
         .where(F.col("_n_salts") > 1)
         .orderBy(F.desc("_n_salts"))
         .take(SALTED_KEYS)
@@ -79,9 +89,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
         marked = side.withColumn("_hash", key_hash).join(spread, "_hash", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
-    # The partition number spreads even identical rows and, unlike a random number or a row's
-    # position, comes out the same when a lost task is run again.
-    left = salted(rows, F.spark_partition_id() % n_salts)
+    left = salted(rows, F.pmod(spread_by, n_salts).cast("int"))
     right = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
