@@ -24,7 +24,7 @@ from grovecast.llm.components import connected_components
 from grovecast.llm.corpus import IDENTITY, identity, keep_once, whole_text
 from grovecast.llm.prob_minhash import Shingles
 from grovecast.llm.words import scramble
-from grovecast.operators.skew import lookup
+from grovecast.operators.skew import lookup, salted_join
 from grovecast.storage import store
 
 _SKETCH_BATCH_BYTES = 2**19
@@ -139,8 +139,10 @@ def _verified_links(cells: DataFrame, texts: DataFrame, settings: NearSettings)
         one, other = shingles.spanning_links(settings.threshold).T
         return pa.table({"node": cell["node"].take(one), "root": cell["node"].take(other)})
 
-    filled = cells.join(texts, "node").groupBy("pivot", "cell")
-    return filled.applyInArrow(spanning_links, "node binary, root binary")
+    # A pivot stands in every cell of its neighbourhood, so several tasks share copying its text.
+    by_cell = F.xxhash64("pivot", "cell")
+    filled = salted_join(cells, texts, ["node"], "inner", by_cell, settings.block_nodes)
+    return filled.groupBy("pivot", "cell").applyInArrow(spanning_links, "node binary, root binary")
 
 
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
