@@ -6,32 +6,42 @@ block is one stream of token ids, and dynamic programming finds its cheapest cut
 
 import math
 import zlib
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import accumulate, count, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grovecast.llm.corpus import whole_text
 from grovecast.llm.tokenizer import Tokenizer, default_vocabulary, load_tokenizer
 from grovecast.llm.words import SENTENCE_END, offsets_of, starts_of_runs
-from grovecast.operators.ordering import RANGE, between_cuts, total_before, with_total_before
+from grovecast.operators.ordering import (
+    RANGE,
+    between_cuts,
+    total_before,
+    with_position,
+    with_total_before,
+)
+from grovecast.sources.tables import small_table
 from grovecast.storage import store
 
 # Bounds the list of shard starts. Beyond it shards grow, and are packed as several blocks each.
 MAX_SHARDS = 100_000
 
+# An id is crowded if its rows fill more shards than this.
+_CROWDED_SHARDS = 3
+_AFTER_ALL_IDS = 2.0**64
 _SEQUENCES_PER_SHARD = 2**32
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
-    "sequence_id bigint, offset bigint, copy int"
+    "sequence_id bigint, offset bigint, copy bigint"
 )
 
 
@@ -166,10 +176,13 @@ def _pack_shards(
             pa.default_memory_pool().release_unused()
 
 
-def _with_shard(rows: DataFrame, block_bytes: int) -> DataFrame:
-    """Number ranges of ids that hold equal bytes. They depend on the rows alone, not the layout."""
-    place = F.coalesce(F.col("doc_id").cast("double"), F.lit(math.inf))
-    sizes = store(rows.select(place.alias("place"), "n_bytes"), "text-sizes")
+def _place() -> Column:
+    return F.coalesce(F.col("doc_id").cast("double"), F.lit(_AFTER_ALL_IDS))
+
+
+def _shard_starts(rows: DataFrame, block_bytes: int) -> Counter[float]:
+    """Count, in ascending order of place, the stretches of equal bytes that start there."""
+    sizes = store(rows.select(_place().alias("place"), "n_bytes"), "text-sizes")
     total = sizes.agg(F.sum("n_bytes")).first()[0] or 0
     shard_bytes = block_bytes * max(math.ceil(total / block_bytes / MAX_SHARDS), 1)
     firsts = (
@@ -178,8 +191,36 @@ def _with_shard(rows: DataFrame, block_bytes: int) -> DataFrame:
         .agg(F.min("place"))
         .collect()
     )
-    starts = sorted({first for _, first in firsts})[1:]
-    return between_cuts(rows, place, starts).withColumnRenamed(RANGE, "shard")
+    return Counter(sorted(first for _, first in firsts))
+
+
+def _with_shard(rows: DataFrame, block_bytes: int) -> DataFrame:
+    """Number ranges of ids that hold equal bytes. They depend on the rows alone, not the layout.
+
+    A crowded id always starts a range. Its rows get their ``copy`` here, without meeting in one
+    task, and are dealt over extra shards just before that range. Other rows' ``copy`` is null.
+    """
+    starts = _shard_starts(rows, block_bytes)
+    ranged = between_cuts(rows, _place(), list(starts)[1:]).select(
+        *rows.columns, F.col(RANGE).alias("shard"), F.lit(None).cast("bigint").alias("copy")
+    )
+    extras = [n_shards if n_shards > _CROWDED_SHARDS else 0 for n_shards in starts.values()]
+    if not any(extras):
+        return ranged
+
+    layout = small_table(
+        rows.sparkSession,
+        zip(count(), starts, extras, accumulate(extras)),
+        "shard int, start double, n_extra int, shift int",
+    )
+    shard, n_extra = F.col("shard"), F.col("n_extra")
+    moved = ranged.join(F.broadcast(layout), "shard").withColumn("shard", shard + F.col("shift"))
+    is_crowded = (n_extra > 0) & (_place() == F.col("start"))
+    # Inside a record, a null id is a key like any other.
+    crowded = moved.where(is_crowded).drop("copy").withColumn("key", F.struct("doc_id"))
+    numbered = with_position(crowded, "copy", ["key"], [F.xxhash64("text")])
+    dealt = numbered.withColumn("shard", shard - n_extra + F.col("copy") % n_extra)
+    return moved.where(~is_crowded).unionByName(dealt.drop("key")).select(*ranged.columns)
 
 
 def pack(
@@ -198,7 +239,8 @@ def pack(
 
     A null or empty text is just the end id, and a long one spans many sequences. Rows that share
     an id, or have none and so come last, are all packed and told apart by ``copy``, from 0. A
-    shard packs all first copies before its second ones, which keeps repeats apart.
+    shard packs all first copies before its second ones, which keeps repeats apart. An id that
+    holds much of the corpus is spread over many shards, at the price of shuffling its texts again.
     """
     rows = docs.select(
         F.col("doc_id").cast("bigint"),
@@ -206,12 +248,12 @@ def pack(
         (F.octet_length(whole_text()) + 1).alias("n_bytes"),
     )
     versions = Window.partitionBy("shard", "doc_id").orderBy("text")
-    order = ["copy", "doc_id"]
+    order = ["copy", F.asc_nulls_last("doc_id")]
     block = F.floor(total_before("n_bytes", ["shard"], order) / settings.block_bytes)
     return (
         _with_shard(rows, settings.block_bytes)
         .repartition("shard")
-        .withColumn("copy", F.row_number().over(versions) - 1)
+        .withColumn("copy", F.coalesce("copy", F.row_number().over(versions) - 1))
         .withColumn("block", block)
         .sortWithinPartitions("shard", *order)
         .mapInArrow(

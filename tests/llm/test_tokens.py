@@ -17,10 +17,11 @@ from grovecast.llm import queries, tokenizer
 from grovecast.llm.batches import ROW_BYTES, balanced_slices
 from grovecast.llm.packing import PackingSettings, assemble, choose_cuts, pack
 from grovecast.llm.token_counts import count_tokens
-from tests.llm.made_up import ODD_ROWS, documents
+from tests.llm.made_up import ODD_ROWS, documents, prose
 from tests.support import plan_of, table_rows
 
 FRAGMENTS = [*" \n\t\r.'!1aÉΣ東😀́ \x1c", "  ", "'s", "the", "<|endoftext|>", "<s>", "▁"]
+SMALL = PackingSettings(capacity=100, block_bytes=1_000)
 
 
 def _library(name: str = tokenizer.DEFAULT_VOCABULARY):
@@ -103,26 +104,49 @@ def test_cuts_are_as_cheap_as_any_choice(steps):
     assert chosen in choices and cost(chosen) == min(map(cost, choices))
 
 
-def test_odd_rows_survive_packing_under_any_layout(odd_docs, no_docs, encode):
-    small = PackingSettings(capacity=100, block_bytes=1_000)
-    pieces = pack(odd_docs, settings=small).collect()
-
+def _assert_round_trip(pieces, rows, encode) -> None:
     joined, sequences = defaultdict(list), defaultdict(int)
     for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
         so_far = joined[piece.doc_id, piece["copy"], piece.doc_tokens]
         assert (piece.start, piece.offset) == (len(so_far), sequences[piece.sequence_id])
         so_far += piece.ids
         sequences[piece.sequence_id] += piece.length
-    assert max(sequences.values()) <= 100
+    assert max(sequences.values()) <= SMALL.capacity
     assert all(key[2] == len(ids) for key, ids in joined.items())
-    expected = Counter((doc_id, *encode(text or ""), 2) for doc_id, text, *_ in ODD_ROWS)
+    expected = Counter((doc_id, *encode(text or ""), 2) for doc_id, text, *_ in rows)
     assert Counter((key[0], *ids) for key, ids in joined.items()) == expected
 
-    again = pack(odd_docs.repartition(5), settings=small, with_ids=False).collect()
+
+def test_odd_rows_survive_packing_under_any_layout(odd_docs, no_docs, encode):
+    pieces = pack(odd_docs, settings=SMALL).collect()
+    _assert_round_trip(pieces, ODD_ROWS, encode)
+
+    again = pack(odd_docs.repartition(5), settings=SMALL, with_ids=False).collect()
     assert Counter(map(tuple, again)) == Counter(piece[:-1] for piece in pieces)
     assert pack(no_docs).collect() == []
 
 
+def test_ids_that_hold_a_third_of_the_rows_are_spread_over_shards(spark, encode):
+    rows = [(n, prose(n, 12)) for n in range(200)]
+    rows += [(70, prose(70, 12))] * 200 + [(None, prose(n, 12)) for n in range(200)]
+    docs = documents(spark, rows)
+    pieces = sorted(pack(docs, settings=SMALL).collect(), key=lambda p: (p.sequence_id, p.offset))
+    _assert_round_trip(pieces, rows, encode)
+
+    firsts = [piece for piece in pieces if piece.start == 0]
+    assert [piece.doc_id for piece in firsts] == sorted([*range(200), *[70] * 200]) + [None] * 200
+    assert sorted(piece["copy"] for piece in firsts if piece.doc_id is None) == list(range(200))
+    assert max(Counter(piece.sequence_id >> 32 for piece in firsts).values()) < 25
+
+    again = pack(docs.repartition(5), settings=SMALL, with_ids=False).collect()
+    assert Counter(map(tuple, again)) == Counter(piece[:-1] for piece in pieces)
+
+
+def test_a_row_without_an_id_is_packed_last(spark):
+    pieces = pack(documents(spark, [(None, "c"), (2, "b"), (-1, "a")])).collect()
+    assert [piece.doc_id for piece in sorted(pieces, key=lambda p: p.offset)] == [-1, 2, None]
+
+
 def test_documents_are_cut_after_sentences_and_sequences_are_padded(spark, encode):
     docs = documents(spark, [(n, "The cat sat on the mat. " * (n + 1)) for n in range(12)])
     sequences = assemble(pack(docs, settings=PackingSettings(capacity=40)), 40).collect()
