@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grovecast.llm import license_texts
-from grovecast.llm.corpus import identity, whole_text
+from grovecast.llm.corpus import IDENTITY, identity, whole_text
 from grovecast.llm.expressions import let
 from grovecast.llm.license_texts import UNKNOWN
+from grovecast.operators.skew import lookup
 from grovecast.operators.splitting import DEFAULT_SEED
 from grovecast.storage import store
 
@@ -54,7 +55,8 @@ def _wordings(spark: SparkSession, pairs: Sequence[tuple[str, str]]) -> DataFram
 
 def _paragraphs(docs: DataFrame) -> DataFrame:
     parts = F.posexplode(F.split(whole_text(), _PARAGRAPH_BREAK))
-    return docs.select("doc_id", parts.alias("paragraph", "text"))
+    # In one step, the whole text would be hashed again for each of its paragraphs.
+    return docs.select(identity(), "text").select(IDENTITY, parts.alias("paragraph", "text"))
 
 
 def _words(text: Column | str) -> Column:
@@ -212,10 +214,11 @@ class LicenseModel:
 
         Its ``similarity`` is the largest share of any template of that family that it holds, in
         n-grams, and decides whether it is ``confirmed``. A paragraph gets one family at most.
+        Beside the ``doc_id`` stands the ``identity``, which tells apart texts that share an id.
         """
         # A generator keeps Spark from computing the n-grams a second time for the filter.
         ngrams = F.explode(F.array(_ngrams(_words("text"), self.keywords))).alias("ngrams")
-        paragraphs = _paragraphs(docs).select("doc_id", "paragraph", ngrams)
+        paragraphs = _paragraphs(docs).select(IDENTITY, "paragraph", ngrams)
         scored = self._with_logits(paragraphs.where(F.size("ngrams") > 0).distinct())
 
         def named(probability: Column, family: Column) -> Column:
@@ -231,7 +234,8 @@ class LicenseModel:
             scored.select("*", F.inline(F.array(best)))
             .where(F.col("probability") >= min_probability)
             .join(F.broadcast(self.templates), "family")
-            .select("doc_id", "paragraph", "family", "probability", similarity.alias("similarity"))
+            .withColumns({"doc_id": F.col(IDENTITY)["doc_id"], "similarity": similarity})
+            .select("doc_id", IDENTITY, "paragraph", "family", "probability", "similarity")
             .withColumn("confirmed", F.col("similarity") >= min_similarity)
         )
 
@@ -242,19 +246,17 @@ def scan_licenses(docs: DataFrame, model: LicenseModel | None = None) -> DataFra
     Also returns that notice's ``probability`` and ``similarity``, null without one, all confirmed
     ``families`` in order, and ``n_notices``. Ties go to the family that sorts last. Without a
     ``model``, one is fitted. Every paragraph of every text is judged, and a null or empty text has
-    none. There is one row for each input row; rows that share an id, or have none, share their
-    notices, and repeated rows count once.
+    none. There is one row for each input row, repeated or without an id, and each holds only the
+    notices of its own text.
     """
     notices = (model or LicenseModel.fit(docs)).notices(docs).where("confirmed")
-    found = notices.groupBy(F.col("doc_id").alias("found_in")).agg(
+    found = notices.groupBy(IDENTITY).agg(
         F.max(F.struct("probability", "similarity", "family")).alias("best"),
         F.sort_array(F.collect_set("family")).alias("families"),
         F.count("*").alias("n_notices"),
     )
-    is_same = F.col("doc_id").eqNullSafe(F.col("found_in"))
-    joined = docs.select("doc_id").join(found, is_same, "left")
-    return joined.select(
-        "doc_id",
+    return lookup(docs.select(identity()), store(found, "licensed"), [IDENTITY]).select(
+        F.col(IDENTITY)["doc_id"].alias("doc_id"),
         F.coalesce("best.family", F.lit(UNKNOWN)).alias("license"),
         F.round("best.probability", 4).alias("probability"),
         F.round("best.similarity", 4).alias("similarity"),

@@ -131,6 +131,7 @@ def test_wordings_that_training_never_saw(spark, license_model):
     scanned = scan_licenses(documents(spark, rows), license_model)
     assert dict(zip(cases, (row.license for row in sorted(scanned.collect())))) == cases
     _assert_native(scanned)
+    _assert_native(license_model.notices(documents(spark, rows)))
 
 
 def test_licenses_of_odd_rows(spark, license_model):
@@ -140,6 +141,17 @@ def test_licenses_of_odd_rows(spark, license_model):
     assert_same_rows([(row.doc_id, row.families, row.n_notices) for row in rows], expected)
 
 
+def test_texts_that_share_an_id_keep_their_own_licenses(spark, license_model, as_if_huge):
+    cases = {
+        "Released under the MIT License.": "MIT",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC",
+        prose(3): "unknown",
+    }
+    rows = [(doc_id, text) for doc_id in (5, None) for text in cases] * 20
+    scanned = scan_licenses(documents(spark, rows), license_model).select("doc_id", "license")
+    assert_same_rows(scanned.collect(), [(doc_id, cases[text]) for doc_id, text in rows])
+
+
 def test_licenses_of_the_sample_table_and_of_no_documents(spark, medium_dir, no_docs):
     names = {"MIT License": "MIT", "Apache License": "Apache", "GNU General": "GPL"}
     names |= {"CC BY-NC": "CC-BY-NC", "All rights reserved": "proprietary"}
