@@ -1,6 +1,6 @@
 """Runs Python over texts in Arrow batches of even weight, which bounds a task's memory."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -28,6 +28,14 @@ def balanced_slices(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)]))
 
 
+def balanced_batches(
+    batches: Iterable[pa.RecordBatch], batch_bytes: int = BATCH_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut the batches of a task into smaller ones whose ``text`` is of about equal weight."""
+    for batch in batches:
+        yield from (batch[rows] for rows in balanced_slices(batch["text"], batch_bytes))
+
+
 def over_texts(
     compute: Callable[[pa.Array], pa.Array | np.ndarray],
     return_type: str,

@@ -5,10 +5,13 @@ their signatures share a bucket, and buckets with the same least node form a *ne
 that a text travels once for them and not once per band. Neighbourhoods are verified in *cells* of
 bounded size, each of which returns only a spanning forest of its links. Pairs are never listed.
 
-A neighbourhood that needs several cells usually ends as one class anyway. Where it does not, the
-nodes outside its largest class are set against all others, block by block, so no link is lost.
+A neighbourhood that needs several cells usually ends as one class anyway. One that stays *divided*
+mostly holds pages with common boilerplate. An exact bound takes out those with too much text of
+their own, and the rest meet the page with the least, both in linear work. Whatever then lies
+outside the largest class is set against all others, block by block, so no link is lost.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -19,10 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from grovecast.llm.batches import over_texts
+from grovecast.llm.batches import balanced_batches, over_texts
 from grovecast.llm.components import connected_components
 from grovecast.llm.corpus import IDENTITY, identity, keep_once, whole_text
-from grovecast.llm.prob_minhash import Shingles
+from grovecast.llm.prob_minhash import ROUNDING, Shingles
 from grovecast.llm.words import scramble
 from grovecast.operators.skew import lookup, salted_join
 from grovecast.storage import store
@@ -66,6 +69,15 @@ def _sketch(settings: NearSettings, texts: pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays([pa.array(nodes, pa.binary()), lists], ["node", "buckets"])
 
 
+def _weigh(settings: NearSettings, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each text by a row for every ``shingle``, with its ``share`` of the weight."""
+    for batch in balanced_batches(batches, _SKETCH_BATCH_BYTES):
+        shingles = Shingles.of(batch["text"], settings.shingle_words)
+        rows = batch.drop_columns("text").take(shingles.owners)
+        rows = rows.append_column("shingle", pa.array(shingles.hashes.view(np.int64)))
+        yield rows.append_column("share", pa.array(shingles.shares))
+
+
 def _neighbourhoods(sketches: DataFrame) -> DataFrame:
     """Return each ``node`` once for every ``pivot`` that is the least of a bucket it shares."""
     banded = sketches.select(IDENTITY, "node", "n_bytes", F.explode("buckets").alias("bucket"))
@@ -101,12 +113,11 @@ def _single_block_cells(members: DataFrame, crowded: DataFrame) -> DataFrame:
     return lookup(members, crowded, ["pivot"]).select("pivot", "node", cells.alias("cell"))
 
 
-def _two_block_cells(members: DataFrame, roots: DataFrame, settings: NearSettings) -> DataFrame:
+def _two_block_cells(classed: DataFrame, settings: NearSettings) -> DataFrame:
     """Set each block of nodes outside a neighbourhood's largest class against every block.
 
     The blocks of these *loose* nodes are numbered first. The others need not meet each other.
     """
-    classed = store(_with_root(members, roots), "classed-members")
     n_nodes, n_bytes = F.col("n_nodes"), F.col("n_bytes")
     largest = F.max(F.struct(n_nodes, n_bytes, "root"))
     n_loose = settings.n_blocks(F.sum(n_nodes) - largest.n_nodes, F.sum(n_bytes) - largest.n_bytes)
@@ -149,19 +160,74 @@ def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return lookup(rows, roots, ["node"]).withColumn("root", F.coalesce("root", "node"))
 
 
+def _across_classes(rows: DataFrame, key: str) -> DataFrame:
+    """Keep the stored rows of every ``key`` that occurs with more than one ``root``."""
+    root = F.xxhash64("root")
+    spans = rows.groupBy(key).agg((F.min(root) != F.max(root)).alias("is_across"))
+    return lookup(rows, store(spans.where("is_across").select(key), f"{key}s"), [key], "left_semi")
+
+
+def _link_within_blocks(
+    members: DataFrame, texts: DataFrame, settings: NearSettings, known: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """Verify each block with its pivot, in addition to the ``known`` links.
+
+    Returns the components, and the members of divided neighbourhoods with their ``root``, if any.
+    """
+    n_blocks = settings.n_blocks(F.count("*"), F.sum("n_bytes")).alias("n_blocks")
+    crowded = store(members.groupBy("pivot").agg(n_blocks).where("n_blocks > 1"), "crowded")
+    links = _verified_links(_single_block_cells(members, crowded), texts, settings)
+    roots = connected_components(links if known is None else known.unionByName(links))
+    if crowded.isEmpty():
+        return roots, None
+    in_crowds = lookup(members.select("pivot", "node", "n_bytes"), crowded, ["pivot"], "left_semi")
+    classed = store(_with_root(in_crowds, roots), "classed-members")
+    divided = store(_across_classes(classed, "pivot"), "divided")
+    return roots, None if divided.isEmpty() else divided
+
+
+def _around_hubs(divided: DataFrame, texts: DataFrame, settings: NearSettings) -> DataFrame:
+    """Keep the members that could be near one of another class, with their hub as the new pivot.
+
+    If shares s and t of two texts lie on shingles that any other class has too, their similarity
+    across classes is at most ``1 / (1 / s + 1 / t - 1)``. The hub is the member with the highest
+    share, so whoever falls short even with the hub's falls short with everyone's.
+    """
+    nodes = store(divided.select("node", "root").distinct(), "divided-nodes")
+    shingles = lookup(texts, nodes, ["node"], "inner").mapInArrow(
+        partial(_weigh, settings), "node binary, root binary, shingle bigint, share double"
+    )
+    common = _across_classes(store(shingles, "shingle-shares"), "shingle")
+    shares = common.groupBy("node").agg(F.round(F.sum("share"), 9).alias("share"))
+
+    rated = lookup(divided, store(shares, "common-shares"), ["node"], "inner")
+    # Of texts with equal shares, the shortest comes closest to the bare boilerplate.
+    merit = F.struct("share", (-F.col("n_bytes")).alias("brevity"), "node")
+    hubs = rated.groupBy("pivot").agg(F.max(merit).alias("hub"))
+    bound = 1 / (1 / F.col("share") + 1 / F.col("hub.share") - 1)
+    return (
+        lookup(rated, store(hubs, "hubs"), ["pivot"], "inner")
+        .where(bound >= settings.threshold - ROUNDING)
+        .select(F.col("hub.node").alias("pivot"), "node", "n_bytes")
+        .distinct()
+    )
+
+
 def _roots(docs: DataFrame, sketches: DataFrame, settings: NearSettings) -> DataFrame:
     """Return the components of all verified links between nodes."""
     members = store(_neighbourhoods(sketches), "neighbourhoods")
     texts = store(_texts_of(docs, members), "candidate-texts")
-    n_blocks = settings.n_blocks(F.count("*"), F.sum("n_bytes")).alias("n_blocks")
-    crowded = store(members.groupBy("pivot").agg(n_blocks).where("n_blocks > 1"), "crowded")
+    roots, divided = _link_within_blocks(members, texts, settings)
+    if divided is None:
+        return roots
 
-    cells = _single_block_cells(members, crowded)
-    roots = connected_components(_verified_links(cells, texts, settings))
-    if crowded.isEmpty():
+    members = store(_around_hubs(divided, texts, settings), "neighbourhoods")
+    roots, divided = _link_within_blocks(members, texts, settings, roots)
+    if divided is None:
         return roots
-    cells = _two_block_cells(lookup(members, crowded, ["pivot"], "left_semi"), roots, settings)
-    return connected_components(roots.unionByName(_verified_links(cells, texts, settings)))
+
+    links = _verified_links(_two_block_cells(divided, settings), texts, settings)
+    return connected_components(roots.unionByName(links))
 
 
 def _verdicts(docs: DataFrame, settings: NearSettings) -> DataFrame:

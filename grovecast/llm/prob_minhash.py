@@ -23,8 +23,8 @@ from grovecast.llm.words import (
 _HALF = np.uint64(32)
 _LOW_HALF = np.uint64(2**32 - 1)
 _COLUMNS_PER_PRODUCT = 2048
-# Keeps single-precision rounding from ruling out a pair that lies exactly on the threshold.
-_ROUNDING = 1e-4
+# Keeps the rounding of a bound from ruling out a pair that lies exactly on the threshold.
+ROUNDING = 1e-4
 
 
 @dataclass(frozen=True)
@@ -64,6 +64,11 @@ class Shingles:
         """The text to which each shingle belongs."""
         return np.repeat(np.arange(len(self)), np.diff(self.offsets))
 
+    @property
+    def shares(self) -> np.ndarray:
+        """Each shingle's part of the weight of its text."""
+        return self.weights / np.add.reduceat(self.weights, self.offsets[:-1])[self.owners]
+
     def similarity(self, first: int, second: int) -> float:
         """Return the exact probability Jaccard similarity of two of the texts.
 
@@ -92,8 +97,7 @@ class Shingles:
         counts = np.diff(starts_of_runs(self.hashes[order]), append=len(order))
         shared = order[np.repeat(counts > 1, counts)]
         columns = np.repeat(np.arange(np.count_nonzero(counts > 1)), counts[counts > 1])
-        owners = self.owners[shared]
-        shares = self.weights[shared] / np.add.reduceat(self.weights, self.offsets[:-1])[owners]
+        owners, shares = self.owners[shared], self.shares[shared]
 
         overlap = np.zeros((len(self), len(self)), np.float32)
         products, columns = np.divmod(columns, _COLUMNS_PER_PRODUCT)
@@ -110,7 +114,7 @@ class Shingles:
         The search goes outwards from each text, and measures only pairs that the bound allows and
         that would reach a new text.
         """
-        is_possible = self.upper_bounds() >= threshold - _ROUNDING
+        is_possible = self.upper_bounds() >= threshold - ROUNDING
         is_new = np.ones(len(self), bool)
         links = []
         for origin in range(len(self)):

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from grovecast.llm.batches import balanced_slices, over_texts
+from grovecast.llm.batches import balanced_batches, over_texts
 from grovecast.llm.corpus import identity, whole_text
 from grovecast.llm.label_model import LabelModel
 from grovecast.llm.quality_rules import RULES, Rule, quality_posterior, votes_of, with_signals
@@ -87,7 +87,7 @@ def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
 def _as_examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each text by the sparse vector of its features."""
     schema = to_arrow_schema(_EXAMPLES)
-    for part in (batch[rows] for batch in batches for rows in balanced_slices(batch["text"])):
+    for part in balanced_batches(batches):
         owners, slots, values = hashed_features(part["text"])
         offsets = np.searchsorted(owners, np.arange(len(part) + 1)).astype(np.int32)
         fields = [

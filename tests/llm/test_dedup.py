@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from itertools import combinations
 from random import Random
+from unittest.mock import Mock
 
 import duckdb
 import numpy as np
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from grovecast.llm import exact_dedup, queries, sql
+from grovecast.llm import exact_dedup, near_dedup, queries, sql
 from grovecast.llm.components import connected_components
 from grovecast.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates
 from grovecast.llm.near_dedup import NearSettings, drop_near_duplicates, find_near_duplicates
@@ -146,6 +147,32 @@ def test_clusters_equal_those_of_all_pairs(spark, block_nodes):
     assert_same_rows(found.drop("kept").collect(), _clusters(rows))
 
 
+@pytest.fixture
+def block_pairing(monkeypatch) -> Mock:
+    spy = Mock(wraps=near_dedup._two_block_cells)
+    monkeypatch.setattr(near_dedup, "_two_block_cells", spy)
+    return spy
+
+
+@pytest.mark.parametrize("fewest_own_words", [0, 20])
+def test_pages_that_share_only_boilerplate_need_no_pairing(spark, block_pairing, fewest_own_words):
+    # A page with up to 29 words of its own is near the bare boilerplate, where there is one.
+    rows = [(n, f"{prose(31)} {prose(200 + n, fewest_own_words + n // 2)}") for n in range(120)]
+    found = find_near_duplicates(documents(spark, rows), NearSettings(block_nodes=4))
+    assert_same_rows(found.drop("kept").collect(), _clusters(rows))
+    assert not block_pairing.called
+
+
+def test_pairs_that_are_near_only_each_other_are_found_among_blocks(spark, block_pairing):
+    # With one band of one register, nearly all pages share their only bucket.
+    pages = [f"{prose(31, 300)} {prose(400 + n, 60)}" for n in range(30)]
+    rows = list(enumerate([*pages, *[f"{page} Appended." for page in pages]]))
+    settings = NearSettings(n_bands=1, band_rows=1, block_nodes=4)
+    found = find_near_duplicates(documents(spark, rows), settings)
+    assert_same_rows(found.drop("kept").collect(), [(n, n % 30, 2) for n in range(60)])
+    assert block_pairing.called
+
+
 def test_near_duplicates_of_the_sample_table(spark, small_dir):
     expected = [(*row, row[0] == row[1]) for row in _clusters(table_rows(small_dir, "documents"))]
     assert_same_rows(queries.near_duplicates(spark, small_dir).collect(), expected)
