@@ -72,11 +72,12 @@ ALLOW_LIST = (
 )
 
 
-def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
+def peak_entropy(candidate: Column, characters: CharacterClass, enough: float = math.inf) -> Column:
     """Return the highest Shannon entropy, in bits per character, of any window of a candidate.
 
     A window's entropy is ``log2(w) - sum(c * log2(c)) / w`` over its character counts ``c``. When
     the window slides, one character enters and one leaves, so only two terms of the sum change.
+    Counting stops at the first window with ``enough``, so a long random string costs little.
     """
     width = characters.window
     terms = F.lit([0.0, *(count * math.log2(count) for count in range(1, width + 1))])
@@ -84,6 +85,9 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
     def state(counts: Column, total: Column, lowest: Column) -> Column:
         return F.struct(counts.alias("counts"), total.alias("total"), lowest.alias("lowest"))
 
+    def entropy(total: Column) -> Column:
+        return math.log2(width) - total / width
+
     def over_windows(codes: Column) -> Column:
         def slide(before: Column, place: Column) -> Column:
             entering, leaving = codes[place], F.get(codes, place - width)
@@ -98,12 +102,13 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
             total = before["total"] + change(entering, 1) + change(leaving, -1)
             lowest = F.least(before["lowest"], F.when(place >= width - 1, total))
             after = state(F.transform(before["counts"], recount), total, lowest)
-            return F.when(entering == leaving, before).otherwise(after)
+            is_decided = entropy(before["lowest"]) >= enough
+            return F.when(is_decided | (entering == leaving), before).otherwise(after)
 
         no_counts = F.array_repeat(F.lit(0), len(characters.alphabet))
         places = F.sequence(F.lit(0), F.size(codes) - 1)
         last = F.aggregate(places, state(no_counts, F.lit(0.0), F.lit(math.inf)), slide)
-        return math.log2(width) - last["lowest"] / width
+        return entropy(last["lowest"])
 
     alphabet = F.lit(characters.alphabet)
     coded = F.transform(F.split(candidate, ""), lambda letter: F.instr(alphabet, letter) - 1)
@@ -121,7 +126,8 @@ def _known_matches(text: Column, form: KnownForm) -> Column:
 def _random_matches(text: Column, characters: CharacterClass, ignored: Sequence[str]) -> Column:
     def is_random(match: Column) -> Column:
         is_ignored = match["value"].rlike("|".join(f"(?:{entry})" for entry in ignored) or "^$")
-        return ~is_ignored & (peak_entropy(match["value"], characters) >= characters.min_entropy)
+        needed = characters.min_entropy
+        return ~is_ignored & (peak_entropy(match["value"], characters, needed) >= needed)
 
     return F.filter(located_matches(text, characters.pattern), is_random)
 

@@ -80,9 +80,11 @@ def test_incremental_entropy_equals_counting_each_window(spark, characters):
         for n in range(100)
     ]
     docs = documents(spark, list(enumerate(texts)))
-    for text, peak in docs.select("text", peak_entropy(F.col("text"), characters)).collect():
-        windows = [text[start : start + 20] for start in range(len(text) - 19)]
-        assert peak == pytest.approx(max(map(entropy, windows)), abs=1e-9)
+    peaks = [peak_entropy(F.col("text"), characters, enough) for enough in (math.inf, 2.9)]
+    for text, peak, stopped in docs.select("text", *peaks).collect():
+        entropies = [entropy(text[start : start + 20]) for start in range(len(text) - 19)]
+        assert peak == pytest.approx(max(entropies), abs=1e-9)
+        assert stopped == pytest.approx(next((e for e in entropies if e >= 2.9), peak), abs=1e-9)
 
 
 def test_random_strings_are_found_unless_allowed(spark, no_docs):
