@@ -6,6 +6,7 @@ Nyström method replaces the kernel against all training texts by that against a
 both fitting and scoring are matrix products over batches of texts.
 """
 
+from base64 import b64decode, b64encode
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
@@ -13,13 +14,13 @@ from functools import cached_property, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from grovecast.llm.batches import balanced_slices, over_texts
+from grovecast.llm.batches import balanced_batches, over_texts
 from grovecast.llm.corpus import identity, whole_text
 from grovecast.operators.splitting import DEFAULT_SEED
-from grovecast.storage import store
+from grovecast.storage import read_json, store, write_json
 
 UNDETERMINED = "und"
 # N-grams are hashed into this many slots, which bounds a landmark however long its text.
@@ -106,12 +107,10 @@ class LanguageModel:
     def _moments(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sum a task's share of the normal equations, whose size does not depend on its rows."""
         moments = np.zeros((len(self.landmarks), len(self.landmarks) + len(self.languages)))
-        for batch in batches:
+        for batch in balanced_batches(batches, _BATCH_BYTES):
             classes = pc.index_in(batch["lang"], pa.array(self.languages)).to_numpy()
-            for rows in balanced_slices(batch["text"], _BATCH_BYTES):
-                kernel = self.kernel(spectrum(batch["text"][rows], self.max_length))
-                targets = np.eye(len(self.languages))[classes[rows]]
-                moments += kernel.T @ np.hstack([kernel, targets])
+            kernel = self.kernel(spectrum(batch["text"], self.max_length))
+            moments += kernel.T @ np.hstack([kernel, np.eye(len(self.languages))[classes]])
         yield pa.record_batch({"moments": [moments.tobytes()]})
 
     def _predict(self, texts: pa.Array) -> pa.StructArray:
@@ -128,6 +127,27 @@ class LanguageModel:
         predicted = over_texts(self._predict, "lang_pred string, score double", _BATCH_BYTES)
         return F.when(_has_letter(), predicted).otherwise(unknown)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new JSON file, so that it can serve corpora without labels."""
+        saved = {
+            "languages": self.languages,
+            "max_length": self.max_length,
+            "landmarks": b64encode(self.landmarks.tobytes()).decode(),
+            "coefficients": self.coefficients.tolist(),
+        }
+        write_json(spark, path, saved)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """Read a saved model."""
+        saved = read_json(spark, path)
+        return cls(
+            tuple(saved["languages"]),
+            saved["max_length"],
+            np.frombuffer(b64decode(saved["landmarks"]), np.uint8).reshape(-1, N_SLOTS // 8),
+            np.array(saved["coefficients"]),
+        )
+
 
 def _balanced_sample(
     docs: DataFrame, per_language: int, max_languages: int, seed: int

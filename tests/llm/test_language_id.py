@@ -62,3 +62,12 @@ def test_odd_rows(spark, odd_docs, no_docs):
 def test_nothing_to_learn_from(odd_docs, no_docs):
     rows = identify_languages(odd_docs, LanguageModel.fit(no_docs)).collect()
     assert {row[1:] for row in rows} == {("und", 0.0)}
+
+
+@pytest.mark.parametrize("training", ["odd_docs", "no_docs"])
+def test_a_saved_model_predicts_the_same(spark, request, odd_docs, tmp_path, training):
+    fitted, path = LanguageModel.fit(request.getfixturevalue(training)), f"{tmp_path}/model.json"
+    fitted.save(spark, path)
+    unlabelled = odd_docs.drop("lang")
+    predicted = identify_languages(unlabelled, LanguageModel.load(spark, path))
+    assert predicted.collect() == identify_languages(unlabelled, fitted).collect()
