@@ -7,7 +7,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
@@ -18,6 +18,7 @@ from grovecast.models.design import Design
 from grovecast.models.forecast import tune_and_score
 from grovecast.models.forest import Forest, ForestSettings, TrainingSet, fit_forest, forest_learner
 from grovecast.models.intervals import conformal_margin
+from grovecast.models.learners import choose_learner
 from grovecast.models.stages import model_pipeline
 from grovecast.operators.splitting import fold_of, role_of
 from grovecast.sources.tables import small_table
@@ -200,6 +201,24 @@ def test_every_candidate_is_fitted_once_across_a_stop(rows, tmp_path, monkeypatc
     assert search(rows.where("id > 100"), grid[:1]) != trials[:1] and len(fitted) == 4
 
 
+def test_learners_get_tasks_of_bounded_size_from_small_files(spark, monkeypatch):
+    sizes = []
+
+    class Watcher(Transformer):
+        def _transform(self, dataset):
+            return dataset.withColumn("prediction", F.lit(0.0))
+
+    class Watched(Pipeline):
+        def _fit(self, dataset):
+            sizes.extend(n for _, n in dataset.groupBy(F.spark_partition_id()).count().collect())
+            return Watcher()
+
+    monkeypatch.setattr("grovecast.models.forest._MAX_ROWS_PER_TASK", 100)
+    many = spark.range(400 * spark.sparkContext.defaultParallelism).selectExpr("id", "id AS amount")
+    choose_learner(many, "id", "amount", {"watched": Watched(stages=[])}, n_folds=2)
+    assert 0 < max(sizes) < 150
+
+
 def test_holdout_share_and_folds_are_arguments(rows):
     result = tune_and_score(rows, rows, "id", REGRESSION, [SMALL], holdout_share=0.5, n_folds=2)
     assert len(result.trials[0].fold_metrics) == 2 and 400 < result.holdout.count() < 500
