@@ -119,6 +119,24 @@ def test_neither_input_layout_nor_task_sizes_change_scores(rows, unseen, scores,
     assert _scores(again.predict(unseen)) == pytest.approx(scores, rel=1e-12)
 
 
+def test_choices_of_inputs_share_one_binning_and_score_as_if_alone(rows, monkeypatch):
+    wider = rows.selectExpr("*", "string(id % 300) AS shop", "'same' AS constant")
+    design = REGRESSION.using(["size", "constant", "shop", "series", "kind"])
+    training, settings = TrainingSet.prepare(wider, design), ForestSettings(2, 5, 16)
+    choices = [training.using(inputs) for inputs in (["kind", "series"], design.inputs[:3])]
+    binned, fit_bins = [], Bins.fit
+    monkeypatch.setattr(Bins, "fit", lambda *given: binned.append(given) or fit_bins(*given))
+    forests = [choice.fit(settings) for choice in choices]
+    assert len(binned) == 1
+
+    requests, stored = wider.where("id < 500"), (training.n_rows, training.rows)
+    for shared in forests:
+        alone = TrainingSet(shared.design, shared.encoder, shared.label_range, *stored)
+        assert _scores(shared.predict(requests)) == _scores(alone.fit(settings).predict(requests))
+    flat = training.using(["constant"]).fit(settings)
+    assert len(set(_scores(flat.predict(requests)).values())) == 1
+
+
 def test_odd_requests_and_none_at_all(spark, forest):
     columns = "id int, size int, kind string, series array<double>"
     odd = [(1, 999, "new", [1.0, 2.0])] * 2 + [(2, None, "1", [1.0, 2.0]), (3, 1, "1", None)]
