@@ -146,6 +146,38 @@ def test_odd_requests_and_none_at_all(spark, forest):
     assert forest.predict(requests.limit(0)).isEmpty()
 
 
+def _plan(scored) -> str:
+    return scored._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_small_stored_forest_scores_rows_where_they_lie(forest, unseen):
+    assert "Exchange" not in _plan(forest.predict(unseen))
+
+
+def test_scores_of_a_large_forest_are_not_broadcast(forest, unseen, scores, monkeypatch):
+    monkeypatch.setattr(stored_forest, "BYTES_PER_GROUP", 6000)
+    scored = forest.predict(unseen)
+    assert "SortMergeJoin" in _plan(scored) and "Broadcast" not in _plan(scored)
+    assert _scores(scored) == pytest.approx(scores, rel=1e-12)
+    assert forest.predict(unseen.limit(0)).isEmpty()
+
+    monkeypatch.setattr(stored_forest, "JOIN_ROWS_PER_TASK", 1)
+    twice = forest.predict(unseen.union(unseen)).select("id", "prediction").collect()
+    assert len(twice) == 2 * len(scores)
+    assert all(score == pytest.approx(scores[key], rel=1e-12) for key, score in twice)
+
+
+def test_trees_of_many_branches_score_alike_broadcast_or_not(rows, unseen, monkeypatch):
+    monkeypatch.setattr(growing, "ROWS_PER_BRANCH", 3000)
+    monkeypatch.setattr(stored_forest, "BYTES_PER_GROUP", 6000)
+    grown = fit_forest(rows, REGRESSION, ForestSettings(3, 9, 16))
+    shuffled = grown.predict(unseen)
+    monkeypatch.setattr(stored_forest, "GROUPS_PER_BROADCAST", 100)
+    broadcast = grown.predict(unseen)
+    assert "Join" in _plan(shuffled) and "Join" not in _plan(broadcast)
+    assert _scores(broadcast) == _scores(shuffled)
+
+
 def test_a_saved_stored_forest_predicts_the_same(spark, forest, unseen, scores, tmp_path):
     forest.save(spark, f"{tmp_path}/model")
     loaded = Forest.load(spark, f"{tmp_path}/model")
