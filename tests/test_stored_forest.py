@@ -8,7 +8,7 @@ from grovecast.models import growing, stored_forest
 from grovecast.models.bins import Bins
 from grovecast.models.design import Design
 from grovecast.models.forest import Forest, ForestSettings, TrainingSet, fit_forest, forest_learner
-from grovecast.models.nodes import grow_branch
+from grovecast.models.nodes import Candidates, grow_branch
 from grovecast.models.stages import model_pipeline
 from grovecast.models.stored_forest import StoredForestModel
 from grovecast.storage import materialize
@@ -111,6 +111,22 @@ def test_trunks_split_as_branches_would(rows, unseen, monkeypatch):
     assert in_parts.importances() == pytest.approx(whole.importances())
 
 
+def test_a_trunk_that_peels_off_categories_does_not_count_the_rest_again(spark, rows, monkeypatch):
+    counted = spark.sparkContext.accumulator(0)
+
+    class Counting(Candidates):
+        def histograms(self, codes, rows, counts, stats):
+            counted.add(len(rows))
+            return super().histograms(codes, rows, counts, stats)
+
+    shops = rows.selectExpr("size", "series", "string(id % 100) AS shop", "id % 100 AS amount")
+    monkeypatch.setattr(growing, "Candidates", Counting)
+    monkeypatch.setattr(growing, "ROWS_PER_BRANCH", 6000)
+    grown = fit_forest(shops, REGRESSION.using(shops.columns[:3]), ForestSettings(1, 8, 16))
+    assert len(grown.model.getOrDefault("outline")["trees"][0]["trunk"]) == 17
+    assert 6000 < counted.value < shops.count()
+
+
 def test_neither_input_layout_nor_task_sizes_change_scores(rows, unseen, scores, monkeypatch):
     again = fit_forest(rows.where("id >= 3000").repartition(3, "size"), REGRESSION, SETTINGS)
     monkeypatch.setattr(stored_forest, "BYTES_PER_GROUP", 12_000)
