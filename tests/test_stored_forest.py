@@ -135,6 +135,19 @@ def test_neither_input_layout_nor_task_sizes_change_scores(rows, unseen, scores,
     assert _scores(again.predict(unseen)) == pytest.approx(scores, rel=1e-12)
 
 
+@pytest.mark.parametrize(("label", "n_bytes"), [(1, 2), (-300, 3), (10**6, 5), (0.1, 9), (1e12, 9)])
+def test_bagged_rows_take_few_bytes_per_tree_and_lose_nothing(spark, label, n_bytes):
+    counts = spark.range(0, 200, 1, 1).selectExpr(
+        f"unhex(hex(id)) AS {growing.CODES}", f"double({label}) AS label", "1L AS count"
+    )
+    examples = growing.BinnedExamples(Bins([199], [None]), counts)
+    ((codes, weights, sums),) = examples.bagged(num_trees=4, seed=1).collect()
+    assert codes.ravel().tolist() == list(range(200))
+    assert weights.nbytes + sums.nbytes == 200 * 4 * n_bytes
+    assert weights.mean() == pytest.approx(1, abs=0.15)
+    assert np.array_equal(sums, weights.astype(float) * label)
+
+
 def test_choices_of_inputs_share_one_binning_and_score_as_if_alone(rows, monkeypatch):
     wider = rows.selectExpr("*", "string(id % 300) AS shop", "'same' AS constant")
     design = REGRESSION.using(["size", "constant", "shop", "series", "kind"])
