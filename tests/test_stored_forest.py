@@ -81,6 +81,24 @@ def test_a_branch_takes_the_best_splits_down_to_its_depth(depth):
     assert branch.predict(bins, codes, np.arange(300), [300]) == pytest.approx(expected)
 
 
+def test_a_branch_counts_only_the_smaller_side_of_each_split(monkeypatch):
+    counted, histograms = [], Candidates.histograms
+
+    def counting(self, codes, rows, *others):
+        counted.append(len(rows))
+        return histograms(self, codes, rows, *others)
+
+    monkeypatch.setattr(Candidates, "histograms", counting)
+    random, bins = np.random.default_rng(2), Bins([39], [None])
+    codes = random.integers(40, size=(4000, 1)).astype(bins.dtype)
+    weights, labels = np.ones(4000), codes[:, 0] ** 2.0 + random.normal(size=4000)
+    examples = np.zeros(4000, int), codes, weights, labels
+    branch, _ = grow_branch(bins, 39, examples, np.array([12]), random)
+    assert sum(counted) < 2 * 4000
+    expected = _plain_tree(codes == np.arange(39), weights, labels, 12)
+    assert branch.predict(bins, codes, np.arange(4000), [4000]) == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("design", [REGRESSION, CLASSIFICATION], ids=["amount", "class"])
 def test_many_rows_give_a_stored_forest_as_good_as_mllibs(rows, unseen, design, monkeypatch):
     monkeypatch.setattr(growing, "ROWS_PER_BRANCH", 6000)
