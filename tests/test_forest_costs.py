@@ -1,5 +1,7 @@
 """What large forests ask of memory and time, on made-up rows."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -8,6 +10,7 @@ from grovecast.models.bins import CODES, Bins
 from grovecast.models.design import Design
 from grovecast.models.encoder import FEATURES, Encoder
 from grovecast.models.forest import ForestSettings, fit_forest
+from grovecast.models.nodes import Candidates
 from grovecast.storage import materialize
 
 DESIGN = Design(("size", "kind", "constant", "series", "flag"), "amount")
@@ -72,3 +75,21 @@ def test_inputs_that_have_no_vector_have_no_codes(rows, name, value, message):
     coded = Bins.fit(rows, encoder, N_ROWS, 16).coded(spoiled, encoder)
     with pytest.raises(Exception, match=message):
         coded.collect()
+
+
+def test_large_nodes_are_counted_exactly_in_little_memory():
+    random, bins = np.random.default_rng(3), Bins([1] * 12, [[0.5, 1.5, 2.5]] * 12)
+    counts = [7, 150_000, 0, 49_993]
+    codes, order = random.integers(4, size=(200_000, 12), dtype="u1"), random.permutation(200_000)
+    weights = random.integers(1, 5, 200_000, dtype="u1")
+    drawn = Candidates(bins, len(counts), 12, random)
+    tracemalloc.start()
+    try:
+        (found,) = drawn.histograms(codes, order, counts, [weights])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    expected, node = np.zeros((4, 12, 4)), np.repeat(np.arange(4), counts)
+    np.add.at(expected, (node[:, None], np.arange(12), codes[order]), weights[:, None])
+    assert np.array_equal(found, expected.ravel())
+    assert peak < 2 * codes.nbytes
