@@ -1,5 +1,6 @@
 """What large forests ask of memory and time, on made-up rows."""
 
+import time
 import tracemalloc
 
 import numpy as np
@@ -9,8 +10,9 @@ from grovecast.models import forest as forests
 from grovecast.models.bins import CODES, Bins
 from grovecast.models.design import Design
 from grovecast.models.encoder import FEATURES, Encoder
-from grovecast.models.forest import ForestSettings, fit_forest
+from grovecast.models.forest import ForestSettings, TrainingSet, fit_forest
 from grovecast.models.nodes import Candidates
+from grovecast.models.parallel import in_parallel
 from grovecast.storage import materialize
 
 DESIGN = Design(("size", "kind", "constant", "series", "flag"), "amount")
@@ -93,3 +95,27 @@ def test_large_nodes_are_counted_exactly_in_little_memory():
     np.add.at(expected, (node[:, None], np.arange(12), codes[order]), weights[:, None])
     assert np.array_equal(found, expected.ravel())
     assert peak < 2 * codes.nbytes
+
+
+@pytest.fixture
+def fetches(rows, monkeypatch) -> list[int]:
+    """For every time that a forest's nodes are fetched, how many fetches were then under way."""
+    collect, under_way, seen = type(rows).collect, [], []
+
+    def watched(table):
+        if "nodes" in table.columns:
+            under_way.append(table)
+            seen.append(len(under_way))
+            time.sleep(1)
+            under_way.pop()
+        return collect(table)
+
+    monkeypatch.setattr(type(rows), "collect", watched)
+    return seen
+
+
+def test_forests_scored_side_by_side_are_fetched_one_at_a_time(spark, rows, fetches):
+    training = TrainingSet.prepare(rows, DESIGN)
+    grown = [training.fit(SETTINGS, seed) for seed in range(3)]
+    in_parallel(spark, lambda forest: forest.predict(rows), grown, len(grown))
+    assert fetches == [1, 1, 1]
