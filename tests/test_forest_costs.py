@@ -119,3 +119,10 @@ def test_forests_scored_side_by_side_are_fetched_one_at_a_time(spark, rows, fetc
     grown = [training.fit(SETTINGS, seed) for seed in range(3)]
     in_parallel(spark, lambda forest: forest.predict(rows), grown, len(grown))
     assert fetches == [1, 1, 1]
+
+
+def test_a_forest_that_scores_batch_after_batch_is_fetched_once(rows, fetches):
+    forest = fit_forest(rows, DESIGN, SETTINGS)
+    batches = [forest.predict(rows.where(f"id % 2 = {number}")).collect() for number in range(2)]
+    assert sorted(batches[0] + batches[1]) == sorted(forest.predict(rows).collect())
+    assert fetches == [1]
