@@ -126,3 +126,20 @@ def test_a_forest_that_scores_batch_after_batch_is_fetched_once(rows, fetches):
     batches = [forest.predict(rows.where(f"id % 2 = {number}")).collect() for number in range(2)]
     assert sorted(batches[0] + batches[1]) == sorted(forest.predict(rows).collect())
     assert fetches == [1]
+
+
+def test_only_the_edges_of_bins_are_fetched(rows, monkeypatch):
+    vectors, sizes = Encoder.fit(rows, DESIGN.inputs).encode(rows), []
+
+    def counting(fetch):
+        def counted(table):
+            sizes.append(len(fetched := fetch(table)))
+            return fetched
+
+        return counted
+
+    for name in ("collect", "toArrow", "toPandas"):
+        monkeypatch.setattr(type(rows), name, counting(getattr(type(rows), name)))
+    bins = Bins.fit(vectors, FEATURES, N_ROWS, 16)
+    assert bins.sizes.tolist() == [16, 5, 7, 16, 2]
+    assert sizes == [len(bins.widths)]
