@@ -11,7 +11,7 @@ from grovecast.models.bins import CODES, Bins
 from grovecast.models.design import Design
 from grovecast.models.encoder import FEATURES, Encoder
 from grovecast.models.forest import ForestSettings, TrainingSet, fit_forest
-from grovecast.models.nodes import Candidates
+from grovecast.models.nodes import LEAF, Candidates, Tree, grow_branch
 from grovecast.models.parallel import in_parallel
 from grovecast.storage import materialize
 
@@ -143,3 +143,18 @@ def test_only_the_edges_of_bins_are_fetched(rows, monkeypatch):
     bins = Bins.fit(vectors, FEATURES, N_ROWS, 16)
     assert bins.sizes.tolist() == [16, 5, 7, 16, 2]
     assert sizes == [len(bins.widths)]
+
+
+@pytest.mark.parametrize("n_values", [40, 256, 300])
+def test_rows_descend_a_deep_tree_without_regrouping_at_every_level(n_values, monkeypatch):
+    random, bins = np.random.default_rng(4), Bins([n_values - 1, 1], [None, [0.5, 1.5]])
+    codes = random.integers(bins.sizes, size=(3000, 2)).astype(bins.dtype)
+    labels = codes[:, 0] ** 2.0 + codes[:, 1]
+    examples = np.zeros(3000, int), codes, np.ones(3000), labels
+    branch, _ = grow_branch(bins, n_values, examples, np.array([30]), random)
+    expected = branch.predict(bins, codes, np.arange(3000), [3000])
+
+    tree, regrouped, find = Tree(bins, [(LEAF, 0)], [[0]], [branch]), [], np.flatnonzero
+    monkeypatch.setattr(np, "flatnonzero", lambda marks: regrouped.append(marks) or find(marks))
+    assert np.array_equal(tree.values[tree.leaves(codes)], expected)
+    assert len(regrouped) <= 6
