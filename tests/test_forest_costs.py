@@ -7,12 +7,14 @@ import numpy as np
 import pytest
 
 from grovecast.models import forest as forests
+from grovecast.models import growing
 from grovecast.models.bins import CODES, Bins
 from grovecast.models.design import Design
 from grovecast.models.encoder import FEATURES, Encoder
 from grovecast.models.forest import ForestSettings, TrainingSet, fit_forest
-from grovecast.models.nodes import LEAF, Candidates, Tree, grow_branch
+from grovecast.models.nodes import LEAF, Candidates, Tree, grow_branch, grow_to_depths
 from grovecast.models.parallel import in_parallel
+from grovecast.models.tuning import search_grid, settings_grid
 from grovecast.storage import materialize
 
 DESIGN = Design(("size", "kind", "constant", "series", "flag"), "amount")
@@ -158,3 +160,32 @@ def test_rows_descend_a_deep_tree_without_regrouping_at_every_level(n_values, mo
     monkeypatch.setattr(np, "flatnonzero", lambda marks: regrouped.append(marks) or find(marks))
     assert np.array_equal(tree.values[tree.leaves(codes)], expected)
     assert len(regrouped) <= 6
+
+
+@pytest.mark.parametrize("n_drawn", [2, 5])
+def test_a_branch_grown_to_several_depths_is_at_each_what_it_would_be_alone(n_drawn):
+    random, bins = np.random.default_rng(5), Bins([1, 6, 1], [list(range(20)), None, [0.5, 1.5]])
+    codes = random.integers(bins.sizes, size=(3000, 3)).astype(bins.dtype)
+    examples = random.integers(3, size=3000), codes, np.ones(3000), random.normal(size=3000)
+    limits = np.add.outer([3, 6, 40, 50], [0, -2, -1])
+    together = grow_to_depths(bins, n_drawn, examples, limits, np.random.default_rng(6))
+    for limit, (branch, gains) in zip(limits, together, strict=True):
+        alone, own_gains = grow_branch(bins, n_drawn, examples, limit, np.random.default_rng(6))
+        assert all(map(np.array_equal, [*branch, gains], [*alone, own_gains]))
+
+
+def test_a_search_bags_once_for_all_depths_and_measures_each_as_if_alone(rows, monkeypatch):
+    bagged, bag = [], growing.BinnedExamples.bagged
+    monkeypatch.setattr(growing, "ROWS_PER_BRANCH", 150)
+    monkeypatch.setattr(
+        growing.BinnedExamples, "bagged", lambda *given: bagged.append(given) or bag(*given)
+    )
+    examples = rows.selectExpr("*", "id % 2 AS fold")
+    grid = settings_grid(max_bins=[16], max_depth=[30, 1, 5], num_trees=[2])
+    trials = search_grid(examples, DESIGN, grid, n_folds=2)
+    assert len(bagged) == 2
+
+    training = TrainingSet.prepare(examples.where("fold = 1"), DESIGN)
+    for trial in trials:
+        alone = training.fit(trial.settings).predict(examples.where("fold = 0"))
+        assert trial.fold_metrics[0] == pytest.approx(DESIGN.metric(alone), rel=1e-12)
