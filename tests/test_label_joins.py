@@ -1,6 +1,8 @@
 """Labels grow with the recordings, so they are never broadcast, however small their file."""
 
-from grovecast.plans.sensor import data
+import pytest
+
+from grovecast.plans.sensor import data, models
 from tests.support import plan_of
 
 
@@ -12,3 +14,22 @@ def test_sequences_meet_their_labels_without_a_broadcast(spark, awkward_dir):
         assert "Broadcast" not in plan and plan.count("Exchange ") == 2
     expected = assessed.where("status = 'ok'").select(*usable.columns).collect()
     assert expected and sorted(usable.collect()) == sorted(expected)
+
+
+@pytest.fixture
+def prepared(monkeypatch) -> list[str]:
+    """The plans by which a report prepares the sequences that it learns from."""
+    plans, materialize = [], models.materialize
+    monkeypatch.setattr(
+        models, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows)
+    )
+    return plans
+
+
+def test_the_threshold_curve_counts_every_sequence_without_a_broadcast(
+    spark, awkward_dir, prepared
+):
+    lowest = min(models.threshold_curve(spark, awkward_dir).collect())
+    n_flagged = lowest.true_positives + lowest.false_positives
+    assert n_flagged == data.usable_sequences(spark, awkward_dir).count()
+    assert prepared and not any("Broadcast" in plan for plan in prepared)
