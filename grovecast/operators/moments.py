@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grovecast.functions.numeric import clamp, finite, total, weighted_comoment, weighted_mean
+from grovecast.operators.labels import join_by_key
 from grovecast.sources.tables import small_table
 
 MOMENTS = (
@@ -97,7 +98,7 @@ def joined_moments(
     sides = [F.struct(F.lit(name).alias("column_name"), *reduced(name, "x")) for name in columns]
     left = rows.groupBy(key).agg(F.count("*").alias("_n_rows"), F.array(*sides).alias("_x"))
     right = labels.groupBy(key).agg(F.count("*").alias("_n_labels"), *reduced(label, "y"))
-    joined = left.join(right, key, "left").select("*", F.inline("_x"))
+    joined = join_by_key(left, right, key, "left").select("*", F.inline("_x"))
     # Every value meets every label of its key, so within a key the two do not covary.
     return joined.withColumns(
         {
