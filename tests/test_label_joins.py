@@ -33,3 +33,8 @@ def test_the_threshold_curve_counts_every_sequence_without_a_broadcast(
     n_flagged = lowest.true_positives + lowest.false_positives
     assert n_flagged == data.usable_sequences(spark, awkward_dir).count()
     assert prepared and not any("Broadcast" in plan for plan in prepared)
+
+
+def test_summaries_meet_their_labels_without_a_broadcast(spark, awkward_dir, prepared):
+    assert not models.summary_classification(spark, awkward_dir).isEmpty()
+    assert prepared and not any("Broadcast" in plan for plan in prepared)
