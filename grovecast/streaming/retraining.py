@@ -10,7 +10,7 @@ from grovecast.sources.tables import small_table, stream_table
 from grovecast.storage import new_path, scratch_path
 from grovecast.streaming.runner import run
 from grovecast.streaming.store import StoredTable
-from grovecast.streaming.traffic import REPORTS_PER_RANGE
+from grovecast.streaming.traffic import REPORTS_PER_RANGE, new_reports
 
 _EXAMPLES = (
     "row_id bigint, role string, x int, y int, half_hour double, direction string, "
@@ -56,8 +56,7 @@ def retrain(
     def decide(batch: DataFrame, batch_id: int) -> None:
         if decisions.has(batch_id):
             return
-        known = examples.read_around(batch, before=batch_id).select("row_id")
-        arrived = data.usable(batch.distinct().join(known, "row_id", "left_anti"))
+        arrived = data.usable(new_reports(batch, examples, batch_id))
         examples.write(arrived.withColumn("role", role_of("row_id")), batch_id)
         training, _ = by_role(examples.read(before=batch_id + 1))
         _, recent = by_role(examples.batch(batch_id))

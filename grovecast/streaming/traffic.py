@@ -33,6 +33,16 @@ def quarantine_table(spark: SparkSession, job_dir: str) -> StoredTable:
     return StoredTable(spark, f"{job_dir}/quarantine", TRAFFIC_TRAIN)
 
 
+def new_reports(batch: DataFrame, stored: StoredTable, batch_id: int) -> DataFrame:
+    """Return, once each, the reports of a batch that no earlier batch has stored.
+
+    One late report brings in a whole range of stored ids. They take so little room in a file that
+    Spark would broadcast millions of them.
+    """
+    known = stored.read_around(batch, before=batch_id).select("row_id").hint("merge")
+    return batch.distinct().join(known, "row_id", "left_anti")
+
+
 def maintain_features(reports: DataFrame, job_dir: str, interval: str | None = None) -> DataFrame:
     """Store each streamed report once with its features, and quarantine unreadable times.
 
@@ -45,8 +55,7 @@ def maintain_features(reports: DataFrame, job_dir: str, interval: str | None = N
 
     def store(batch: DataFrame, batch_id: int) -> None:
         quarantine.write(data.with_features(batch).where(~readable), batch_id)
-        known = features.read_around(batch, before=batch_id).select("row_id")
-        new = batch.distinct().join(known, "row_id", "left_anti")
+        new = new_reports(batch, features, batch_id)
         features.write(data.with_features(new).where(readable), batch_id)
 
     run(reports.writeStream.foreachBatch(store), job_dir, interval)
